@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators import dictionary_quality as dq
 from feedlens.operators import entities as ent
+from feedlens.operators import issues as iss
 from feedlens.operators import posts as po
+from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
+from feedlens.plans import jobs
 from feedlens.plans.inputs import FeedInputs
 from feedlens.sources import dictionary as dic
+from feedlens.sources import subscriptions as subs
 
 
 # ---- posts -------------------------------------------------------------------------
@@ -207,3 +212,80 @@ def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feeds_failing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.feeds_failing_latest(FeedInputs(spark, tables_dir).summary)
+
+
+# ---- subscriptions -----------------------------------------------------------------------
+
+
+def subscriptions_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subs.subscriptions_scan(FeedInputs(spark, tables_dir).subscription_files)
+
+
+def subscriptions_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subs.subscriptions_validate(subs.subscriptions_scan(FeedInputs(spark, tables_dir).subscription_files))
+
+
+def subscriptions_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = FeedInputs(spark, tables_dir).subscription_files
+    empty = subs.subscription_versions(files.limit(0))
+    return subs.subscriptions_latest(subs.merge_latest(empty, subs.subscription_versions(files)))
+
+
+def feed_subscriber_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = subscriptions_latest(spark, tables_dir)
+    return latest.groupBy("url").agg(
+        F.count_distinct("file_name").alias("subscribers"),
+        F.count("*").alias("listings"),
+        F.count_distinct("feed_name").alias("names"),
+    )
+
+
+def subscriptions_unfetched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = subscriptions_latest(spark, tables_dir)
+    fetched = FeedInputs(spark, tables_dir).log.select(F.col("feed_url").alias("url")).distinct()
+    per_url = latest.groupBy("url").agg(F.count_distinct("file_name").alias("subscribers"))
+    return per_url.join(fetched, "url", "left_anti")
+
+
+def feeds_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedInputs(spark, tables_dir)
+    return rs.feeds_resolve(subs.subscriptions_validate(subs.subscriptions_scan(t.subscription_files)), t.log)
+
+
+def processing_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedInputs(spark, tables_dir)
+    resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
+    return jobs.processing_stats_by_file(resolved, chosen)
+
+
+def feed_entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
+    t = FeedInputs(spark, tables_dir, dir_name)
+    resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
+    return jobs.ranking_by_file(resolved, chosen, t.dictionary, k)
+
+
+def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
+    return jobs.entity_report_tables(FeedInputs(spark, tables_dir, dir_name), k)["ranking"]
+
+
+def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.ingested_posts(FeedInputs(spark, tables_dir).log)
+
+
+def posts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.posts_merge(FeedInputs(spark, tables_dir).log)
+
+
+def ingest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedInputs(spark, tables_dir)
+    files = t.subscription_files
+    return (
+        subs.subscription_issues(files, subs.subscriptions_scan(files))
+        .unionByName(iss.ingest_issues_of_log(t.log))
+        .unionByName(dic.dictionary_load_issues(t.lines, t.kinds, t.dir_name))
+        .select(*iss.ISSUE_COLUMNS)
+    )
+
+
+def dictionary_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dictionary_issues(FeedInputs(spark, tables_dir).dictionary)
