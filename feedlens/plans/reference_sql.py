@@ -288,6 +288,193 @@ TOKEN_TOP_K_SQL = (
   FROM tokens GROUP BY token) WHERE rank_no <= 100"""
 )
 
+# Subscription lists: scanned elements, validated entries, the current upload per list.
+_SUBSCRIPTIONS = r"""
+sub_files AS (
+  SELECT *, coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY'
+                          AND regexp_matches(content, '\][ \t\n\r]*$') END, false) AS ok
+  FROM subscription_files),
+elements AS (
+  SELECT file_id, file_name, (pos - 1)::INTEGER AS sub_pos, el
+  FROM (SELECT file_id, file_name, unnest(items) AS el, generate_subscripts(items, 1) AS pos
+        FROM (SELECT file_id, file_name, CASE WHEN ok THEN json_extract(content, '$[*]') END AS items
+              FROM sub_files) WHERE items IS NOT NULL)),
+scanned_subs AS (
+  SELECT file_id, file_name, sub_pos,
+         CASE WHEN json_type(el, '$.name') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract_string(el, '$.name') END AS name,
+         CASE WHEN json_type(el, '$.url') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract_string(el, '$.url') END AS url
+  FROM elements),
+trimmed_subs AS (
+  SELECT file_id, file_name, sub_pos,
+         regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS feed_name,
+         regexp_replace(url, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS url
+  FROM scanned_subs),
+validated AS (SELECT * FROM trimmed_subs WHERE feed_name <> '' AND url <> ''),
+current_upload AS (
+  SELECT file_id FROM (
+    SELECT file_id, row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC, file_id DESC) AS rn
+    FROM subscription_files) WHERE rn = 1),
+latest_subs AS (SELECT * FROM validated WHERE file_id IN (SELECT file_id FROM current_upload)),
+latest_fetch AS (
+  SELECT feed_url, fetch_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed_url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM fetches) WHERE rn = 1),
+resolved AS (
+  SELECT v.file_id, v.sub_pos, v.feed_name, v.url, l.fetch_id, l.body, l.body IS NOT NULL AS ok
+  FROM validated v LEFT JOIN latest_fetch l ON l.feed_url = v.url)"""
+
+_EVERYTHING = _with(_POSTS, _DICTIONARY, _MENTIONS, _SUBSCRIPTIONS)
+_WITH_SUBS = _with(_POSTS, _SUBSCRIPTIONS)
+
+SUBSCRIPTIONS_SCAN_SQL = _WITH_SUBS + "SELECT file_id, file_name, sub_pos, name, url FROM scanned_subs"
+
+SUBSCRIPTIONS_VALIDATE_SQL = _WITH_SUBS + "SELECT file_id, sub_pos, feed_name, url FROM validated"
+
+SUBSCRIPTIONS_LATEST_SQL = _WITH_SUBS + "SELECT file_name, file_id, sub_pos, feed_name, url FROM latest_subs"
+
+FEED_SUBSCRIBER_COUNTS_SQL = (
+    _WITH_SUBS
+    + """SELECT url, count(DISTINCT file_name)::BIGINT AS subscribers, count(*)::BIGINT AS listings,
+       count(DISTINCT feed_name)::BIGINT AS names
+FROM latest_subs GROUP BY ALL"""
+)
+
+SUBSCRIPTIONS_UNFETCHED_SQL = (
+    _WITH_SUBS
+    + """SELECT url, count(DISTINCT file_name)::BIGINT AS subscribers FROM latest_subs
+WHERE url NOT IN (SELECT feed_url FROM feed_fetches) GROUP BY ALL"""
+)
+
+FEEDS_RESOLVE_SQL = _WITH_SUBS + "SELECT file_id, sub_pos, feed_name, url, fetch_id, body, ok FROM resolved"
+
+_PER_FETCH = r"""
+per_fetch AS (
+  SELECT f.fetch_id, f.body IS NOT NULL AS has_body, coalesce(p.n, 0) AS parsed, coalesce(v.n, 0) AS valid_n,
+         coalesce(v.chars, 0) AS chars
+  FROM listing f
+  LEFT JOIN (SELECT fetch_id, count(*) AS n FROM posts GROUP BY ALL) p USING (fetch_id)
+  LEFT JOIN (SELECT fetch_id, count(*) AS n, sum(title_chars + selftext_chars) AS chars
+             FROM lengths GROUP BY ALL) v USING (fetch_id))"""
+
+PROCESSING_STATS_BY_FILE_SQL = (
+    _with(_POSTS, _SUBSCRIPTIONS, _PER_FETCH)
+    + """SELECT r.file_id,
+       count(*) FILTER (WHERE r.ok)::BIGINT AS feeds_success,
+       count(*) FILTER (WHERE NOT r.ok)::BIGINT AS feeds_failed,
+       coalesce(sum(parsed), 0)::BIGINT AS posts_success,
+       count(*) FILTER (WHERE NOT r.ok)::BIGINT AS posts_failed,
+       (coalesce(sum(parsed), 0) - coalesce(sum(valid_n), 0))::BIGINT AS posts_filtered,
+       coalesce(sum(chars) // nullif(sum(valid_n), 0), 0)::BIGINT AS avg_chars
+FROM resolved r LEFT JOIN per_fetch USING (fetch_id) GROUP BY r.file_id"""
+)
+
+FEED_ENTITY_REPORT_SQL = (
+    _EVERYTHING
+    + """, per_fetch_entities AS (
+  SELECT fetch_id, entity_type, entity_name, count(*) AS n FROM mentions GROUP BY ALL),
+per_file AS (
+  SELECT r.file_id, e.entity_type, e.entity_name, sum(e.n)::BIGINT AS mentions
+  FROM resolved r JOIN per_fetch_entities e USING (fetch_id) GROUP BY ALL)
+SELECT file_id, rank_no, entity_type, entity_name, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY mentions DESC, entity_type, entity_name)::INTEGER
+           AS rank_no
+  FROM per_file) WHERE rank_no <= 10"""
+)
+
+POSTS_INGEST_SQL = (
+    _with(_POSTS) + "SELECT fetch_id, post_pos, feed_url, fetched_at, post_id, title, selftext FROM valid"
+)
+
+POSTS_MERGE_SQL = (
+    _with(_POSTS)
+    + """SELECT post_id, fetch_id, post_pos, feed_url, fetched_at, title, selftext, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, fetch_id DESC, post_pos) AS rn,
+         (count(*) OVER (PARTITION BY post_id))::BIGINT AS copies
+  FROM posts WHERE post_id IS NOT NULL) WHERE rn = 1"""
+)
+
+INGEST_ISSUES_SQL = (
+    _WITH_SUBS
+    + """SELECT 'subscriptions' AS stage, 'invalid_json' AS reason, file_id AS source_id, file_name AS subject,
+       NULL::INTEGER AS pos FROM sub_files WHERE NOT ok
+UNION ALL
+SELECT 'subscriptions', 'malformed_subscription', file_id, file_name, sub_pos FROM trimmed_subs
+WHERE NOT coalesce(feed_name <> '' AND url <> '', false)
+UNION ALL
+SELECT 'fetch', 'download_failed', fetch_id, feed_url, NULL FROM fetches WHERE body IS NULL
+UNION ALL
+SELECT 'parse', 'invalid_feed', fetch_id, feed_url, NULL FROM listing WHERE body IS NOT NULL AND kids IS NULL
+UNION ALL
+SELECT 'parse', 'invalid_post', fetch_id, feed_url, post_pos FROM judged WHERE NOT is_post"""
+)
+
+DICTIONARY_ISSUES_SQL = (
+    _with(_DICTIONARY)
+    + """, keyed AS (SELECT entity_type, entity_name, """
+    + _lower("entity_name")
+    + r""" AS name_key FROM dict),
+spellings AS (SELECT entity_type, name_key, entity_name, count(*) AS n FROM keyed GROUP BY ALL),
+per_key AS (
+  SELECT entity_type, name_key, sum(n)::BIGINT AS lines, count(*) AS spellings, max(n) AS max_repeat
+  FROM spellings GROUP BY ALL)
+SELECT 'repeated' AS issue, entity_type, name_key, lines FROM per_key WHERE max_repeat > 1
+UNION ALL SELECT 'case_variants', entity_type, name_key, lines FROM per_key WHERE spellings >= 2
+UNION ALL SELECT 'unmatchable', entity_type, name_key, lines FROM per_key
+  WHERE regexp_matches(name_key, '[\t\n\x0B\f\r ]')
+UNION ALL SELECT 'multi_type', NULL, name_key, sum(lines)::BIGINT FROM per_key GROUP BY name_key HAVING count(*) >= 2"""
+)
+
+ENTITY_TYPE_COUNTS_BY_FEED_SQL = (
+    _ALL
+    + """SELECT f.feed_url, k.entity_type, coalesce(m.n, 0)::BIGINT AS mentions
+FROM (SELECT DISTINCT feed_url FROM valid) f CROSS JOIN entity_kinds k
+LEFT JOIN (SELECT feed_url, entity_type, count(*) AS n FROM mentions GROUP BY ALL) m
+  ON m.feed_url = f.feed_url AND m.entity_type = k.entity_type"""
+)
+
+FEED_ENTITY_COVERAGE_SQL = (
+    _ALL
+    + """SELECT v.feed_url, count(*)::BIGINT AS valid_posts, count(m.fetch_id)::BIGINT AS posts_with_entity,
+       count(m.fetch_id) / count(*) AS share
+FROM valid v LEFT JOIN (SELECT DISTINCT fetch_id, post_pos FROM mentions) m USING (fetch_id, post_pos)
+GROUP BY v.feed_url"""
+)
+
+ENTITY_FIRST_SEEN_SQL = (
+    _ALL
+    + """SELECT entity_type, entity_name, min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at,
+       count(DISTINCT (fetched_at AT TIME ZONE 'UTC')::DATE)::BIGINT AS days_seen
+FROM mentions GROUP BY ALL"""
+)
+
+ENTITY_TOP_K_BY_FEED_SQL = (
+    _ALL
+    + """SELECT feed_url, rank_no, entity_type, entity_name, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_url ORDER BY mentions DESC, entity_type, entity_name)::INTEGER
+           AS rank_no
+  FROM (SELECT feed_url, entity_type, entity_name, count(*)::BIGINT AS mentions FROM mentions GROUP BY ALL))
+WHERE rank_no <= 10"""
+)
+
+ENTITY_TYPE_ROLLUP_SQL = (
+    _ALL
+    + """, own AS (
+  SELECT k.entity_type, k.parent_type, coalesce(sum(c.mentions), 0)::BIGINT AS own_mentions
+  FROM entity_kinds k LEFT JOIN counts c USING (entity_type) GROUP BY ALL),
+closure AS (
+  WITH RECURSIVE up(child, ancestor) AS (
+    SELECT entity_type, entity_type FROM entity_kinds
+    UNION SELECT up.child, k.parent_type FROM up JOIN entity_kinds k ON k.entity_type = up.ancestor
+    WHERE k.parent_type IS NOT NULL)
+  SELECT * FROM up)
+SELECT o.entity_type, o.own_mentions,
+       (SELECT sum(o2.own_mentions) FROM closure c JOIN own o2 ON o2.entity_type = c.child
+        WHERE c.ancestor = o.entity_type)::BIGINT AS rollup_mentions
+FROM own o"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "posts_parse": POSTS_PARSE_SQL,
@@ -318,6 +505,24 @@ BY_QUERY = {
     "feed_health": FEED_HEALTH_SQL,
     "fetch_log_quality": FETCH_LOG_QUALITY_SQL,
     "feeds_failing_latest": FEEDS_FAILING_LATEST_SQL,
+    "subscriptions_scan": SUBSCRIPTIONS_SCAN_SQL,
+    "subscriptions_validate": SUBSCRIPTIONS_VALIDATE_SQL,
+    "subscriptions_latest": SUBSCRIPTIONS_LATEST_SQL,
+    "feed_subscriber_counts": FEED_SUBSCRIBER_COUNTS_SQL,
+    "subscriptions_unfetched": SUBSCRIPTIONS_UNFETCHED_SQL,
+    "feeds_resolve": FEEDS_RESOLVE_SQL,
+    "processing_stats_by_file": PROCESSING_STATS_BY_FILE_SQL,
+    "feed_entity_report": FEED_ENTITY_REPORT_SQL,
+    "entity_report": ENTITY_TOP_K_SQL,
+    "posts_ingest": POSTS_INGEST_SQL,
+    "posts_merge": POSTS_MERGE_SQL,
+    "ingest_issues": INGEST_ISSUES_SQL,
+    "dictionary_issues": DICTIONARY_ISSUES_SQL,
+    "entity_type_counts_by_feed": ENTITY_TYPE_COUNTS_BY_FEED_SQL,
+    "feed_entity_coverage": FEED_ENTITY_COVERAGE_SQL,
+    "entity_first_seen": ENTITY_FIRST_SEEN_SQL,
+    "entity_top_k_by_feed": ENTITY_TOP_K_BY_FEED_SQL,
+    "entity_type_rollup": ENTITY_TYPE_ROLLUP_SQL,
     "token_document_frequency": TOKEN_DOCUMENT_FREQUENCY_SQL,
     "token_top_k": TOKEN_TOP_K_SQL,
 }
