@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators import approx as ap
 from feedlens.operators import dictionary_quality as dq
 from feedlens.operators import entities as ent
 from feedlens.operators import issues as iss
 from feedlens.operators import posts as po
 from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
+from feedlens.operators import tokens as tk
 from feedlens.plans import jobs
 from feedlens.plans.inputs import FeedInputs
 from feedlens.sources import dictionary as dic
@@ -289,3 +291,43 @@ def ingest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dq.dictionary_issues(FeedInputs(spark, tables_dir).dictionary)
+
+
+# ---- tokens and approximate aggregates ------------------------------------------------------
+
+
+def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tk.token_document_frequency(po.posts_tokenize(FeedInputs(spark, tables_dir).log))
+
+
+def token_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    return tk.token_top_k(token_document_frequency(spark, tables_dir), k)
+
+
+def entity_candidates(spark: SparkSession, tables_dir: str, min_posts: int = 10) -> DataFrame:
+    t = FeedInputs(spark, tables_dir)
+    return tk.entity_candidates(t.valid_rows, t.dictionary, min_posts)
+
+
+def distinct_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.distinct_tokens_approx(po.post_tokens(FeedInputs(spark, tables_dir).valid_rows))
+
+
+def post_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.post_length_quantiles_approx(po.post_lengths(FeedInputs(spark, tables_dir).log))
+
+
+def entity_heavy_hitters_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return ap.entity_heavy_hitters_approx(FeedInputs(spark, tables_dir).mentions(), k)
+
+
+def entity_distinct_posts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedInputs(spark, tables_dir)
+    return ap.entity_distinct_posts_approx(ent.detect(t.valid_rows, t.dictionary, "post_id"))
+
+
+def entity_counts_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedInputs(spark, tables_dir)
+    current = po.posts_filter_empty(jobs.posts_merge(t.log))
+    # Post ids are unique after the merge, so no copies remain to remove.
+    return ent.entity_counts(ent.detect(current, t.dictionary))
