@@ -15,7 +15,35 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when a size check already proved it small.
+
+    Used for tables derived from a checked table by filters, projections or
+    aggregation, which can only be smaller than their source.
+    """
+    return F.broadcast(df) if small else df
+
+
+def spread_coarse_input(df: DataFrame, key: str, parallelism: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer splits than the cluster has cores.
+
+    Large inputs arrive as many files and row groups, so every core already gets a
+    split and nothing is moved. A few large row groups would leave most cores idle
+    during the CPU-heavy parsing; then the rows are spread by ``key``, which also
+    keeps rows sharing the key (repeated deliveries) in one partition, so later
+    aggregations keyed on it need no further shuffle.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df

@@ -52,8 +52,18 @@ def post_text(title: Column, selftext: Column) -> Column:
 
 
 def token_set(title: Column, selftext: Column) -> Column:
-    """Distinct lowercase tokens of a post, as an array."""
-    return F.array_distinct(pieces(lowercase(post_text(title, selftext))))
+    """Distinct lowercase tokens of a post, as an array (an empty piece may be included).
+
+    Splitting text that starts with white space yields one empty piece; callers that
+    explode the array drop it with a plain filter, which stays in generated code.
+    """
+    return F.array_distinct(F.split(lowercase(post_text(title, selftext)), TOKEN_SEPARATORS))
+
+
+def token_count(title: Column, selftext: Column) -> Column:
+    """Number of distinct non-empty tokens of a post."""
+    tokens = token_set(title, selftext)
+    return F.size(tokens) - F.array_contains(tokens, "").cast("int")
 
 
 def valid_post(title: Column, selftext: Column) -> Column:

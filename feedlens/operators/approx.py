@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.entities import ENTITY, entity_counts
+from feedlens.operators.entities import ENTITY
 
 RSD = 0.01
 QUANTILES = [0.5, 0.9, 0.99]
@@ -33,10 +33,10 @@ def post_length_quantiles_approx(lengths: DataFrame, quantiles: list[float] = QU
     )
 
 
-def entity_heavy_hitters_approx(mentions: DataFrame, k: int = 10) -> DataFrame:
+def entity_heavy_hitters_approx(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k largest of the (map-side combined) entity counts."""
     if k <= 0:
         raise ValueError(f"k must be a positive integer, got {k}")
-    counts = entity_counts(mentions)
     return (
         counts.orderBy(F.col("mentions").desc(), *ENTITY)
         .limit(k)

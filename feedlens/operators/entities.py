@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.sizing import broadcast_if_small
+from feedlens.functions.sizing import broadcast_when, is_small
 from feedlens.functions.text import TOKEN_SEPARATORS, lowercase
 from feedlens.operators.posts import POST_KEY, post_tokens
 
@@ -24,32 +24,61 @@ MENTION_KEY = [*POST_KEY, "line_id"]
 
 
 def match_keys(dictionary: DataFrame) -> DataFrame:
-    """Dictionary lines with their match key; names holding white space can never match."""
+    """Dictionary line ids with their match key; names holding white space can never match."""
     key = lowercase(F.col("entity_name"))
-    return dictionary.select("line_id", "entity_type", "entity_name", key.alias("name_key")).filter(
-        ~F.col("name_key").rlike(TOKEN_SEPARATORS)
-    )
+    return dictionary.select("line_id", key.alias("name_key")).filter(~F.col("name_key").rlike(TOKEN_SEPARATORS))
 
 
-def detect(valid_posts: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
-    """Mentions of every input post row; copies of a post give copies of its mentions.
+def detect(valid_posts: DataFrame, dictionary: DataFrame, *keep: str, small: bool | None = None) -> DataFrame:
+    """Matching (post, dictionary line) ids of every input row; copies of a post repeat.
 
-    Columns: fetch_id, post_pos, ``keep``..., line_id, entity_type, entity_name.
+    Only ids travel: the token join emits (fetch_id, post_pos, ``keep``..., line_id),
+    and names are attached after aggregation. ``small`` is the outcome of a size check
+    on the dictionary, made here when not given.
     """
     tokens = post_tokens(valid_posts, *keep)
-    names = broadcast_if_small(match_keys(dictionary))
-    return tokens.join(names, tokens["token"] == names["name_key"], "inner").select(
-        *POST_KEY, *keep, "line_id", "entity_type", "entity_name"
-    )
+    keys = match_keys(dictionary)
+    keys = broadcast_when(keys, is_small(dictionary) if small is None else small)
+    return tokens.join(keys, tokens["token"] == keys["name_key"], "inner").select(*POST_KEY, *keep, "line_id")
+
+
+def mention_ids(valid_posts: DataFrame, dictionary: DataFrame, *keep: str, small: bool | None = None) -> DataFrame:
+    """Distinct mentions as ids. ``keep`` columns must be fixed per post (feed, fetch time,
+    post id), so removing identical rows removes exactly the repeated deliveries; the
+    aggregation runs on fixed-width keys and combines map-side."""
+    return detect(valid_posts, dictionary, *keep, small=small).distinct()
 
 
-def entities_detect(valid_posts: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
-    """One row per (valid post, matching dictionary line), repeated deliveries removed."""
-    return detect(valid_posts, dictionary, *keep).dropDuplicates(MENTION_KEY)
+def with_names(df: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
+    """Attach entity_type and entity_name to rows keyed by line_id."""
+    names = dictionary.select("line_id", *ENTITY)
+    return df.join(broadcast_when(names, is_small(dictionary) if small is None else small), "line_id")
+
+
+def entities_detect(valid_posts: DataFrame, dictionary: DataFrame, *keep: str, small: bool | None = None) -> DataFrame:
+    """One row per (valid post, matching dictionary line), repeated deliveries removed.
+
+    Columns: fetch_id, post_pos, ``keep``..., line_id, entity_type, entity_name.
+    """
+    if small is None:
+        small = is_small(dictionary)
+    ids = mention_ids(valid_posts, dictionary, *keep, small=small)
+    return with_names(ids, dictionary, small).select(*POST_KEY, *keep, "line_id", *ENTITY)
+
+
+def count_mentions(ids: DataFrame, dictionary: DataFrame, *keys: str, small: bool | None = None) -> DataFrame:
+    """Mentions per (keys..., entity_type, entity_name) from distinct mention ids.
+
+    Counting runs per (keys, line_id) on fixed-width keys; names are joined to that
+    much smaller result, and lines sharing a name are summed last.
+    """
+    per_line = ids.groupBy(*keys, "line_id").agg(F.count("*").alias("n"))
+    named = with_names(per_line, dictionary, small)
+    return named.groupBy(*keys, *ENTITY).agg(F.sum("n").cast("bigint").alias("mentions"))
 
 
 def entity_counts(mentions: DataFrame) -> DataFrame:
-    """Mentions per (entity_type, entity_name); entities without a match are absent."""
+    """Mentions per (entity_type, entity_name) from named mention rows."""
     return mentions.groupBy(*ENTITY).agg(F.count("*").alias("mentions"))
 
 
@@ -124,14 +153,7 @@ def entity_labels(counts: DataFrame) -> DataFrame:
 
 def distinct_dictionary(dictionary: DataFrame) -> DataFrame:
     """One line per distinct (entity_type, entity_name), keeping the smallest line_id."""
-    return dictionary.groupBy(*ENTITY).agg(
-        F.min("line_id").alias("line_id"), F.first("parent_type").alias("parent_type")
-    )
-
-
-def entity_counts_by(mentions: DataFrame, *keys: str) -> DataFrame:
-    """Mentions per (keys..., entity_type, entity_name)."""
-    return mentions.groupBy(*keys, *ENTITY).agg(F.count("*").alias("mentions"))
+    return dictionary.groupBy(*ENTITY).agg(F.min("line_id").alias("line_id"))
 
 
 def top_k_per(df: DataFrame, k: int, group: str, order: list[Column], columns: list[str]) -> DataFrame:

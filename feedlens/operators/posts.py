@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.json import json_kind, json_string, json_text, text_like
-from feedlens.functions.text import token_set, utf16_length, valid_post
+from feedlens.functions.text import token_count, token_set, utf16_length, valid_post
 
 POST_KEY = ["fetch_id", "post_pos"]
 POST_COLUMNS = ["fetch_id", "post_pos", "feed_url", "fetched_at", "title", "selftext"]
@@ -85,11 +85,12 @@ def valid_post_rows(log: DataFrame) -> DataFrame:
 
 def post_tokens(posts: DataFrame, *keep: str) -> DataFrame:
     """One row per (post, distinct lowercase token), carrying ``keep`` columns along."""
-    return posts.select(
+    tokens = posts.select(
         *POST_KEY,
         *keep,
         F.explode(token_set(F.col("title"), F.col("selftext"))).alias("token"),
     )
+    return tokens.filter(F.col("token") != "")
 
 
 def posts_tokenize(log: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def post_lengths(log: DataFrame) -> DataFrame:
         *POST_KEY,
         utf16_length(F.col("title")).alias("title_chars"),
         utf16_length(F.col("selftext")).alias("selftext_chars"),
-        F.size(token_set(F.col("title"), F.col("selftext"))).cast("bigint").alias("tokens"),
+        token_count(F.col("title"), F.col("selftext")).cast("bigint").alias("tokens"),
     )
     return rows.dropDuplicates(POST_KEY).select(
         *POST_KEY,

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.functions.sizing import is_small, spread_coarse_input
 from feedlens.operators import entities as ent
 from feedlens.operators import posts as po
 from feedlens.sources import dictionary as dic
@@ -26,7 +27,7 @@ class FeedInputs:
 
     @cached_property
     def log(self) -> DataFrame:
-        return tables.fetch_log(self.spark, self.tables_dir)
+        return spread_coarse_input(tables.fetch_log(self.spark, self.tables_dir), "fetch_id")
 
     @cached_property
     def subscription_files(self) -> DataFrame:
@@ -54,10 +55,26 @@ class FeedInputs:
         """Valid posts of every log row (repeated deliveries not yet removed)."""
         return po.valid_post_rows(self.log)
 
+    @cached_property
+    def dictionary_small(self) -> bool:
+        """Whether the dictionary passed the broadcast size check (checked once)."""
+        return is_small(self.dictionary)
+
+    def mention_ids(self, *keep: str, dictionary: DataFrame | None = None) -> DataFrame:
+        """Distinct (post, dictionary line) id pairs, carrying ``keep`` post columns."""
+        d = self.dictionary if dictionary is None else dictionary
+        return ent.mention_ids(self.valid_rows, d, *keep, small=self.dictionary_small)
+
     def mentions(self, *keep: str, dictionary: DataFrame | None = None) -> DataFrame:
-        """Distinct (post, dictionary line) matches, carrying ``keep`` post columns."""
-        return ent.entities_detect(self.valid_rows, self.dictionary if dictionary is None else dictionary, *keep)
+        """Distinct matches with entity names, carrying ``keep`` post columns."""
+        d = self.dictionary if dictionary is None else dictionary
+        return ent.entities_detect(self.valid_rows, d, *keep, small=self.dictionary_small)
+
+    def count_by(self, *keys: str, dictionary: DataFrame | None = None) -> DataFrame:
+        """Mentions per (keys..., entity_type, entity_name)."""
+        d = self.dictionary if dictionary is None else dictionary
+        return ent.count_mentions(self.mention_ids(*keys, dictionary=d), d, *keys, small=self.dictionary_small)
 
     @cached_property
     def counts(self) -> DataFrame:
-        return ent.entity_counts(self.mentions())
+        return self.count_by()

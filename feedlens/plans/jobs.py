@@ -22,7 +22,7 @@ from feedlens.operators import issues as iss
 from feedlens.operators import posts as po
 from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
-from feedlens.functions.sizing import broadcast_if_small
+from feedlens.functions.sizing import broadcast_if_small, is_small
 from feedlens.plans.inputs import FeedInputs
 from feedlens.plans.storage import write_table
 from feedlens.sources import dictionary as dic
@@ -149,9 +149,9 @@ def ranking_by_file(resolved: DataFrame, chosen_log: DataFrame, dictionary: Data
     """
     if k <= 0:
         raise ValueError(f"k must be a positive integer, got {k}")
-    per_fetch = ent.entities_detect(po.valid_post_rows(chosen_log), dictionary).groupBy(
-        "fetch_id", *ent.ENTITY
-    ).agg(F.count("*").alias("n"))
+    small = is_small(dictionary)
+    ids = ent.mention_ids(po.valid_post_rows(chosen_log), dictionary, small=small)
+    per_fetch = ent.count_mentions(ids, dictionary, "fetch_id", small=small).withColumnRenamed("mentions", "n")
     listings = resolved.filter(F.col("fetch_id").isNotNull()).groupBy("file_id", "fetch_id").agg(
         F.count("*").alias("times")
     )

@@ -96,11 +96,11 @@ def entity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_counts_dedup_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
-    return ent.entity_counts(t.mentions(dictionary=ent.distinct_dictionary(t.dictionary)))
+    return t.count_by(dictionary=ent.distinct_dictionary(t.dictionary))
 
 
 def entity_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ent.entity_counts_by(FeedInputs(spark, tables_dir).mentions("feed_url"), "feed_url")
+    return FeedInputs(spark, tables_dir).count_by("feed_url")
 
 
 def entity_top_k_by_feed(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -113,7 +113,7 @@ def entity_top_k_by_feed(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def entity_type_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
     feeds = st.avg_post_length_by_feed(t.summary).select("feed_url")
-    per = t.mentions("feed_url").groupBy("feed_url", "entity_type").agg(F.count("*").alias("mentions"))
+    per = t.count_by("feed_url").groupBy("feed_url", "entity_type").agg(F.sum("mentions").alias("mentions"))
     # Every feed gets every type: the type names come from a scalar subquery over the
     # small type table, exploded per feed row.
     all_types = t.kinds.select(F.collect_list("entity_type")).scalar()
@@ -127,7 +127,7 @@ def feed_entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
     valid = st.avg_post_length_by_feed(t.summary).select("feed_url", "valid_posts")
     hit = (
-        t.mentions("feed_url")
+        t.mention_ids("feed_url")
         .select("feed_url", *po.POST_KEY)
         .distinct()
         .groupBy("feed_url")
@@ -142,16 +142,21 @@ def feed_entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = FeedInputs(spark, tables_dir).mentions("fetched_at")
-    return ent.entity_counts_by(m.withColumn("fetch_date", st.utc_date(F.col("fetched_at"))), "fetch_date")
+    t = FeedInputs(spark, tables_dir)
+    ids = t.mention_ids("fetched_at").select(*po.POST_KEY, "line_id", st.utc_date(F.col("fetched_at")).alias("fetch_date"))
+    return ent.count_mentions(ids, t.dictionary, "fetch_date", small=t.dictionary_small)
 
 
 def entity_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = FeedInputs(spark, tables_dir).mentions("fetched_at")
-    return m.groupBy(*ent.ENTITY).agg(
-        F.min("fetched_at").alias("first_seen_at"),
-        F.max("fetched_at").alias("last_seen_at"),
-        F.count_distinct(st.utc_date(F.col("fetched_at"))).alias("days_seen"),
+    t = FeedInputs(spark, tables_dir)
+    days = t.mention_ids("fetched_at").groupBy("line_id", st.utc_date(F.col("fetched_at")).alias("day")).agg(
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
+    )
+    named = ent.with_names(days, t.dictionary, t.dictionary_small)
+    return named.groupBy(*ent.ENTITY).agg(
+        F.min("first").alias("first_seen_at"),
+        F.max("last").alias("last_seen_at"),
+        F.count_distinct("day").alias("days_seen"),
     )
 
 
@@ -318,16 +323,18 @@ def post_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def entity_heavy_hitters_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return ap.entity_heavy_hitters_approx(FeedInputs(spark, tables_dir).mentions(), k)
+    return ap.entity_heavy_hitters_approx(FeedInputs(spark, tables_dir).counts, k)
 
 
 def entity_distinct_posts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
-    return ap.entity_distinct_posts_approx(ent.detect(t.valid_rows, t.dictionary, "post_id"))
+    ids = ent.detect(t.valid_rows, t.dictionary, "post_id", small=t.dictionary_small)
+    return ap.entity_distinct_posts_approx(ent.with_names(ids, t.dictionary, t.dictionary_small))
 
 
 def entity_counts_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
     current = po.posts_filter_empty(jobs.posts_merge(t.log))
     # Post ids are unique after the merge, so no copies remain to remove.
-    return ent.entity_counts(ent.detect(current, t.dictionary))
+    ids = ent.detect(current, t.dictionary, small=t.dictionary_small)
+    return ent.count_mentions(ids, t.dictionary, small=t.dictionary_small)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.sizing import broadcast_if_small
+from feedlens.functions.sizing import broadcast_when, is_small
 from feedlens.functions.text import jvm_trim
 
 DEFAULT_DIR = "main"
@@ -38,12 +38,12 @@ def dictionary_tag(scanned: DataFrame, kinds: DataFrame) -> DataFrame:
     Names from a file no type claims get the fallback type. Columns: line_id, file_name,
     entity_type, parent_type, entity_name.
     """
-    by_file = broadcast_if_small(
-        kinds.filter(F.col("file_name").isNotNull()).select(
-            "file_name", F.col("entity_type").alias("file_type")
-        )
+    small = is_small(kinds)
+    by_file = broadcast_when(
+        kinds.filter(F.col("file_name").isNotNull()).select("file_name", F.col("entity_type").alias("file_type")),
+        small,
     )
-    parents = broadcast_if_small(kinds.select("entity_type", "parent_type"))
+    parents = broadcast_when(kinds.select("entity_type", "parent_type"), small)
     typed = scanned.join(by_file, "file_name", "left").select(
         "line_id",
         "file_name",
@@ -61,7 +61,7 @@ def dictionary_union(lines: DataFrame, kinds: DataFrame, dir_name: str = DEFAULT
     Other files of the directory (read-me files, lists no type claims) are ignored.
     Columns: line_id, entity_type, parent_type, entity_name.
     """
-    files = broadcast_if_small(kinds.filter(F.col("file_name").isNotNull()).select("file_name").distinct())
+    files = broadcast_when(kinds.filter(F.col("file_name").isNotNull()).select("file_name"), is_small(kinds))
     tagged = dictionary_tag(dictionary_scan(lines, dir_name), kinds)
     return tagged.join(files, "file_name", "left_semi").select(*DICTIONARY_COLUMNS)
 
