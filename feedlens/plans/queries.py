@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from feedlens.operators import approx as ap
 from feedlens.operators import dictionary_quality as dq
 from feedlens.operators import entities as ent
+from feedlens.operators import graph as gr
 from feedlens.operators import issues as iss
+from feedlens.operators import learn as ln
 from feedlens.operators import posts as po
 from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
 from feedlens.operators import tokens as tk
 from feedlens.plans import jobs
 from feedlens.plans.inputs import FeedInputs
+from feedlens.plans.storage import cut_lineage
 from feedlens.sources import dictionary as dic
 from feedlens.sources import subscriptions as subs
 
@@ -338,3 +341,33 @@ def entity_counts_unique_posts(spark: SparkSession, tables_dir: str) -> DataFram
     # Post ids are unique after the merge, so no copies remain to remove.
     ids = ent.detect(current, t.dictionary, small=t.dictionary_small)
     return ent.count_mentions(ids, t.dictionary, small=t.dictionary_small)
+
+
+# ---- graph and learned operators -------------------------------------------------------------
+
+
+def entity_components(spark: SparkSession, tables_dir: str, min_posts: int = 5) -> DataFrame:
+    return gr.connected_components(entity_cooccurrence(spark, tables_dir), min_posts, materialize=cut_lineage)
+
+
+def entity_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.pagerank(entity_cooccurrence(spark, tables_dir), materialize=cut_lineage)
+
+
+def entity_type_classifier(spark: SparkSession, tables_dir: str, min_posts: int = 10) -> DataFrame:
+    """Types predicted for the dictionary candidates mined from the posts."""
+    t = FeedInputs(spark, tables_dir)
+    model = ln.train_type_classifier(t.dictionary)
+    candidates = tk.entity_candidates(t.valid_rows, t.dictionary, min_posts)
+    return ln.predict_types(model, candidates, "token")
+
+
+def entity_mention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day mentions per entity, over the days the fetch log covers."""
+    t = FeedInputs(spark, tables_dir)
+    span = t.log.agg(
+        st.utc_date(F.min("fetched_at")).alias("first_day"), st.utc_date(F.max("fetched_at")).alias("last_day")
+    )
+    first_day = span.select("first_day").scalar()
+    last_day = span.select("last_day").scalar()
+    return ln.mention_forecast(entity_counts_daily(spark, tables_dir), first_day, last_day)

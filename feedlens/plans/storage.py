@@ -31,3 +31,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the checkpoint folder and return it with a fresh lineage.
+
+    Iterative jobs call this each round so plans stay small and a lost executor
+    recomputes from the last checkpoint, not from the first round.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
