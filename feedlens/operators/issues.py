@@ -34,10 +34,10 @@ def fetch_issues(summary: DataFrame) -> DataFrame:
     return failed.unionByName(invalid)
 
 
-def post_issues(log: DataFrame) -> DataFrame:
-    """``invalid_post`` per rejected listing child, one per (fetch, position)."""
+def post_issue_rows(log: DataFrame) -> DataFrame:
+    """``invalid_post`` per rejected listing child of every log row (copies repeat)."""
     rejected = child_rows(log).filter(~F.col("is_post")).select("fetch_id", "feed_url", "post_pos")
-    return rejected.dropDuplicates(["fetch_id", "post_pos"]).select(
+    return rejected.select(
         F.lit("parse").alias("stage"),
         F.lit("invalid_post").alias("reason"),
         F.col("fetch_id").alias("source_id"),
@@ -46,6 +46,11 @@ def post_issues(log: DataFrame) -> DataFrame:
     )
 
 
+def post_issues(log: DataFrame) -> DataFrame:
+    """``invalid_post`` per rejected listing child, one per (fetch, position)."""
+    return post_issue_rows(log).dropDuplicates(["source_id", "pos"])
+
+
 def ingest_issues_of_log(log: DataFrame) -> DataFrame:
     """Fetch and parse issues of a fetch log."""
     return fetch_issues(fetch_summary(log)).unionByName(post_issues(log))

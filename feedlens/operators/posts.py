@@ -115,13 +115,13 @@ def post_lengths(log: DataFrame) -> DataFrame:
     )
 
 
-def fetch_summary(log: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its parse counters, computed inside the row.
+def fetch_counters(log: DataFrame) -> DataFrame:
+    """Parse counters of every log row, computed inside the row (copies repeat).
 
     The children array is examined with higher-order functions, so nothing is
-    exploded; copies are then removed on these narrow rows. Columns: fetch_id,
-    feed_url, fetched_at, received_at, http_status, error, has_body, is_listing,
-    children, posts_parsed, posts_valid, valid_chars, invalid_posts.
+    exploded. Columns: fetch_id, feed_url, fetched_at, received_at, http_status,
+    error, has_body, is_listing, children, posts_parsed, posts_valid, valid_chars,
+    invalid_posts.
     """
     kids = listing_children(F.col("body"))
 
@@ -159,6 +159,10 @@ def fetch_summary(log: DataFrame) -> DataFrame:
             F.aggregate(j, F.lit(0).cast("bigint"), lambda acc, x: acc + x["chars"]), F.lit(0).cast("bigint")
         ).alias("valid_chars"),
     )
-    return summary.withColumn("invalid_posts", F.col("children") - F.col("posts_parsed")).dropDuplicates(
-        ["fetch_id"]
-    )
+    return summary.withColumn("invalid_posts", F.col("children") - F.col("posts_parsed"))
+
+
+def fetch_summary(log: DataFrame) -> DataFrame:
+    """One row per distinct fetch with its parse counters; copies are removed on these
+    narrow rows, never on the bodies."""
+    return fetch_counters(log).dropDuplicates(["fetch_id"])
