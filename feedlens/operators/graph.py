@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NODE_A = F.struct(F.col("type_a").alias("entity_type"), F.col("name_a").alias("entity_name"))
-NODE_B = F.struct(F.col("type_b").alias("entity_type"), F.col("name_b").alias("entity_name"))
+def _node(side: str) -> Column:
+    return F.struct(F.col(f"type_{side}").alias("entity_type"), F.col(f"name_{side}").alias("entity_name"))
 
 
 def _both_directions(pairs: DataFrame, *extra: str) -> DataFrame:
-    ab = pairs.select(NODE_A.alias("src"), NODE_B.alias("dst"), *extra)
-    ba = pairs.select(NODE_B.alias("src"), NODE_A.alias("dst"), *extra)
+    ab = pairs.select(_node("a").alias("src"), _node("b").alias("dst"), *extra)
+    ba = pairs.select(_node("b").alias("src"), _node("a").alias("dst"), *extra)
     return ab.unionByName(ba)
 
 

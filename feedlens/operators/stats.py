@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.sizing import broadcast_if_small
 
-ZERO = F.lit(0).cast("bigint")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _sum(c: str) -> Column:
-    return F.coalesce(F.sum(c), ZERO).cast("bigint")
+    return F.coalesce(F.sum(c), _zero()).cast("bigint")
 
 
 def _int_mean(total: Column, n: Column) -> Column:
     """Integer mean truncated toward zero; 0 when ``n`` is 0."""
-    return F.coalesce(F.try_divide(total, F.nullif(n, ZERO)).cast("bigint"), ZERO)
+    return F.coalesce(F.try_divide(total, F.nullif(n, _zero())).cast("bigint"), _zero())
 
 
 def feed_stats(summary: DataFrame) -> DataFrame:
