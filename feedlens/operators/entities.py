@@ -227,31 +227,22 @@ def entity_cooccurrence(mentions: DataFrame) -> DataFrame:
     """Unordered pairs of distinct entities mentioned in the same post, with post counts.
 
     Each post's distinct entities are gathered into one sorted array (one row per
-    post), and the pairs a < b are generated inside that row. A post's pairs are
-    bounded by the square of its distinct entities, which the dictionary bounds;
-    partial aggregation then combines pairs map-side before the shuffle on the pair.
+    post), and the pairs a < b are generated from that row. A post's pairs are
+    bounded by the square of its distinct entities, which the dictionary and the
+    post's length bound; partial aggregation combines pairs map-side before the
+    shuffle on the pair.
     """
     per_post = mentions.select(*POST_KEY, *ENTITY).distinct()
     sets = per_post.groupBy(*POST_KEY).agg(F.array_sort(F.collect_list(F.struct(*ENTITY))).alias("es"))
-    n = F.size("es")
-    pairs = sets.filter(n > 1).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), n - 2),
-                    lambda i: F.transform(
-                        F.sequence(i + 1, n - 1),
-                        lambda j: F.struct(F.element_at("es", i + 1).alias("a"), F.element_at("es", j + 1).alias("b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
+    # Each element is paired with the elements after it in the sorted set: a
+    # position-aware explode, then an explode of the array's tail, both generated code.
+    firsts = sets.filter(F.size("es") > 1).select("es", F.posexplode("es").alias("i", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("es", F.col("i") + 2, F.size("es") - F.col("i") - 1)).alias("b"))
     return pairs.groupBy(
-        F.col("p.a.entity_type").alias("type_a"),
-        F.col("p.a.entity_name").alias("name_a"),
-        F.col("p.b.entity_type").alias("type_b"),
-        F.col("p.b.entity_name").alias("name_b"),
+        F.col("a.entity_type").alias("type_a"),
+        F.col("a.entity_name").alias("name_a"),
+        F.col("b.entity_type").alias("type_b"),
+        F.col("b.entity_name").alias("name_b"),
     ).agg(F.count("*").alias("posts"))
 
 

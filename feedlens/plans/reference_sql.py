@@ -475,6 +475,31 @@ SELECT o.entity_type, o.own_mentions,
 FROM own o"""
 )
 
+FETCH_AND_PARSE_ISSUES_SQL = (
+    _with(_POSTS)
+    + """SELECT 'fetch' AS stage, 'download_failed' AS reason, fetch_id AS source_id, feed_url AS subject,
+       NULL::INTEGER AS pos FROM fetches WHERE body IS NULL
+UNION ALL
+SELECT 'parse', 'invalid_feed', fetch_id, feed_url, NULL FROM listing WHERE body IS NOT NULL AND kids IS NULL
+UNION ALL
+SELECT 'parse', 'invalid_post', fetch_id, feed_url, post_pos FROM judged WHERE NOT is_post"""
+)
+
+DISTINCT_FETCHES_SQL = (
+    "SELECT DISTINCT fetch_id, feed_url, fetched_at, received_at, http_status, error, body FROM feed_fetches"
+)
+
+# Hourly mentions of fetches received at most 72 hours after they were fetched.
+ENTITY_COUNTS_HOURLY_SQL = (
+    _ALL
+    + """SELECT time_bucket(INTERVAL 1 HOUR, m.fetched_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, m.fetched_at) + INTERVAL 1 HOUR AS window_end,
+       entity_type, entity_name, count(*)::BIGINT AS mentions
+FROM mentions m JOIN fetches f USING (fetch_id)
+WHERE f.received_at <= f.fetched_at + INTERVAL 72 HOUR
+GROUP BY ALL"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "posts_parse": POSTS_PARSE_SQL,

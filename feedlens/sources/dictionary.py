@@ -32,38 +32,47 @@ def dictionary_scan(lines: DataFrame, dir_name: str = DEFAULT_DIR) -> DataFrame:
     return scanned.filter((name != "") & ~name.startswith("#"))
 
 
+def _typed(scanned: DataFrame, kinds: DataFrame, how: str) -> DataFrame:
+    """Scanned names joined to the type whose file they come from (one broadcast join)."""
+    by_file = broadcast_when(
+        kinds.filter(F.col("file_name").isNotNull()).select(
+            "file_name", F.col("entity_type").alias("file_type"), F.col("parent_type").alias("file_parent")
+        ),
+        is_small(kinds),
+    )
+    return scanned.join(by_file, "file_name", how)
+
+
 def dictionary_tag(scanned: DataFrame, kinds: DataFrame) -> DataFrame:
     """Give each scanned name the type whose word-list file it came from, and that type's parent.
 
-    Names from a file no type claims get the fallback type. Columns: line_id, file_name,
-    entity_type, parent_type, entity_name.
+    Names from a file no type claims get the fallback type and its parent. Columns:
+    line_id, file_name, entity_type, parent_type, entity_name.
     """
-    small = is_small(kinds)
-    by_file = broadcast_when(
-        kinds.filter(F.col("file_name").isNotNull()).select("file_name", F.col("entity_type").alias("file_type")),
-        small,
-    )
-    parents = broadcast_when(kinds.select("entity_type", "parent_type"), small)
-    typed = scanned.join(by_file, "file_name", "left").select(
+    fallback_parent = kinds.filter(F.col("entity_type") == FALLBACK_TYPE).select(F.max("parent_type")).scalar()
+    claimed = F.col("file_type").isNotNull()
+    return _typed(scanned, kinds, "left").select(
         "line_id",
         "file_name",
-        F.coalesce(F.col("file_type"), F.lit(FALLBACK_TYPE)).alias("entity_type"),
+        F.when(claimed, F.col("file_type")).otherwise(F.lit(FALLBACK_TYPE)).alias("entity_type"),
+        F.when(claimed, F.col("file_parent")).otherwise(fallback_parent).alias("parent_type"),
         "entity_name",
     )
-    return typed.join(parents, "entity_type", "left").select(
-        "line_id", "file_name", "entity_type", "parent_type", "entity_name"
-    )
 
 
 def dictionary_union(lines: DataFrame, kinds: DataFrame, dir_name: str = DEFAULT_DIR) -> DataFrame:
     """The dictionary: tagged names from the word-list files named in ``kinds``, as a bag.
 
-    Other files of the directory (read-me files, lists no type claims) are ignored.
-    Columns: line_id, entity_type, parent_type, entity_name.
+    Other files of the directory (read-me files, lists no type claims) are ignored, so
+    only names whose file a type claims remain. Columns: line_id, entity_type,
+    parent_type, entity_name.
     """
-    files = broadcast_when(kinds.filter(F.col("file_name").isNotNull()).select("file_name"), is_small(kinds))
-    tagged = dictionary_tag(dictionary_scan(lines, dir_name), kinds)
-    return tagged.join(files, "file_name", "left_semi").select(*DICTIONARY_COLUMNS)
+    return _typed(dictionary_scan(lines, dir_name), kinds, "inner").select(
+        "line_id",
+        F.col("file_type").alias("entity_type"),
+        F.col("file_parent").alias("parent_type"),
+        "entity_name",
+    )
 
 
 def dictionary_load_issues(lines: DataFrame, kinds: DataFrame, dir_name: str = DEFAULT_DIR) -> DataFrame:
