@@ -223,27 +223,45 @@ def entity_post_index(mentions: DataFrame) -> DataFrame:
     )
 
 
-def entity_cooccurrence(mentions: DataFrame) -> DataFrame:
+def entity_ids(dictionary: DataFrame) -> DataFrame:
+    """line_id -> entity_id, where an entity's id is the smallest line_id of its (type, name)."""
+    ids = dictionary.groupBy(*ENTITY).agg(F.min("line_id").alias("entity_id"))
+    return dictionary.join(ids, ENTITY).select("line_id", "entity_id", *ENTITY)
+
+
+def entity_cooccurrence(ids: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
     """Unordered pairs of distinct entities mentioned in the same post, with post counts.
 
-    Each post's distinct entities are gathered into one sorted array (one row per
-    post), and the pairs a < b are generated from that row. A post's pairs are
-    bounded by the square of its distinct entities, which the dictionary and the
-    post's length bound; partial aggregation combines pairs map-side before the
-    shuffle on the pair.
+    Input: distinct mention ids (fetch_id, post_pos, line_id). Lines map to integer
+    entity ids, each post's distinct entity ids are gathered into one sorted array
+    (one row per post), and every element is paired with the elements after it -
+    a position-aware explode, then an explode of the array's tail, all generated
+    code. A post's pairs are bounded by the square of its distinct entities, which
+    the dictionary and the post's length bound. Pairs are counted on integer keys
+    with map-side partial aggregation; names are attached to the counted pairs, and
+    each pair is written with the smaller (entity_type, entity_name) first.
     """
-    per_post = mentions.select(*POST_KEY, *ENTITY).distinct()
-    sets = per_post.groupBy(*POST_KEY).agg(F.array_sort(F.collect_list(F.struct(*ENTITY))).alias("es"))
-    # Each element is paired with the elements after it in the sorted set: a
-    # position-aware explode, then an explode of the array's tail, both generated code.
+    if small is None:
+        small = is_small(dictionary)
+    lines = broadcast_when(entity_ids(dictionary), small)
+    per_post = ids.join(lines.select("line_id", "entity_id"), "line_id").select(*POST_KEY, "entity_id").distinct()
+    sets = per_post.groupBy(*POST_KEY).agg(F.array_sort(F.collect_list("entity_id")).alias("es"))
     firsts = sets.filter(F.size("es") > 1).select("es", F.posexplode("es").alias("i", "a"))
     pairs = firsts.select("a", F.explode(F.slice("es", F.col("i") + 2, F.size("es") - F.col("i") - 1)).alias("b"))
-    return pairs.groupBy(
-        F.col("a.entity_type").alias("type_a"),
-        F.col("a.entity_name").alias("name_a"),
-        F.col("b.entity_type").alias("type_b"),
-        F.col("b.entity_name").alias("name_b"),
-    ).agg(F.count("*").alias("posts"))
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("posts"))
+    names = broadcast_when(lines.select("entity_id", *ENTITY).distinct(), small)
+    left = names.select(F.col("entity_id").alias("a"), F.struct(*ENTITY).alias("ea"))
+    right = names.select(F.col("entity_id").alias("b"), F.struct(*ENTITY).alias("eb"))
+    named = counted.join(left, "a").join(right, "b")
+    first = F.least("ea", "eb")
+    second = F.greatest("ea", "eb")
+    return named.select(
+        first["entity_type"].alias("type_a"),
+        first["entity_name"].alias("name_a"),
+        second["entity_type"].alias("type_b"),
+        second["entity_name"].alias("name_b"),
+        "posts",
+    )
 
 
 PAIR = ["type_a", "name_a", "type_b", "name_b"]

@@ -181,7 +181,8 @@ def entity_post_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ent.entity_cooccurrence(FeedInputs(spark, tables_dir).mentions())
+    t = FeedInputs(spark, tables_dir)
+    return ent.entity_cooccurrence(t.mention_ids(), t.dictionary, t.dictionary_small)
 
 
 def entity_cooccurrence_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
