@@ -25,6 +25,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def bounded_counts(*dfs: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[int]:
+    """Row counts of several small tables in one job; a count above ``max_rows`` is capped
+    at ``max_rows + 1`` (enough to know the table is not small)."""
+    if not dfs:
+        return []
+    tagged = None
+    for i, df in enumerate(dfs):
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("table"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    found = {r["table"]: r["n"] for r in tagged.groupBy("table").agg(F.count("*").alias("n")).collect()}
+    return [found.get(i, 0) for i in range(len(dfs))]
+
+
 def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
     """Mark ``df`` for broadcast when a size check already proved it small.
 

@@ -20,8 +20,12 @@ def latest_fetch_per_url(log: DataFrame) -> DataFrame:
 
 
 def resolve_fetch_ids(subscriptions: DataFrame, log: DataFrame) -> DataFrame:
-    """Subscriptions with the fetch_id of their URL's latest fetch (NULL if never fetched)."""
-    latest = broadcast_if_small(latest_fetch_per_url(log))
+    """Subscriptions with the fetch_id of their URL's latest fetch (NULL if never fetched).
+
+    Both sides are narrow rows. Adaptive execution broadcasts the per-URL side when its
+    measured size is small; otherwise the shuffle join splits a hot URL's partition.
+    """
+    latest = latest_fetch_per_url(log)
     return subscriptions.join(latest, subscriptions["url"] == latest["feed_url"], "left").drop("feed_url")
 
 
@@ -29,7 +33,8 @@ def feeds_resolve(subscriptions: DataFrame, log: DataFrame) -> DataFrame:
     """Each subscription with its latest logged response: fetch_id, body, ok (body present).
 
     Only the chosen fetches' bodies are read back from the log, once per fetch, and
-    attached by fetch_id.
+    attached by fetch_id. The chosen ids are broadcast after a size check, so the log
+    is filtered where it is read and its bodies never enter a shuffle.
     """
     resolved = resolve_fetch_ids(subscriptions, log)
     chosen = broadcast_if_small(resolved.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct())

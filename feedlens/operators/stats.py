@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.sizing import broadcast_if_small
 
 
 
@@ -120,16 +119,15 @@ def feeds_failing_latest(summary: DataFrame) -> DataFrame:
 
     Fetches of a feed are ordered by (fetched_at, fetch_id). One aggregate per feed
     finds its latest fetch and latest success; the streak is the fetches after that
-    success. The failing feeds are joined back (broadcast when few) and counted with a
+    success. The failing feeds are joined back to the narrow fetch rows (adaptive
+    execution broadcasts them when their measured size is small) and counted with a
     second aggregate, so a hot feed is combined map-side instead of sorted in one task.
     """
     k = F.struct("fetched_at", "fetch_id")
     per_feed = summary.groupBy("feed_url").agg(
         F.max(k).alias("last"), F.max(F.when(F.col("has_body"), k)).alias("last_ok")
     )
-    failing = broadcast_if_small(
-        per_feed.filter(F.col("last_ok").isNull() | (F.col("last") > F.col("last_ok")))
-    )
+    failing = per_feed.filter(F.col("last_ok").isNull() | (F.col("last") > F.col("last_ok")))
     after = summary.select(
         "feed_url", k.alias("k"), F.struct("fetch_id", "fetched_at", "http_status", "error").alias("fetch")
     ).join(failing, "feed_url")

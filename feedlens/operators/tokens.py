@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.sizing import broadcast_if_small
+from feedlens.functions.sizing import broadcast_when, is_small
 from feedlens.functions.text import lowercase, pieces, post_text
 from feedlens.operators.entities import report_order, top_k
 from feedlens.operators.posts import POST_KEY
@@ -20,7 +20,9 @@ def token_top_k(frequency: DataFrame, k: int = 100) -> DataFrame:
     return top_k(frequency, k, report_order("posts", "token"), ["token", "posts"])
 
 
-def entity_candidates(valid_posts: DataFrame, dictionary: DataFrame, min_posts: int = 10) -> DataFrame:
+def entity_candidates(
+    valid_posts: DataFrame, dictionary: DataFrame, min_posts: int = 10, small: bool | None = None
+) -> DataFrame:
     """Frequent capitalized words that no dictionary name matches.
 
     Per post, the case-kept pieces are lowercased; a lowercased piece is marked
@@ -40,7 +42,8 @@ def entity_candidates(valid_posts: DataFrame, dictionary: DataFrame, min_posts:
         "cap_t",
     ).select(*POST_KEY, "token", F.array_contains("cap_t", F.col("token")).alias("cap"))
     flagged = flagged.dropDuplicates([*POST_KEY, "token"])
-    names = broadcast_if_small(dictionary.select(lowercase(F.col("entity_name")).alias("token")).distinct())
+    names = dictionary.select(lowercase(F.col("entity_name")).alias("token")).distinct()
+    names = broadcast_when(names, is_small(dictionary) if small is None else small)
     counted = (
         flagged.join(names, "token", "left_anti")
         .groupBy("token")

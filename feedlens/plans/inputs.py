@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.sizing import is_small, spread_coarse_input
+from feedlens.functions.sizing import MAX_BROADCAST_ROWS, bounded_counts, spread_coarse_input
 from feedlens.operators import entities as ent
 from feedlens.operators import posts as po
 from feedlens.sources import dictionary as dic
@@ -41,9 +41,19 @@ class FeedInputs:
     def kinds(self) -> DataFrame:
         return tables.entity_kinds(self.spark, self.tables_dir)
 
+    @cached_property
+    def lookup_rows(self) -> tuple[int, int]:
+        """Row counts of the word-list lines and the type table, checked in one small job."""
+        lines, kinds = bounded_counts(self.lines, self.kinds)
+        return lines, kinds
+
+    @cached_property
+    def kinds_small(self) -> bool:
+        return self.lookup_rows[1] <= MAX_BROADCAST_ROWS
+
     @cached_property
     def dictionary(self) -> DataFrame:
-        return dic.dictionary_union(self.lines, self.kinds, self.dir_name)
+        return dic.dictionary_union(self.lines, self.kinds, self.dir_name, kinds_small=self.kinds_small)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -57,8 +67,13 @@ class FeedInputs:
 
     @cached_property
     def dictionary_small(self) -> bool:
-        """Whether the dictionary passed the broadcast size check (checked once)."""
-        return is_small(self.dictionary)
+        """Whether the dictionary is small enough to broadcast.
+
+        Each word-list line joins at most one row per type, so lines times types
+        bounds the dictionary's rows without running it.
+        """
+        lines, kinds = self.lookup_rows
+        return self.kinds_small and lines * max(kinds, 1) <= MAX_BROADCAST_ROWS
 
     def mention_ids(self, *keep: str, dictionary: DataFrame | None = None) -> DataFrame:
         """Distinct (post, dictionary line) id pairs, carrying ``keep`` post columns."""

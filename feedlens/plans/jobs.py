@@ -126,7 +126,9 @@ def processing_stats_by_file(resolved: DataFrame, chosen_log: DataFrame) -> Data
     summary = po.fetch_summary(chosen_log).select(
         "fetch_id", "has_body", "posts_parsed", "posts_valid", "valid_chars"
     )
-    joined = resolved.join(broadcast_if_small(summary), "fetch_id", "left")
+    # Both sides are narrow rows; adaptive execution broadcasts the summary when its
+    # measured size is small and otherwise keeps the shuffle join.
+    joined = resolved.join(summary, "fetch_id", "left")
     ok = F.coalesce(F.col("has_body"), F.lit(False))
     failed = F.count_if(~ok).cast("bigint")
     return joined.groupBy("file_id").agg(
@@ -141,7 +143,9 @@ def processing_stats_by_file(resolved: DataFrame, chosen_log: DataFrame) -> Data
     )
 
 
-def ranking_by_file(resolved: DataFrame, chosen_log: DataFrame, dictionary: DataFrame, k: int) -> DataFrame:
+def ranking_by_file(
+    resolved: DataFrame, chosen_log: DataFrame, dictionary: DataFrame, k: int, small: bool | None = None
+) -> DataFrame:
     """Each list's top-k entities over the posts of its resolved feeds.
 
     Entities are counted once per chosen fetch, then multiplied by how often each
@@ -149,7 +153,8 @@ def ranking_by_file(resolved: DataFrame, chosen_log: DataFrame, dictionary: Data
     """
     if k <= 0:
         raise ValueError(f"k must be a positive integer, got {k}")
-    small = is_small(dictionary)
+    if small is None:
+        small = is_small(dictionary)
     ids = ent.mention_ids(po.valid_post_rows(chosen_log), dictionary, small=small)
     per_fetch = ent.count_mentions(ids, dictionary, "fetch_id", small=small).withColumnRenamed("mentions", "n")
     listings = resolved.filter(F.col("fetch_id").isNotNull()).groupBy("file_id", "fetch_id").agg(
@@ -208,4 +213,4 @@ def run_feed_entity_report(
         .unionByName(dic.dictionary_load_issues(t.lines, t.kinds, dir_name))
     )
     write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues")
-    return write_table(ranking_by_file(resolved, staged, t.dictionary, k), f"{out_dir}/ranking")
+    return write_table(ranking_by_file(resolved, staged, t.dictionary, k, t.dictionary_small), f"{out_dir}/ranking")

@@ -58,7 +58,7 @@ def dictionary_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
-    return dic.dictionary_tag(dic.dictionary_scan(t.lines), t.kinds)
+    return dic.dictionary_tag(dic.dictionary_scan(t.lines), t.kinds, t.kinds_small)
 
 
 def dictionary_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def processing_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
     t = FeedInputs(spark, tables_dir, dir_name)
     resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
-    return jobs.ranking_by_file(resolved, chosen, t.dictionary, k)
+    return jobs.ranking_by_file(resolved, chosen, t.dictionary, k, t.dictionary_small)
 
 
 def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
@@ -315,7 +315,7 @@ def token_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame
 
 def entity_candidates(spark: SparkSession, tables_dir: str, min_posts: int = 10) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
-    return tk.entity_candidates(t.valid_rows, t.dictionary, min_posts)
+    return tk.entity_candidates(t.valid_rows, t.dictionary, min_posts, t.dictionary_small)
 
 
 def distinct_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +359,7 @@ def entity_type_classifier(spark: SparkSession, tables_dir: str, min_posts: int
     """Types predicted for the dictionary candidates mined from the posts."""
     t = FeedInputs(spark, tables_dir)
     model = ln.train_type_classifier(t.dictionary)
-    candidates = tk.entity_candidates(t.valid_rows, t.dictionary, min_posts)
+    candidates = tk.entity_candidates(t.valid_rows, t.dictionary, min_posts, t.dictionary_small)
     return ln.predict_types(model, candidates, "token")
 
 

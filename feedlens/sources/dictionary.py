@@ -32,18 +32,22 @@ def dictionary_scan(lines: DataFrame, dir_name: str = DEFAULT_DIR) -> DataFrame:
     return scanned.filter((name != "") & ~name.startswith("#"))
 
 
-def _typed(scanned: DataFrame, kinds: DataFrame, how: str) -> DataFrame:
-    """Scanned names joined to the type whose file they come from (one broadcast join)."""
+def _typed(scanned: DataFrame, kinds: DataFrame, how: str, kinds_small: bool | None) -> DataFrame:
+    """Scanned names joined to the type whose file they come from (one broadcast join).
+
+    ``kinds_small`` is the outcome of a size check on the type table, made here when
+    not given.
+    """
     by_file = broadcast_when(
         kinds.filter(F.col("file_name").isNotNull()).select(
             "file_name", F.col("entity_type").alias("file_type"), F.col("parent_type").alias("file_parent")
         ),
-        is_small(kinds),
+        is_small(kinds) if kinds_small is None else kinds_small,
     )
     return scanned.join(by_file, "file_name", how)
 
 
-def dictionary_tag(scanned: DataFrame, kinds: DataFrame) -> DataFrame:
+def dictionary_tag(scanned: DataFrame, kinds: DataFrame, kinds_small: bool | None = None) -> DataFrame:
     """Give each scanned name the type whose word-list file it came from, and that type's parent.
 
     Names from a file no type claims get the fallback type and its parent. Columns:
@@ -51,7 +55,7 @@ def dictionary_tag(scanned: DataFrame, kinds: DataFrame) -> DataFrame:
     """
     fallback_parent = kinds.filter(F.col("entity_type") == FALLBACK_TYPE).select(F.max("parent_type")).scalar()
     claimed = F.col("file_type").isNotNull()
-    return _typed(scanned, kinds, "left").select(
+    return _typed(scanned, kinds, "left", kinds_small).select(
         "line_id",
         "file_name",
         F.when(claimed, F.col("file_type")).otherwise(F.lit(FALLBACK_TYPE)).alias("entity_type"),
@@ -60,14 +64,16 @@ def dictionary_tag(scanned: DataFrame, kinds: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_union(lines: DataFrame, kinds: DataFrame, dir_name: str = DEFAULT_DIR) -> DataFrame:
+def dictionary_union(
+    lines: DataFrame, kinds: DataFrame, dir_name: str = DEFAULT_DIR, kinds_small: bool | None = None
+) -> DataFrame:
     """The dictionary: tagged names from the word-list files named in ``kinds``, as a bag.
 
     Other files of the directory (read-me files, lists no type claims) are ignored, so
     only names whose file a type claims remain. Columns: line_id, entity_type,
     parent_type, entity_name.
     """
-    return _typed(dictionary_scan(lines, dir_name), kinds, "inner").select(
+    return _typed(dictionary_scan(lines, dir_name), kinds, "inner", kinds_small).select(
         "line_id",
         F.col("file_type").alias("entity_type"),
         F.col("file_parent").alias("parent_type"),
