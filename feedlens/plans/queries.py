@@ -276,7 +276,8 @@ def feed_entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic
 
 
 def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
-    return jobs.entity_report_tables(FeedInputs(spark, tables_dir, dir_name), k)["ranking"]
+    """The counting job's main table: the top-k ranking (``run_entity_report`` writes the rest)."""
+    return ent.entity_top_k(FeedInputs(spark, tables_dir, dir_name).counts, k)
 
 
 def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
