@@ -500,6 +500,29 @@ WHERE f.received_at <= f.fetched_at + INTERVAL 72 HOUR
 GROUP BY ALL"""
 )
 
+# Capitalized words missing from the dictionary (min_posts 10).
+ENTITY_CANDIDATES_SQL = (
+    _with(_POSTS, _DICTIONARY)
+    + r""", pieces AS (
+  SELECT DISTINCT fetch_id, post_pos, piece
+  FROM (SELECT fetch_id, post_pos,
+               unnest(regexp_split_to_array(title || ' ' || selftext, '[\t\n\x0B\f\r ]+')) AS piece
+        FROM valid)
+  WHERE piece <> ''),
+per_post AS (
+  SELECT fetch_id, post_pos, """
+    + _lower("piece")
+    + r""" AS token, bool_or(regexp_matches(piece, '^\p{Lu}')) AS cap
+  FROM pieces GROUP BY ALL)
+SELECT token, count(*)::BIGINT AS posts, count(*) FILTER (WHERE cap)::BIGINT AS capitalized_posts
+FROM per_post
+WHERE token NOT IN (SELECT """
+    + _lower("entity_name")
+    + r""" FROM dict)
+GROUP BY token
+HAVING count(*) FILTER (WHERE cap) >= 10 AND 2 * count(*) FILTER (WHERE cap) > count(*)"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "posts_parse": POSTS_PARSE_SQL,
@@ -548,6 +571,7 @@ BY_QUERY = {
     "entity_first_seen": ENTITY_FIRST_SEEN_SQL,
     "entity_top_k_by_feed": ENTITY_TOP_K_BY_FEED_SQL,
     "entity_type_rollup": ENTITY_TYPE_ROLLUP_SQL,
+    "entity_candidates": ENTITY_CANDIDATES_SQL,
     "token_document_frequency": TOKEN_DOCUMENT_FREQUENCY_SQL,
     "token_top_k": TOKEN_TOP_K_SQL,
 }
