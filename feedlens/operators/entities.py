@@ -229,32 +229,21 @@ def entity_ids(dictionary: DataFrame) -> DataFrame:
     return dictionary.join(ids, ENTITY).select("line_id", "entity_id", *ENTITY)
 
 
-def entity_cooccurrence(ids: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
-    """Unordered pairs of distinct entities mentioned in the same post, with post counts.
-
-    Input: distinct mention ids (fetch_id, post_pos, line_id). Lines map to integer
-    entity ids, each post's distinct entity ids are gathered into one sorted array
-    (one row per post), and every element is paired with the elements after it -
-    a position-aware explode, then an explode of the array's tail, all generated
-    code. A post's pairs are bounded by the square of its distinct entities, which
-    the dictionary and the post's length bound. Pairs are counted on integer keys
-    with map-side partial aggregation; names are attached to the counted pairs, and
-    each pair is written with the smaller (entity_type, entity_name) first.
-    """
-    if small is None:
-        small = is_small(dictionary)
-    lines = broadcast_when(entity_ids(dictionary), small)
+def _pair_counts(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """(a, b, posts) over integer entity ids, a < b, from distinct mention ids."""
     per_post = ids.join(lines.select("line_id", "entity_id"), "line_id").select(*POST_KEY, "entity_id").distinct()
     sets = per_post.groupBy(*POST_KEY).agg(F.array_sort(F.collect_list("entity_id")).alias("es"))
     firsts = sets.filter(F.size("es") > 1).select("es", F.posexplode("es").alias("i", "a"))
     pairs = firsts.select("a", F.explode(F.slice("es", F.col("i") + 2, F.size("es") - F.col("i") - 1)).alias("b"))
-    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("posts"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("posts"))
+
+
+def _named_pairs(counted: DataFrame, lines: DataFrame, small: bool) -> DataFrame:
     names = broadcast_when(lines.select("entity_id", *ENTITY).distinct(), small)
     left = names.select(F.col("entity_id").alias("a"), F.struct(*ENTITY).alias("ea"))
     right = names.select(F.col("entity_id").alias("b"), F.struct(*ENTITY).alias("eb"))
     named = counted.join(left, "a").join(right, "b")
-    first = F.least("ea", "eb")
-    second = F.greatest("ea", "eb")
+    first, second = F.least("ea", "eb"), F.greatest("ea", "eb")
     return named.select(
         first["entity_type"].alias("type_a"),
         first["entity_name"].alias("name_a"),
@@ -264,6 +253,44 @@ def entity_cooccurrence(ids: DataFrame, dictionary: DataFrame, small: bool | Non
     )
 
 
+def entity_cooccurrence(ids: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
+    """Unordered pairs of distinct entities mentioned in the same post, with post counts.
+
+    Input: distinct mention ids (fetch_id, post_pos, line_id). Lines map to integer
+    entity ids, each post's distinct entity ids are gathered into one sorted array
+    (one row per post), and every element is paired with the elements after it -
+    a position-aware explode, then an explode of the array's tail, all generated
+    code. A post's pairs are bounded by the square of its distinct entities, which
+    the dictionary and the post's length bound. Pairs are counted on integer keys
+    with map-side partial aggregation; names are attached to the counted pairs, and
+    each pair is written with the smaller (entity_type, entity_name) first.
+    """
+    if small is None:
+        small = is_small(dictionary)
+    lines = broadcast_when(entity_ids(dictionary), small)
+    return _named_pairs(_pair_counts(ids, lines), lines, small)
+
+
+def entity_cooccurrence_top_k_from_ids(
+    ids: DataFrame, dictionary: DataFrame, k: int = 100, small: bool | None = None
+) -> DataFrame:
+    """The k most frequent pairs, naming only the pairs that can reach the top k.
+
+    The k-th largest count (a scalar subquery over the integer-keyed counts) is a
+    lower bound for every pair of the result, ties included; only pairs at or above
+    it get names, ordering and the cut.
+    """
+    if k <= 0:
+        raise ValueError(f"k must be a positive integer, got {k}")
+    if small is None:
+        small = is_small(dictionary)
+    lines = broadcast_when(entity_ids(dictionary), small)
+    counted = _pair_counts(ids, lines)
+    kth = counted.select("posts").orderBy(F.col("posts").desc()).limit(k).agg(F.min("posts")).scalar()
+    contenders = counted.filter(F.col("posts") >= F.coalesce(kth, F.lit(0)))
+    return entity_cooccurrence_top_k(_named_pairs(contenders, lines, small), k)
+
+
 PAIR = ["type_a", "name_a", "type_b", "name_b"]
 
 

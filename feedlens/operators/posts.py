@@ -125,14 +125,14 @@ def fetch_counters(log: DataFrame) -> DataFrame:
     """
     kids = listing_children(F.col("body"))
 
-    def judge(c: Column) -> Column:
+    def assess(c: Column) -> Column:
         title, selftext = json_text(c, TITLE), json_text(c, SELFTEXT)
         post = is_post_child(c)
         ok = post & valid_post(title, selftext)
         chars = F.when(ok, utf16_length(title) + utf16_length(selftext)).otherwise(F.lit(0).cast("bigint"))
         return F.struct(post.alias("post"), ok.alias("ok"), chars.alias("chars"))
 
-    judged = log.select(
+    assessed = log.select(
         "fetch_id",
         "feed_url",
         "fetched_at",
@@ -140,10 +140,10 @@ def fetch_counters(log: DataFrame) -> DataFrame:
         "http_status",
         "error",
         F.col("body").isNotNull().alias("has_body"),
-        F.transform(kids, judge).alias("judged"),
+        F.transform(kids, assess).alias("assessed"),
     )
-    j = F.col("judged")
-    summary = judged.select(
+    j = F.col("assessed")
+    summary = assessed.select(
         "fetch_id",
         "feed_url",
         "fetched_at",

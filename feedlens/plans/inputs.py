@@ -31,7 +31,7 @@ class FeedInputs:
 
     @cached_property
     def subscription_files(self) -> DataFrame:
-        return tables.subscription_files(self.spark, self.tables_dir)
+        return spread_coarse_input(tables.subscription_files(self.spark, self.tables_dir), "file_id")
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -34,7 +34,7 @@ children AS (
                unnest(json_extract(kids, '$[*]')) AS kid,
                generate_subscripts(json_extract(kids, '$[*]'), 1) AS pos
         FROM listing WHERE kids IS NOT NULL)),
-judged AS (
+assessed AS (
   SELECT fetch_id, feed_url, fetched_at, post_pos,
          coalesce(json_type(kid, '$.data.title') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
               AND json_type(kid, '$.data.selftext') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'),
@@ -44,7 +44,7 @@ judged AS (
          CASE WHEN json_type(kid, '$.data.id') = 'VARCHAR'
               THEN json_extract_string(kid, '$.data.id') END AS post_id
   FROM children),
-posts AS (SELECT * EXCLUDE (is_post) FROM judged WHERE is_post),
+posts AS (SELECT * EXCLUDE (is_post) FROM assessed WHERE is_post),
 valid AS (
   SELECT * FROM posts
   WHERE title IS NOT NULL AND title <> '' AND selftext IS NOT NULL
@@ -407,7 +407,7 @@ SELECT 'fetch', 'download_failed', fetch_id, feed_url, NULL FROM fetches WHERE b
 UNION ALL
 SELECT 'parse', 'invalid_feed', fetch_id, feed_url, NULL FROM listing WHERE body IS NOT NULL AND kids IS NULL
 UNION ALL
-SELECT 'parse', 'invalid_post', fetch_id, feed_url, post_pos FROM judged WHERE NOT is_post"""
+SELECT 'parse', 'invalid_post', fetch_id, feed_url, post_pos FROM assessed WHERE NOT is_post"""
 )
 
 DICTIONARY_ISSUES_SQL = (
@@ -482,7 +482,7 @@ FETCH_AND_PARSE_ISSUES_SQL = (
 UNION ALL
 SELECT 'parse', 'invalid_feed', fetch_id, feed_url, NULL FROM listing WHERE body IS NOT NULL AND kids IS NULL
 UNION ALL
-SELECT 'parse', 'invalid_post', fetch_id, feed_url, post_pos FROM judged WHERE NOT is_post"""
+SELECT 'parse', 'invalid_post', fetch_id, feed_url, post_pos FROM assessed WHERE NOT is_post"""
 )
 
 DISTINCT_FETCHES_SQL = (
