@@ -214,3 +214,54 @@ def run_feed_entity_report(
     )
     write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues")
     return write_table(ranking_by_file(resolved, staged, t.dictionary, k, t.dictionary_small), f"{out_dir}/ranking")
+
+
+# ---- the job on live feeds -------------------------------------------------------------------
+
+
+def run_pipeline(
+    spark: SparkSession,
+    subscription_lists: DataFrame,
+    lines: DataFrame,
+    kinds: DataFrame,
+    out_dir: str,
+    dir_name: str = dic.DEFAULT_DIR,
+    k: int = 10,
+    allow_file: bool = False,
+    timeout: float = 10.0,
+) -> DataFrame:
+    """Validate the lists, fetch every subscribed URL once, then report per list.
+
+    Writes under ``out_dir``: ``fetches`` (one row per subscription with its response),
+    ``processing_stats_by_file``, ``issues`` and ``ranking`` (the top ``k`` entities
+    per list), and returns the ranking. A feed listed twice is fetched and counted
+    twice, as each listing is its own subscription. The responses are staged once,
+    so every later step reads the stored bodies and nothing is fetched again.
+    """
+    from feedlens.sources.fetch import feeds_fetch, stage_fetches
+
+    validated = _validated(subscription_lists)
+    keyed = validated.withColumn("fetch_id", F.monotonically_increasing_id())
+    fetched = stage_fetches(feeds_fetch(keyed, allow_file=allow_file, timeout=timeout), f"{out_dir}/fetches")
+    now = F.current_timestamp()
+    log = fetched.select(
+        "fetch_id",
+        F.col("url").alias("feed_url"),
+        now.alias("fetched_at"),
+        now.alias("received_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        "error",
+        "body",
+    )
+    resolved = fetched.select("file_id", "sub_pos", "feed_name", "url", "fetch_id")
+    stats = write_table(processing_stats_by_file(resolved, log), f"{out_dir}/processing_stats_by_file")
+    dictionary = dic.dictionary_union(lines, kinds, dir_name)
+    scanned = subs.subscriptions_scan(subscription_lists)
+    issues = (
+        subs.subscription_issues(subscription_lists, scanned)
+        .unionByName(iss.ingest_issues_of_log(log))
+        .unionByName(pipeline_issues(subscription_lists, resolved, stats))
+        .unionByName(dic.dictionary_load_issues(lines, kinds, dir_name))
+    )
+    write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues")
+    return write_table(ranking_by_file(resolved, log, dictionary, k), f"{out_dir}/ranking")
