@@ -8,8 +8,8 @@
   each feed to its logged response, parse once, statistics, ranking and issues.
 * ``posts_merge`` - one current row per post id.
 
-Every output is written with overwrite semantics, so a rerun after a stop leaves
-the same tables and no duplicates.
+Every output is written as a new version of its table (see ``storage``): a rerun
+after a stop leaves the same newest tables and no duplicates, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
 from feedlens.functions.sizing import broadcast_if_small, is_small
 from feedlens.plans.inputs import FeedInputs
-from feedlens.plans.storage import write_table
+from feedlens.plans.storage import new_run_id, write_table
 from feedlens.sources import dictionary as dic
 from feedlens.sources import subscriptions as subs
 
@@ -50,13 +50,14 @@ def run_entity_report(
     """Write the counting job's tables under ``out_dir`` and return the ranking table."""
     t = FeedInputs(spark, tables_dir, dir_name)
     tables = entity_report_tables(t, k)
-    counts = write_table(tables["entity_counts"], f"{out_dir}/entity_counts")
+    run = new_run_id()
+    counts = write_table(tables["entity_counts"], f"{out_dir}/entity_counts", run)
     # The other tables derive from the written counts instead of matching again.
     ranking = ent.entity_ranking(counts) if k is None else ent.entity_top_k(counts, k)
-    write_table(ent.entity_type_summary(counts, t.kinds), f"{out_dir}/type_summary")
-    write_table(ent.entity_labels(counts), f"{out_dir}/labels")
-    write_table(tables["issues"], f"{out_dir}/issues")
-    return write_table(ranking, f"{out_dir}/ranking")
+    write_table(ent.entity_type_summary(counts, t.kinds), f"{out_dir}/type_summary", run)
+    write_table(ent.entity_labels(counts), f"{out_dir}/labels", run)
+    write_table(tables["issues"], f"{out_dir}/issues", run)
+    return write_table(ranking, f"{out_dir}/ranking", run)
 
 
 # ---- posts ingest ----------------------------------------------------------------------------
@@ -72,9 +73,10 @@ def ingested_posts(log: DataFrame) -> DataFrame:
 def run_posts_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write posts, fetch/parse issues and the processing report; return the posts table."""
     log = FeedInputs(spark, tables_dir).log
-    write_table(iss.ingest_issues_of_log(log), f"{out_dir}/issues")
-    write_table(st.processing_stats(po.fetch_summary(log)), f"{out_dir}/processing_stats")
-    return write_table(ingested_posts(log), f"{out_dir}/posts")
+    run = new_run_id()
+    write_table(iss.ingest_issues_of_log(log), f"{out_dir}/issues", run)
+    write_table(st.processing_stats(po.fetch_summary(log)), f"{out_dir}/processing_stats", run)
+    return write_table(ingested_posts(log), f"{out_dir}/posts", run)
 
 
 # ---- posts merge -----------------------------------------------------------------------------
@@ -100,7 +102,7 @@ def posts_merge(log: DataFrame) -> DataFrame:
 
 
 def run_posts_merge(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    return write_table(posts_merge(FeedInputs(spark, tables_dir).log), f"{out_dir}/posts")
+    return write_table(posts_merge(FeedInputs(spark, tables_dir).log), f"{out_dir}/posts", new_run_id())
 
 
 # ---- per-list job ---------------------------------------------------------------------------
@@ -201,10 +203,11 @@ def run_feed_entity_report(
     reads that copy, so each body is read from the log once.
     """
     t = FeedInputs(spark, tables_dir, dir_name)
+    run = new_run_id()
     resolved, chosen_log = resolved_fetches(t.subscription_files, t.log)
-    resolved = write_table(resolved, f"{out_dir}/subscriptions")
-    staged = write_table(chosen_log, f"{out_dir}/fetches")
-    stats = write_table(processing_stats_by_file(resolved, staged), f"{out_dir}/processing_stats_by_file")
+    resolved = write_table(resolved, f"{out_dir}/subscriptions", run)
+    staged = write_table(chosen_log, f"{out_dir}/fetches", run)
+    stats = write_table(processing_stats_by_file(resolved, staged), f"{out_dir}/processing_stats_by_file", run)
     scanned = subs.subscriptions_scan(t.subscription_files)
     issues = (
         subs.subscription_issues(t.subscription_files, scanned)
@@ -212,8 +215,9 @@ def run_feed_entity_report(
         .unionByName(pipeline_issues(t.subscription_files, resolved, stats))
         .unionByName(dic.dictionary_load_issues(t.lines, t.kinds, dir_name))
     )
-    write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues")
-    return write_table(ranking_by_file(resolved, staged, t.dictionary, k, t.dictionary_small), f"{out_dir}/ranking")
+    write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues", run)
+    ranking = ranking_by_file(resolved, staged, t.dictionary, k, t.dictionary_small)
+    return write_table(ranking, f"{out_dir}/ranking", run)
 
 
 # ---- the job on live feeds -------------------------------------------------------------------
@@ -240,9 +244,10 @@ def run_pipeline(
     """
     from feedlens.sources.fetch import feeds_fetch, stage_fetches
 
+    run = new_run_id()
     validated = _validated(subscription_lists)
     keyed = validated.withColumn("fetch_id", F.monotonically_increasing_id())
-    fetched = stage_fetches(feeds_fetch(keyed, allow_file=allow_file, timeout=timeout), f"{out_dir}/fetches")
+    fetched = stage_fetches(feeds_fetch(keyed, allow_file=allow_file, timeout=timeout), f"{out_dir}/fetches", run)
     now = F.current_timestamp()
     log = fetched.select(
         "fetch_id",
@@ -254,7 +259,7 @@ def run_pipeline(
         "body",
     )
     resolved = fetched.select("file_id", "sub_pos", "feed_name", "url", "fetch_id")
-    stats = write_table(processing_stats_by_file(resolved, log), f"{out_dir}/processing_stats_by_file")
+    stats = write_table(processing_stats_by_file(resolved, log), f"{out_dir}/processing_stats_by_file", run)
     dictionary = dic.dictionary_union(lines, kinds, dir_name)
     scanned = subs.subscriptions_scan(subscription_lists)
     issues = (
@@ -263,5 +268,5 @@ def run_pipeline(
         .unionByName(pipeline_issues(subscription_lists, resolved, stats))
         .unionByName(dic.dictionary_load_issues(lines, kinds, dir_name))
     )
-    write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues")
-    return write_table(ranking_by_file(resolved, log, dictionary, k), f"{out_dir}/ranking")
+    write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues", run)
+    return write_table(ranking_by_file(resolved, log, dictionary, k), f"{out_dir}/ranking", run)

@@ -1,16 +1,22 @@
-"""Where jobs keep intermediate and output tables.
+"""Where jobs keep intermediate and output tables, and how they write them.
 
 Jobs that must cut lineage or stage data write under the folder the cluster names
-in ``spark.checkpoint.dir`` (shared storage visible to every executor). Output
-tables are written with overwrite semantics, so rerunning a job after a stop
-replaces its tables instead of appending duplicates.
+in ``spark.checkpoint.dir`` (shared storage visible to every executor).
+
+Output tables are versioned and nothing is ever deleted: each run writes a new
+folder ``<table>/run=<id>``, where ids sort by time, and readers take the newest run.
+A run that stops before its write commits leaves no visible files, so rerunning a job
+after a stop yields the same table with no duplicates, and earlier runs stay
+available.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,12 +33,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/feedlens/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+def new_run_id() -> str:
+    """An id that sorts by creation time and is unique across concurrent writers."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, table_dir: str, run_id: str | None = None, key: str = "run") -> DataFrame:
+    """Write ``df`` as a new version ``<table_dir>/<key>=<id>`` and return that version."""
+    path = f"{table_dir.rstrip('/')}/{key}={run_id or new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of a versioned table."""
+    table = spark.read.option("basePath", table_dir).parquet(table_dir)
+    newest = table.select(F.max("run")).scalar()
+    return table.filter(F.col("run") == newest).drop("run")
+
+
+# Jobs write their tables through this name.
+write_table = write_version
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and return it with a fresh lineage.
 

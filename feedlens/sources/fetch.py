@@ -89,6 +89,7 @@ def feeds_fetch(
     return spread.mapInPandas(_fetcher(schemes, timeout, threads, max_bytes), schema)
 
 
-def stage_fetches(fetched: DataFrame, path: str) -> DataFrame:
-    """Write fetch results once and return the stored table, so later steps never refetch."""
-    return write_table(fetched, path)
+def stage_fetches(fetched: DataFrame, path: str, run_id: str | None = None) -> DataFrame:
+    """Write fetch results once (a new version under ``path``) and return the stored rows,
+    so later steps never refetch."""
+    return write_table(fetched, path, run_id)

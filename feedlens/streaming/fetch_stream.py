@@ -8,9 +8,10 @@ exact: ``dropDuplicatesWithinWatermark`` keeps each fetch_id only as long as a c
 could still arrive, so the dedup state stays bounded while no copy is counted twice.
 
 Every job writes through a sink that is safe to restart: file sinks commit through
-their own log, and ``foreachBatch`` writers overwrite one folder per batch id, so a
-batch replayed after a failure replaces its own output. Results are read back with
-the ``read_*`` helpers.
+their own log, and ``foreachBatch`` writers put each batch in its own folder
+``batch_id=<n>/attempt=<id>``; a batch replayed after a failure writes a new attempt,
+and readers take the newest attempt of each batch, so nothing counts twice and
+nothing is deleted. Results are read back with the ``read_*`` helpers.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from feedlens.operators import entities as ent
 from feedlens.operators import issues as iss
 from feedlens.operators import posts as po
 from feedlens.plans import jobs
+from feedlens.plans.storage import write_version
 from feedlens.sources.tables import FEED_FETCHES
 
 DEDUP_DELAY = "1 hour"
@@ -47,20 +49,26 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool):
     return w.trigger(availableNow=True) if trigger_once else w
 
 
-def _batch_folder(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/batch_id={batch_id}"
+def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    write_version(df, f"{table_dir}/batch_id={batch_id}", key="attempt")
+
+
+def _final_attempts(spark: SparkSession, table_dir: str) -> DataFrame:
+    table = spark.read.option("basePath", table_dir).parquet(table_dir)
+    final = table.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return table.join(final, ["batch_id", "attempt"], "left_semi")
 
 
 def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All rows of a table written one folder per batch."""
-    return spark.read.parquet(table_dir).drop("batch_id")
+    """All rows of a table written one folder per batch (the newest attempt of each)."""
+    return _final_attempts(spark, table_dir).drop("batch_id", "attempt")
 
 
 def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest snapshot of a table whose every batch writes a full snapshot."""
-    table = spark.read.parquet(table_dir)
+    table = _final_attempts(spark, table_dir)
     newest = table.select(F.max("batch_id")).scalar()
-    return table.filter(F.col("batch_id") == newest).drop("batch_id")
+    return table.filter(F.col("batch_id") == newest).drop("batch_id", "attempt")
 
 
 # ---- fetch dedup -----------------------------------------------------------------------------
@@ -80,9 +88,9 @@ def start_posts_ingest(stream: DataFrame, out_dir: str, checkpoint: str, trigger
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        jobs.ingested_posts(batch).write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/posts", batch_id))
+        _write_batch(jobs.ingested_posts(batch), f"{out_dir}/posts", batch_id)
         issues = iss.fetch_issues(po.fetch_counters(batch)).unionByName(iss.post_issue_rows(batch))
-        issues.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/issues", batch_id))
+        _write_batch(issues, f"{out_dir}/issues", batch_id)
         batch.unpersist()
 
     return _start(once_per_fetch(stream), checkpoint, "append", trigger_once).foreachBatch(write).start()
@@ -114,7 +122,7 @@ def start_entity_counts(
     counts = stream_mention_counts(once_per_fetch(stream), dictionary)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        _write_batch(batch, out_dir, batch_id)
 
     return _start(counts, checkpoint, "complete", trigger_once).foreachBatch(write).start()
 
@@ -126,7 +134,7 @@ def start_entity_top_k(
     counts = stream_mention_counts(once_per_fetch(stream), dictionary)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ent.entity_top_k(batch, k).write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        _write_batch(ent.entity_top_k(batch, k), out_dir, batch_id)
 
     return _start(counts, checkpoint, "complete", trigger_once).foreachBatch(write).start()
 
@@ -153,7 +161,7 @@ def start_processing_stats(stream: DataFrame, out_dir: str, checkpoint: str, tri
             (parsed - valid).alias("posts_filtered"),
             F.coalesce(F.try_divide(chars, F.nullif(valid, zero)).cast("bigint"), zero).alias("avg_chars"),
         )
-        report.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        _write_batch(report, out_dir, batch_id)
 
     return _start(totals, checkpoint, "complete", trigger_once).foreachBatch(write).start()
 

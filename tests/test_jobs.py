@@ -4,6 +4,7 @@ import os
 
 from feedlens.plans import jobs
 from feedlens.plans import queries as q
+from feedlens.plans.storage import read_latest
 
 
 def _rows(df):
@@ -15,8 +16,8 @@ def test_entity_report_writes_tables_and_reruns_cleanly(spark, data_dir, scratch
     first = _rows(jobs.run_entity_report(spark, folder, scratch))
     again = _rows(jobs.run_entity_report(spark, folder, scratch))
     assert first == again == _rows(q.entity_top_k(spark, folder))
-    assert _rows(spark.read.parquet(f"{scratch}/entity_counts")) == _rows(q.entity_counts(spark, folder))
-    summary = spark.read.parquet(f"{scratch}/type_summary")
+    assert _rows(read_latest(spark, f"{scratch}/entity_counts")) == _rows(q.entity_counts(spark, folder))
+    summary = read_latest(spark, f"{scratch}/type_summary")
     assert summary.count() == 7
 
 
@@ -25,16 +26,16 @@ def test_posts_ingest_job(spark, data_dir, scratch):
     posts = jobs.run_posts_ingest(spark, folder, scratch)
     posts = jobs.run_posts_ingest(spark, folder, scratch)
     assert posts.count() == posts.select("fetch_id", "post_pos").distinct().count()
-    assert _rows(spark.read.parquet(f"{scratch}/processing_stats")) == _rows(q.processing_stats(spark, folder))
+    assert _rows(read_latest(spark, f"{scratch}/processing_stats")) == _rows(q.processing_stats(spark, folder))
 
 
 def test_feed_entity_report_job(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.01")
     ranking = jobs.run_feed_entity_report(spark, folder, scratch)
     assert _rows(ranking) == _rows(q.feed_entity_report(spark, folder))
-    stats = spark.read.parquet(f"{scratch}/processing_stats_by_file")
+    stats = read_latest(spark, f"{scratch}/processing_stats_by_file")
     assert _rows(stats) == _rows(q.processing_stats_by_file(spark, folder))
-    issues = spark.read.parquet(f"{scratch}/issues")
+    issues = read_latest(spark, f"{scratch}/issues")
     reasons = {r.reason for r in issues.select("reason").distinct().collect()}
     assert {"invalid_json", "download_failed"} <= reasons
     # A list with no valid post stops after its statistics: it has no ranking rows.
@@ -53,3 +54,13 @@ def test_processing_invariants(spark, data_dir):
     assert types.pop("total") == sum(types.values())
     ranking = _rows(q.entity_ranking(spark, folder))
     assert _rows(q.entity_top_k(spark, folder, 5)) == ranking[:5]
+
+
+def test_rerun_keeps_earlier_versions_and_reads_the_newest(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    jobs.run_posts_merge(spark, folder, scratch)
+    jobs.run_posts_merge(spark, folder, scratch)
+    versions = [n for n in os.listdir(os.path.join(scratch, "posts")) if n.startswith("run=")]
+    assert len(versions) == 2
+    latest = read_latest(spark, f"{scratch}/posts")
+    assert latest.count() == latest.select("post_id").distinct().count() == q.posts_merge(spark, folder).count()

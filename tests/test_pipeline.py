@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedlens.plans import jobs
+from feedlens.plans.storage import read_latest
 from feedlens.sources.files import read_subscription_lists, read_word_lists
 from tests.helpers import kinds_df, listing, post
 
@@ -54,10 +55,10 @@ def test_pipeline_on_files(spark, scratch):
         (4, "ProgrammingLanguage", "C++", 1), (5, "ProgrammingLanguage", "Go", 1),
         (6, "ProgrammingLanguage", "JavaScript", 1), (7, "University", "Berkeley", 1),
     ]
-    stats = spark.read.parquet(f"{out}/processing_stats_by_file").first().asDict()
+    stats = read_latest(spark, f"{out}/processing_stats_by_file").first().asDict()
     assert {k: v for k, v in stats.items() if k != "file_id"} == dict(
         feeds_success=3, feeds_failed=1, posts_success=6, posts_failed=1, posts_filtered=2, avg_chars=25)
-    issues = spark.read.parquet(f"{out}/issues")
+    issues = read_latest(spark, f"{out}/issues")
     reasons = sorted(r.reason for r in issues.collect())
     assert reasons == ["download_failed", "file_not_loaded", "invalid_feed", "invalid_json", "invalid_post",
                        "no_valid_subscriptions"]
