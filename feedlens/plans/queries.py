@@ -52,8 +52,8 @@ def post_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- dictionary ----------------------------------------------------------------------
 
 
-def dictionary_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dic.dictionary_scan(FeedInputs(spark, tables_dir).lines)
+def dictionary_scan(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR) -> DataFrame:
+    return dic.dictionary_scan(FeedInputs(spark, tables_dir).lines, dir_name)
 
 
 def dictionary_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +61,14 @@ def dictionary_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dic.dictionary_tag(dic.dictionary_scan(t.lines), t.kinds, t.kinds_small)
 
 
-def dictionary_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedInputs(spark, tables_dir).dictionary
+def dictionary_union(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR) -> DataFrame:
+    return FeedInputs(spark, tables_dir, dir_name).dictionary
+
+
+def dictionary_load_issues(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR) -> DataFrame:
+    """Word-list files that could not be loaded from a directory (missing files or directory)."""
+    t = FeedInputs(spark, tables_dir, dir_name)
+    return dic.dictionary_load_issues(t.lines, t.kinds, dir_name)
 
 
 # ---- entities --------------------------------------------------------------------------

@@ -79,3 +79,18 @@ def test_dictionary_issues(spark):
     assert got[("case_variants", "Place", "stockholm")] == 3
     assert got[("multi_type", None, "berkeley")] == 2
     assert got[("unmatchable", "Place", "new york")] == 1
+
+
+def test_partial_directory_on_the_tables(spark, data_dir):
+    import os
+
+    from feedlens.plans import queries as q
+
+    folder = os.path.join(data_dir, "sf0.001")
+    types = {r.entity_type for r in q.dictionary_union(spark, folder, "partial").select("entity_type").distinct().collect()}
+    assert types == {"Person", "ProgrammingLanguage", "Place"}
+    issues = sorted((r.reason, r.subject) for r in q.dictionary_load_issues(spark, folder, "partial").collect())
+    assert issues == [("file_not_loaded", "organizations.txt"), ("file_not_loaded", "universities.txt")]
+    assert q.dictionary_load_issues(spark, folder).count() == 0
+    missing = [(r.reason, r.subject) for r in q.dictionary_load_issues(spark, folder, "absent").collect()]
+    assert missing == [("directory_not_found", "absent")]
