@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.sizing import MAX_BROADCAST_ROWS, broadcast_when
+
 def _node(side: str) -> Column:
     return F.struct(F.col(f"type_{side}").alias("entity_type"), F.col(f"name_{side}").alias("entity_name"))
 
@@ -75,49 +77,72 @@ def pagerank(
     tolerance: float = 1e-8,
     materialize: Callable[[DataFrame], DataFrame] = _identity,
     max_rounds: int = 1_000,
+    rounds_per_checkpoint: int = 5,
 ) -> DataFrame:
     """Stationary PageRank on the weighted, undirected co-occurrence graph.
 
-    score(v) = (1 - d)/N + d * sum over neighbours u of score(u) * w(u, v) / W(u),
-    iterated from the uniform vector until the largest relative change of a score
-    falls below ``tolerance``. Every node has an edge, so no rank mass is lost and
-    the scores sum to 1. Columns: entity_type, entity_name, score.
+    score(v) = (1 - d)/N + d * sum over neighbours u of score(u) * w(u, v) / W(u).
+    Iteration starts from each node's share of the total edge weight - the walk's
+    stationary vector without teleporting, which is close to the fixed point - and
+    stops when the largest relative change of a score in one round falls below
+    ``tolerance``; the remaining error is then about tolerance * d / (1 - d). Rounds
+    are planned ``rounds_per_checkpoint`` at a time and checkpointed together, so job
+    overhead is paid once per group. Every node has an edge, so no rank mass is lost
+    and the scores sum to 1. Columns: entity_type, entity_name, score.
     """
     edges = _both_directions(pairs, "posts")
-    out_weight = edges.groupBy("src").agg(F.sum("posts").alias("w_out"))
-    transitions = materialize(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("posts") / F.col("w_out")).alias("p"))
+    # Nodes get integer ids once (on the checkpointed node table, so ids are stable);
+    # every round then hashes and joins fixed-width keys.
+    nodes = materialize(
+        edges.groupBy("src").agg(F.sum("posts").alias("w_out")).withColumn("id", F.monotonically_increasing_id())
     )
-    nodes = materialize(out_weight.select(F.col("src").alias("node")))
     n = nodes.count()
     if n == 0:
         return nodes.select(
-            F.col("node.entity_type").alias("entity_type"),
-            F.col("node.entity_name").alias("entity_name"),
+            F.col("src.entity_type").alias("entity_type"),
+            F.col("src.entity_name").alias("entity_name"),
             F.lit(None).cast("double").alias("score"),
         )
+    small = n <= MAX_BROADCAST_ROWS
+    ids = broadcast_when(nodes.select("src", "id", "w_out"), small)
+    transitions = materialize(
+        edges.join(ids, "src")
+        .join(ids.select(F.col("src").alias("dst"), F.col("id").alias("dst_id")), "dst")
+        .select(F.col("id").alias("src_id"), "dst_id", (F.col("posts") / F.col("w_out")).alias("p"))
+    )
+    total = nodes.select(F.sum("w_out")).scalar()
     base = (1.0 - damping) / n
-    ranks = materialize(nodes.withColumn("score", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    ranks = materialize(nodes.select(F.col("id").alias("node"), (F.col("w_out") / total).alias("score")))
+
+    # The rank vector has one row per node; when the counted nodes are few it is
+    # broadcast, so the transition table stays where it is every round.
+    def step(ranks: DataFrame) -> DataFrame:
+        vector = broadcast_when(ranks, small)
         flow = (
-            transitions.join(ranks, transitions["src"] == ranks["node"])
-            .groupBy("dst")
+            transitions.join(vector, transitions["src_id"] == vector["node"])
+            .groupBy("dst_id")
             .agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
         )
-        updated = materialize(
-            nodes.join(flow, nodes["node"] == flow["dst"], "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
-            )
+        new_score = F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+        return ranks.join(flow, ranks["node"] == flow["dst_id"], "left").select(
+            "node",
+            new_score.alias("score"),
+            (F.abs(new_score - F.col("score")) / new_score).alias("change"),
         )
-        change = (
-            updated.alias("n")
-            .join(ranks.alias("o"), "node")
-            .agg(F.max(F.abs(F.col("n.score") - F.col("o.score")) / F.col("o.score")).alias("d"))
-            .first()["d"]
-        )
-        ranks = updated
+
+    done = 0
+    while done < max_rounds:
+        rounds = min(rounds_per_checkpoint, max_rounds - done)
+        current = ranks
+        for _ in range(rounds):
+            current = step(current.select("node", "score"))
+        updated = materialize(current)
+        done += rounds
+        change = updated.agg(F.max("change")).first()[0]
+        ranks = updated.select("node", "score")
         if change is None or change < tolerance:
             break
-    return ranks.select(
-        F.col("node.entity_type").alias("entity_type"), F.col("node.entity_name").alias("entity_name"), "score"
+    named = ranks.join(broadcast_when(nodes.select("src", F.col("id").alias("node")), small), "node")
+    return named.select(
+        F.col("src.entity_type").alias("entity_type"), F.col("src.entity_name").alias("entity_name"), "score"
     )
