@@ -12,6 +12,8 @@ the scan's stage; counting then shuffles only (type, name) partial counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -272,13 +274,18 @@ def entity_cooccurrence(ids: DataFrame, dictionary: DataFrame, small: bool | Non
 
 
 def entity_cooccurrence_top_k_from_ids(
-    ids: DataFrame, dictionary: DataFrame, k: int = 100, small: bool | None = None
+    ids: DataFrame,
+    dictionary: DataFrame,
+    k: int = 100,
+    small: bool | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The k most frequent pairs, naming only the pairs that can reach the top k.
 
-    The k-th largest count (a scalar subquery over the integer-keyed counts) is a
-    lower bound for every pair of the result, ties included; only pairs at or above
-    it get names, ordering and the cut.
+    The k-th largest count over the integer-keyed counts is a lower bound for every
+    pair of the result, ties included; only pairs at or above it get names,
+    ordering and the cut. ``materialize`` (for example a checkpoint) stores the counts
+    once, so the bound and the result read them instead of counting twice.
     """
     if k <= 0:
         raise ValueError(f"k must be a positive integer, got {k}")
@@ -286,6 +293,8 @@ def entity_cooccurrence_top_k_from_ids(
         small = is_small(dictionary)
     lines = broadcast_when(entity_ids(dictionary), small)
     counted = _pair_counts(ids, lines)
+    if materialize is not None:
+        counted = materialize(counted)
     kth = counted.select("posts").orderBy(F.col("posts").desc()).limit(k).agg(F.min("posts")).scalar()
     contenders = counted.filter(F.col("posts") >= F.coalesce(kth, F.lit(0)))
     return entity_cooccurrence_top_k(_named_pairs(contenders, lines, small), k)

@@ -193,7 +193,9 @@ def entity_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_cooccurrence_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
-    return ent.entity_cooccurrence_top_k_from_ids(t.mention_ids(), t.dictionary, k, t.dictionary_small)
+    return ent.entity_cooccurrence_top_k_from_ids(
+        t.mention_ids(), t.dictionary, k, t.dictionary_small, materialize=cut_lineage
+    )
 
 
 # ---- statistics ------------------------------------------------------------------------
