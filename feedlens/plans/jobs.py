@@ -101,6 +101,40 @@ def posts_merge(log: DataFrame) -> DataFrame:
     )
 
 
+def post_edit_history(log: DataFrame) -> DataFrame:
+    """Per post id: how often it was fetched, how many different texts it had, and when.
+
+    Over all parsed copies of a post (valid or not, one per fetch and position):
+    ``copies``; ``versions``, the number of distinct (title, selftext) texts, compared
+    by their SHA-256 digest so that no text crosses the shuffle; ``first_seen_at`` and
+    ``last_seen_at`` (fetch times); ``current_since``, the first fetch time of the
+    text the newest copy carries; and ``edited`` (more than one version).
+    """
+    rows = po.post_rows(log).filter(F.col("post_id").isNotNull())
+    digest = F.sha2(F.to_json(F.struct("title", "selftext")), 256)
+    copies = rows.select("post_id", *po.POST_KEY, "fetched_at", digest.alias("text")).distinct()
+    newest = F.struct("fetched_at", "fetch_id", (-F.col("post_pos")).alias("neg_pos"))
+    per_post = copies.groupBy("post_id").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("text").alias("versions"),
+        F.min("fetched_at").alias("first_seen_at"),
+        F.max("fetched_at").alias("last_seen_at"),
+        F.max_by("text", newest).alias("current_text"),
+    )
+    since = copies.groupBy("post_id", "text").agg(F.min("fetched_at").alias("current_since"))
+    return per_post.join(
+        since, (per_post["post_id"] == since["post_id"]) & (per_post["current_text"] == since["text"])
+    ).select(
+        per_post["post_id"],
+        "copies",
+        "versions",
+        "first_seen_at",
+        "last_seen_at",
+        "current_since",
+        (F.col("versions") > 1).alias("edited"),
+    )
+
+
 def run_posts_merge(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     return write_table(posts_merge(FeedInputs(spark, tables_dir).log), f"{out_dir}/posts", new_run_id())
 

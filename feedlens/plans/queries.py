@@ -297,6 +297,10 @@ def posts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.posts_merge(FeedInputs(spark, tables_dir).log)
 
 
+def post_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.post_edit_history(FeedInputs(spark, tables_dir).log)
+
+
 def ingest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedInputs(spark, tables_dir)
     files = t.subscription_files
