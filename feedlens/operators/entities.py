@@ -305,3 +305,24 @@ PAIR = ["type_a", "name_a", "type_b", "name_b"]
 
 def entity_cooccurrence_top_k(pairs: DataFrame, k: int = 100) -> DataFrame:
     return top_k(pairs, k, report_order("posts", *PAIR), [*PAIR, "posts"])
+
+
+def entity_trending(daily: DataFrame, last_day: Column, window: int = 7, factor: float = 2.0) -> DataFrame:
+    """Entities mentioned on ``last_day`` at least ``factor`` times their trailing mean.
+
+    The trailing mean is over the ``window`` days before ``last_day``, days without
+    mentions counting 0; an entity new on the last day has a mean of 0 and trends
+    whenever it is mentioned. Aggregates per entity over its daily counts only.
+    """
+    start = F.date_sub(last_day, window)
+    recent = daily.filter((F.col("fetch_date") >= start) & (F.col("fetch_date") <= last_day))
+    per = recent.groupBy(*ENTITY).agg(
+        F.coalesce(F.sum(F.when(F.col("fetch_date") == last_day, F.col("mentions"))), F.lit(0))
+        .cast("bigint")
+        .alias("last_day_mentions"),
+        (F.coalesce(F.sum(F.when(F.col("fetch_date") < last_day, F.col("mentions"))), F.lit(0)) / F.lit(window))
+        .alias("trailing_mean"),
+    )
+    return per.filter(
+        (F.col("last_day_mentions") > 0) & (F.col("last_day_mentions") >= F.lit(factor) * F.col("trailing_mean"))
+    ).select(*ENTITY, "last_day_mentions", "trailing_mean", F.date_add(start, window).alias("fetch_date"))

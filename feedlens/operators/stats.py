@@ -144,3 +144,23 @@ def post_length_histogram(lengths: DataFrame) -> DataFrame:
     """Valid posts per power-of-two bucket: the largest power of two not above the length."""
     bucket = F.expr("shiftleft(1L, length(bin(chars)) - 1)")
     return lengths.groupBy(bucket.alias("bucket_start")).agg(F.count("*").alias("posts"))
+
+
+def feed_delivery_latency(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per feed URL and UTC day of fetch: how long fetch-log rows took to arrive.
+
+    Lateness is received_at - fetched_at in seconds over the distinct fetches.
+    ``p50_seconds`` and ``p90_seconds`` are approximate percentiles (rank error at
+    most n/``accuracy``), ``max_seconds`` is exact, and ``late_fetches`` counts
+    fetches that arrived more than an hour late. Percentile sketches merge map-side,
+    so a hot feed is combined before the shuffle.
+    """
+    lag = (F.unix_micros("received_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
+    rows = summary.select("feed_url", utc_date(F.col("fetched_at")).alias("fetch_date"), lag.alias("lag"))
+    return rows.groupBy("feed_url", "fetch_date").agg(
+        F.count("*").alias("fetches"),
+        F.percentile_approx("lag", 0.5, accuracy).alias("p50_seconds"),
+        F.percentile_approx("lag", 0.9, accuracy).alias("p90_seconds"),
+        F.max("lag").alias("max_seconds"),
+        F.count_if(F.col("lag") > 3600).cast("bigint").alias("late_fetches"),
+    )

@@ -386,3 +386,17 @@ def entity_mention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_day = span.select("first_day").scalar()
     last_day = span.select("last_day").scalar()
     return ln.mention_forecast(entity_counts_daily(spark, tables_dir), first_day, last_day)
+
+
+# ---- monitoring ------------------------------------------------------------------------------
+
+
+def feed_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.feed_delivery_latency(FeedInputs(spark, tables_dir).summary)
+
+
+def entity_trending(spark: SparkSession, tables_dir: str, window: int = 7, factor: float = 2.0) -> DataFrame:
+    """Entities whose mentions on the log's last day reach ``factor`` times their trailing mean."""
+    t = FeedInputs(spark, tables_dir)
+    last_day = t.log.agg(st.utc_date(F.max("fetched_at")).alias("d")).select("d").scalar()
+    return ent.entity_trending(entity_counts_daily(spark, tables_dir), last_day, window, factor)
