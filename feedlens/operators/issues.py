@@ -48,7 +48,7 @@ def post_issue_rows(log: DataFrame) -> DataFrame:
 
 def post_issues(log: DataFrame) -> DataFrame:
     """``invalid_post`` per rejected listing child, one per (fetch, position)."""
-    return post_issue_rows(log).dropDuplicates(["source_id", "pos"])
+    return post_issue_rows(log).distinct()
 
 
 def ingest_issues_of_log(log: DataFrame) -> DataFrame:

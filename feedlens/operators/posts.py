@@ -70,7 +70,9 @@ def post_rows(log: DataFrame) -> DataFrame:
 
 def posts_parse(log: DataFrame) -> DataFrame:
     """One row per post of each fetch: fetch_id, post_pos, feed_url, fetched_at, title, selftext."""
-    return post_rows(log).select(*POST_COLUMNS).dropDuplicates(POST_KEY)
+    # Copies of a fetch parse to identical rows, so removing identical rows is exact and
+    # runs as a hash aggregate.
+    return post_rows(log).select(*POST_COLUMNS).distinct()
 
 
 def posts_filter_empty(posts: DataFrame) -> DataFrame:
@@ -165,4 +167,4 @@ def fetch_counters(log: DataFrame) -> DataFrame:
 def fetch_summary(log: DataFrame) -> DataFrame:
     """One row per distinct fetch with its parse counters; copies are removed on these
     narrow rows, never on the bodies."""
-    return fetch_counters(log).dropDuplicates(["fetch_id"])
+    return fetch_counters(log).distinct()

@@ -38,7 +38,7 @@ def feeds_resolve(subscriptions: DataFrame, log: DataFrame) -> DataFrame:
     """
     resolved = resolve_fetch_ids(subscriptions, log)
     chosen = broadcast_if_small(resolved.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct())
-    bodies = log.join(chosen, "fetch_id", "left_semi").select("fetch_id", "body").dropDuplicates(["fetch_id"])
+    bodies = log.join(chosen, "fetch_id", "left_semi").select("fetch_id", "body").distinct()
     return resolved.join(bodies, "fetch_id", "left").select(
         "file_id",
         "sub_pos",

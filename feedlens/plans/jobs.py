@@ -67,7 +67,7 @@ INGEST_COLUMNS = ["fetch_id", "post_pos", "feed_url", "fetched_at", "post_id", "
 
 def ingested_posts(log: DataFrame) -> DataFrame:
     """Valid posts with their string id, one row per (fetch_id, post_pos)."""
-    return po.valid_post_rows(log).select(*INGEST_COLUMNS).dropDuplicates(po.POST_KEY)
+    return po.valid_post_rows(log).select(*INGEST_COLUMNS).distinct()
 
 
 def run_posts_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
