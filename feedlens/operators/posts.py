@@ -167,4 +167,6 @@ def fetch_counters(log: DataFrame) -> DataFrame:
 def fetch_summary(log: DataFrame) -> DataFrame:
     """One row per distinct fetch with its parse counters; copies are removed on these
     narrow rows, never on the bodies."""
-    return fetch_counters(log).distinct()
+    # Deduplicating on the key (not on whole rows) lets queries that use only some
+    # counters prune the other columns from the scan.
+    return fetch_counters(log).dropDuplicates(["fetch_id"])
