@@ -30,22 +30,27 @@ from feedlens.sources import subscriptions as subs
 
 
 def posts_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post of each fetch (copies of a delivery removed); bad children skipped."""
     return po.posts_parse(FeedInputs(spark, tables_dir).log)
 
 
 def posts_filter_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed posts with a non-empty title and a body that is not blank."""
     return po.posts_filter_empty(po.posts_parse(FeedInputs(spark, tables_dir).log))
 
 
 def posts_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lowercase tokens of each valid post."""
     return po.posts_tokenize(FeedInputs(spark, tables_dir).log)
 
 
 def post_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid post: UTF-16 lengths of title and body, their sum, and its token count."""
     return po.post_lengths(FeedInputs(spark, tables_dir).log)
 
 
 def post_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts per power-of-two length bucket."""
     return st.post_length_histogram(po.post_lengths(FeedInputs(spark, tables_dir).log))
 
 
@@ -53,15 +58,18 @@ def post_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dictionary_scan(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR) -> DataFrame:
+    """Trimmed word-list names of one directory, comments and blank lines dropped."""
     return dic.dictionary_scan(FeedInputs(spark, tables_dir).lines, dir_name)
 
 
 def dictionary_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned names of the default directory with their entity type and parent type."""
     t = FeedInputs(spark, tables_dir)
     return dic.dictionary_tag(dic.dictionary_scan(t.lines), t.kinds, t.kinds_small)
 
 
 def dictionary_union(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR) -> DataFrame:
+    """The dictionary: tagged names of the word-list files that entity types claim."""
     return FeedInputs(spark, tables_dir, dir_name).dictionary
 
 
@@ -75,44 +83,54 @@ def dictionary_load_issues(spark: SparkSession, tables_dir: str, dir_name: str =
 
 
 def entities_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (valid post, dictionary line) whose name is one of the post's tokens."""
     return FeedInputs(spark, tables_dir).mentions()
 
 
 def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per (entity_type, entity_name) over all valid posts."""
     return FeedInputs(spark, tables_dir).counts
 
 
 def entity_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per observed entity type plus a grand total."""
     return ent.entity_type_counts(FeedInputs(spark, tables_dir).counts)
 
 
 def entity_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total, then every entity type in report order with zeros filled in."""
     t = FeedInputs(spark, tables_dir)
     return ent.entity_type_summary(t.counts, t.kinds)
 
 
 def entity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All entity counts numbered by mentions descending, then type, then name."""
     return ent.entity_ranking(FeedInputs(spark, tables_dir).counts)
 
 
 def entity_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most mentioned entities in report order; ties at the cut are cut."""
     return ent.entity_top_k(FeedInputs(spark, tables_dir).counts, k)
 
 
 def entity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity counts with the report's display strings."""
     return ent.entity_labels(FeedInputs(spark, tables_dir).counts)
 
 
 def entity_counts_dedup_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity counts after keeping one dictionary line per (type, exact name)."""
     t = FeedInputs(spark, tables_dir)
     return t.count_by(dictionary=ent.distinct_dictionary(t.dictionary))
 
 
 def entity_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per feed URL and entity."""
     return FeedInputs(spark, tables_dir).count_by("feed_url")
 
 
 def entity_top_k_by_feed(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most mentioned entities of each feed URL."""
     by_feed = entity_counts_by_feed(spark, tables_dir)
     return ent.top_k_per(
         by_feed, k, "feed_url", ent.report_order("mentions", *ent.ENTITY), [*ent.ENTITY, "mentions"]
@@ -120,6 +138,7 @@ def entity_top_k_by_feed(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 
 def entity_type_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per entity type for each feed with valid posts, all types listed."""
     t = FeedInputs(spark, tables_dir)
     feeds = st.avg_post_length_by_feed(t.summary).select("feed_url")
     per = t.count_by("feed_url").groupBy("feed_url", "entity_type").agg(F.sum("mentions").alias("mentions"))
@@ -133,6 +152,7 @@ def entity_type_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def feed_entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the share of valid posts that mention at least one entity."""
     t = FeedInputs(spark, tables_dir)
     valid = st.avg_post_length_by_feed(t.summary).select("feed_url", "valid_posts")
     hit = (
@@ -151,12 +171,14 @@ def feed_entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per UTC day of fetch and entity."""
     t = FeedInputs(spark, tables_dir)
     ids = t.mention_ids("fetched_at").select(*po.POST_KEY, "line_id", st.utc_date(F.col("fetched_at")).alias("fetch_date"))
     return ent.count_mentions(ids, t.dictionary, "fetch_date", small=t.dictionary_small)
 
 
 def entity_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each entity was first and last mentioned, and on how many days."""
     t = FeedInputs(spark, tables_dir)
     days = t.mention_ids("fetched_at").groupBy("line_id", st.utc_date(F.col("fetched_at")).alias("day")).agg(
         F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
@@ -170,28 +192,34 @@ def entity_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_share_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's share of its type's mentions."""
     return ent.entity_share_by_type(FeedInputs(spark, tables_dir).counts)
 
 
 def entity_type_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per type, own and including descendant types."""
     t = FeedInputs(spark, tables_dir)
     return ent.entity_type_rollup(ent.entity_type_summary(t.counts, t.kinds), t.kinds)
 
 
 def post_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid post, its distinct entities and its number of mentions."""
     return ent.post_entities(FeedInputs(spark, tables_dir).mentions())
 
 
 def entity_post_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, the sorted posts that mention it."""
     return ent.entity_post_index(FeedInputs(spark, tables_dir).mentions())
 
 
 def entity_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of entities mentioned in the same post, with the number of posts."""
     t = FeedInputs(spark, tables_dir)
     return ent.entity_cooccurrence(t.mention_ids(), t.dictionary, t.dictionary_small)
 
 
 def entity_cooccurrence_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k entity pairs found together in the most posts."""
     t = FeedInputs(spark, tables_dir)
     return ent.entity_cooccurrence_top_k_from_ids(
         t.mention_ids(), t.dictionary, k, t.dictionary_small, materialize=cut_lineage
@@ -202,35 +230,43 @@ def entity_cooccurrence_top_k(spark: SparkSession, tables_dir: str, k: int = 100
 
 
 def feed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched and failed fetches in the log."""
     return st.feed_stats(FeedInputs(spark, tables_dir).summary)
 
 
 def post_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed posts and posts dropped by the emptiness filter."""
     return st.post_stats(FeedInputs(spark, tables_dir).summary)
 
 
 def avg_post_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer mean UTF-16 length of valid posts."""
     return st.avg_post_length(FeedInputs(spark, tables_dir).summary)
 
 
 def processing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-figure processing report over the whole log."""
     return st.processing_stats(FeedInputs(spark, tables_dir).summary)
 
 
 def avg_post_length_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts and their integer mean length per feed URL."""
     return st.avg_post_length_by_feed(FeedInputs(spark, tables_dir).summary)
 
 
 def fetch_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: log rows, distinct fetches, copies, late and failed fetches, bad bodies."""
     t = FeedInputs(spark, tables_dir)
     return st.fetch_log_quality(t.log, t.summary)
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed URL: attempts, failures, unusable bodies, posts parsed and kept, last success."""
     return st.feed_health(FeedInputs(spark, tables_dir).summary)
 
 
 def feeds_failing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feeds whose latest fetch failed, with their current failure streak."""
     return st.feeds_failing_latest(FeedInputs(spark, tables_dir).summary)
 
 
@@ -238,20 +274,24 @@ def feeds_failing_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscriptions_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of every uploaded list that is a JSON array."""
     return subs.subscriptions_scan(FeedInputs(spark, tables_dir).subscription_files)
 
 
 def subscriptions_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements whose trimmed name and url are both present and non-empty."""
     return subs.subscriptions_validate(subs.subscriptions_scan(FeedInputs(spark, tables_dir).subscription_files))
 
 
 def subscriptions_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid subscriptions of the newest upload of each list name."""
     files = FeedInputs(spark, tables_dir).subscription_files
     empty = subs.subscription_versions(files.limit(0))
     return subs.subscriptions_latest(subs.merge_latest(empty, subs.subscription_versions(files)))
 
 
 def feed_subscriber_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscribed URL: lists naming it, listings and distinct names."""
     latest = subscriptions_latest(spark, tables_dir)
     return latest.groupBy("url").agg(
         F.count_distinct("file_name").alias("subscribers"),
@@ -261,6 +301,7 @@ def feed_subscriber_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscriptions_unfetched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribed URLs that never appear in the fetch log."""
     latest = subscriptions_latest(spark, tables_dir)
     fetched = FeedInputs(spark, tables_dir).log.select(F.col("feed_url").alias("url")).distinct()
     per_url = latest.groupBy("url").agg(F.count_distinct("file_name").alias("subscribers"))
@@ -268,17 +309,20 @@ def subscriptions_unfetched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feeds_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid subscription with the latest logged response of its URL."""
     t = FeedInputs(spark, tables_dir)
     return rs.feeds_resolve(subs.subscriptions_validate(subs.subscriptions_scan(t.subscription_files)), t.log)
 
 
 def processing_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processing report per subscription list over its resolved feeds."""
     t = FeedInputs(spark, tables_dir)
     resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
     return jobs.processing_stats_by_file(resolved, chosen)
 
 
 def feed_entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
+    """Each subscription list's top-k entities over its resolved feeds."""
     t = FeedInputs(spark, tables_dir, dir_name)
     resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
     return jobs.ranking_by_file(resolved, chosen, t.dictionary, k, t.dictionary_small)
@@ -290,18 +334,22 @@ def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFA
 
 
 def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts with their string post id, one row per (fetch_id, post_pos)."""
     return jobs.ingested_posts(FeedInputs(spark, tables_dir).log)
 
 
 def posts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post id: the newest copy and the number of copies."""
     return jobs.posts_merge(FeedInputs(spark, tables_dir).log)
 
 
 def post_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post id: copies, distinct texts, first and last sighting, current text's start."""
     return jobs.post_edit_history(FeedInputs(spark, tables_dir).log)
 
 
 def ingest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected input: lists, elements, fetches, bodies, children, word lists."""
     t = FeedInputs(spark, tables_dir)
     files = t.subscription_files
     return (
@@ -313,6 +361,7 @@ def ingest_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dictionary_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary entries that repeat, split by case, span types or can never match."""
     return dq.dictionary_issues(FeedInputs(spark, tables_dir).dictionary)
 
 
@@ -320,37 +369,45 @@ def dictionary_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts containing each token."""
     return tk.token_document_frequency(po.posts_tokenize(FeedInputs(spark, tables_dir).log))
 
 
 def token_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k tokens found in the most valid posts."""
     return tk.token_top_k(token_document_frequency(spark, tables_dir), k)
 
 
 def entity_candidates(spark: SparkSession, tables_dir: str, min_posts: int = 10) -> DataFrame:
+    """Frequent capitalized words that no dictionary name matches."""
     t = FeedInputs(spark, tables_dir)
     return tk.entity_candidates(t.valid_rows, t.dictionary, min_posts, t.dictionary_small)
 
 
 def distinct_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct tokens over all valid posts."""
     return ap.distinct_tokens_approx(po.post_tokens(FeedInputs(spark, tables_dir).valid_rows))
 
 
 def post_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of valid-post length."""
     return ap.post_length_quantiles_approx(po.post_lengths(FeedInputs(spark, tables_dir).log))
 
 
 def entity_heavy_hitters_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most mentioned entities with their counts."""
     return ap.entity_heavy_hitters_approx(FeedInputs(spark, tables_dir).counts, k)
 
 
 def entity_distinct_posts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct post ids mentioning each entity."""
     t = FeedInputs(spark, tables_dir)
     ids = ent.detect(t.valid_rows, t.dictionary, "post_id", small=t.dictionary_small)
     return ap.entity_distinct_posts_approx(ent.with_names(ids, t.dictionary, t.dictionary_small))
 
 
 def entity_counts_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity counts over the newest copy of each post id."""
     t = FeedInputs(spark, tables_dir)
     current = po.posts_filter_empty(jobs.posts_merge(t.log))
     # Post ids are unique after the merge, so no copies remain to remove.
@@ -362,10 +419,12 @@ def entity_counts_unique_posts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def entity_components(spark: SparkSession, tables_dir: str, min_posts: int = 5) -> DataFrame:
+    """Connected clusters of the co-occurrence graph (edges of at least min_posts posts)."""
     return gr.connected_components(entity_cooccurrence(spark, tables_dir), min_posts, materialize=cut_lineage)
 
 
 def entity_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of entities on the weighted co-occurrence graph."""
     return gr.pagerank(entity_cooccurrence(spark, tables_dir), materialize=cut_lineage)
 
 
@@ -392,6 +451,7 @@ def entity_mention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed URL and day: how late fetch-log rows arrived."""
     return st.feed_delivery_latency(FeedInputs(spark, tables_dir).summary)
 
 
