@@ -61,20 +61,20 @@ def _bytes(setting: str) -> int:
     return int(text)
 
 
-def spread_coarse_input(df: DataFrame, key: str, parallelism: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when a small input arrives in too few splits.
+def spread_coarse_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a small input that arrives in too few splits over all cores.
 
     Large inputs arrive as many files and row groups, so every core already gets a
     split and nothing is moved. A small input stored as a few large row groups would
     leave most cores idle during the CPU-heavy parsing; when the input holds fewer
     splits than the cluster has cores and is no larger than one split per core, its
-    rows are spread by ``key``. That also keeps rows sharing the key (repeated
-    deliveries) in one partition, so later aggregations keyed on it need no further
-    shuffle.
+    rows are dealt round-robin. Round-robin (rather than hashing a key) keeps even a
+    key that holds a large share of the rows - a fetch delivered many times - from
+    landing in one task.
     """
     spark = df.sparkSession
     target = parallelism or spark.sparkContext.defaultParallelism
     split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     if df.rdd.getNumPartitions() < target and estimated_bytes(df) <= split_bytes * target:
-        return df.repartition(target, key)
+        return df.repartition(target)
     return df

@@ -27,11 +27,11 @@ class FeedInputs:
 
     @cached_property
     def log(self) -> DataFrame:
-        return spread_coarse_input(tables.fetch_log(self.spark, self.tables_dir), "fetch_id")
+        return spread_coarse_input(tables.fetch_log(self.spark, self.tables_dir))
 
     @cached_property
     def subscription_files(self) -> DataFrame:
-        return spread_coarse_input(tables.subscription_files(self.spark, self.tables_dir), "file_id")
+        return spread_coarse_input(tables.subscription_files(self.spark, self.tables_dir))
 
     @cached_property
     def lines(self) -> DataFrame:
