@@ -64,3 +64,15 @@ def test_rerun_keeps_earlier_versions_and_reads_the_newest(spark, data_dir, scra
     assert len(versions) == 2
     latest = read_latest(spark, f"{scratch}/posts")
     assert latest.count() == latest.select("post_id").distinct().count() == q.posts_merge(spark, folder).count()
+
+
+def test_entity_report_on_an_empty_dictionary(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    ranking = jobs.run_entity_report(spark, folder, scratch, dir_name="absent")
+    assert ranking.count() == 0
+    assert ranking.columns == ["rank_no", "entity_type", "entity_name", "mentions"]
+    assert read_latest(spark, f"{scratch}/entity_counts").count() == 0
+    summary = read_latest(spark, f"{scratch}/type_summary").collect()
+    assert len(summary) == 7 and all(r.mentions == 0 for r in summary)
+    issues = [(r.reason, r.subject) for r in read_latest(spark, f"{scratch}/issues").collect()]
+    assert issues == [("directory_not_found", "absent")]
