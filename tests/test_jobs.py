@@ -76,3 +76,14 @@ def test_entity_report_on_an_empty_dictionary(spark, data_dir, scratch):
     assert len(summary) == 7 and all(r.mentions == 0 for r in summary)
     issues = [(r.reason, r.subject) for r in read_latest(spark, f"{scratch}/issues").collect()]
     assert issues == [("directory_not_found", "absent")]
+
+
+def test_per_list_feed_counts_add_up(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    valid = {r.file_id: r["count"] for r in q.subscriptions_validate(spark, folder).groupBy("file_id").count().collect()}
+    stats = {r.file_id: r for r in q.processing_stats_by_file(spark, folder).collect()}
+    assert set(stats) == set(valid)
+    for file_id, row in stats.items():
+        assert row.feeds_success + row.feeds_failed == valid[file_id]
+        assert row.posts_failed == row.feeds_failed
+        assert 0 <= row.posts_filtered <= row.posts_success
