@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.sizing import MAX_BROADCAST_ROWS, broadcast_when
 
+
 def _node(side: str) -> Column:
     return F.struct(F.col(f"type_{side}").alias("entity_type"), F.col(f"name_{side}").alias("entity_name"))
 
@@ -29,44 +30,70 @@ def _identity(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
+def component_labels(edges: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _identity) -> DataFrame:
+    """The least node reachable from each node of an undirected graph: node, component.
+
+    ``edges`` has columns src and dst of one orderable type; direction, repeats and
+    loops do not matter, nulls are dropped. Every node named by an edge is returned once.
+
+    Alternates two steps until nothing changes: each node hands its least neighbour to
+    its larger neighbours, then to its smaller ones. Edges thus turn into stars around
+    the least nodes in a logarithmic number of rounds, whatever the diameter. A node
+    with very many edges is aggregated before the shuffle, and the join back is an
+    ordinary shuffle join, which adaptive execution splits when a key is hot.
+    """
+    spread = edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst")
+    nodes = spread.select(F.col("src").alias("node")).union(spread.select("dst")).distinct()
+    links = materialize(
+        spread.filter("src != dst")
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+    )
+    state = None
+    while True:
+        both = links.union(links.select("dst", "src"))
+        least = both.groupBy("src").agg(F.min("dst").alias("low"))
+        larger = (
+            both.join(least, "src")
+            .filter("dst > src")
+            .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst"))
+            .distinct()
+        )
+        least = larger.groupBy("src").agg(F.min("dst").alias("low"))
+        smaller = larger.join(least, "src").select(
+            F.explode(F.array(F.struct("src", "low"), F.struct(F.col("dst").alias("src"), "low"))).alias("e")
+        )
+        links = materialize(
+            smaller.select(F.col("e.src").alias("src"), F.col("e.low").alias("dst")).filter("src != dst").distinct()
+        )
+        # A fingerprint of the edge set: unchanged means every edge points at its root.
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("dst", "src"))).first()
+        if now == state:
+            break
+        state = now
+    return nodes.join(links, nodes["node"] == links["src"], "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
+
+
 def connected_components(
     pairs: DataFrame,
     min_posts: int = 5,
     materialize: Callable[[DataFrame], DataFrame] = _identity,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Entities with at least one edge (posts >= ``min_posts``) and their component.
 
-    Min-label propagation: every node starts labelled with itself and repeatedly
-    takes the least label among itself and its neighbours, until no label changes.
-    The component id is then the least member. Columns: entity_type, entity_name,
+    The component id is its least member. Columns: entity_type, entity_name,
     component_type, component_name, component_size.
     """
-    edges = materialize(_both_directions(pairs.filter(F.col("posts") >= min_posts)))
-    labels = materialize(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        updated = materialize(
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select(
+    edges = pairs.filter(F.col("posts") >= min_posts).select(_node("a").alias("src"), _node("b").alias("dst"))
+    labels = materialize(component_labels(edges, materialize))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select(
         F.col("node.entity_type").alias("entity_type"),
         F.col("node.entity_name").alias("entity_name"),
-        F.col("label.entity_type").alias("component_type"),
-        F.col("label.entity_name").alias("component_name"),
+        F.col("component.entity_type").alias("component_type"),
+        F.col("component.entity_name").alias("component_name"),
         "component_size",
     )
 
@@ -85,7 +112,7 @@ def pagerank(
     Iteration starts from each node's share of the total edge weight - the walk's
     stationary vector without teleporting, which is close to the fixed point - and
     stops when the largest relative change of a score in one round falls below
-    ``tolerance``; the remaining error is then about tolerance * d / (1 - d). Rounds
+    ``tolerance`` (and raises when ``max_rounds`` do not reach it); the remaining error is then about tolerance * d / (1 - d). Rounds
     are planned ``rounds_per_checkpoint`` at a time and checkpointed together, so job
     overhead is paid once per group. Every node has an edge, so no rank mass is lost
     and the scores sum to 1. Columns: entity_type, entity_name, score.
@@ -130,18 +157,18 @@ def pagerank(
             (F.abs(new_score - F.col("score")) / new_score).alias("change"),
         )
 
-    done = 0
-    while done < max_rounds:
-        rounds = min(rounds_per_checkpoint, max_rounds - done)
+    change = None
+    for _ in range(0, max_rounds, rounds_per_checkpoint):
         current = ranks
-        for _ in range(rounds):
+        for _ in range(rounds_per_checkpoint):
             current = step(current.select("node", "score"))
         updated = materialize(current)
-        done += rounds
         change = updated.agg(F.max("change")).first()[0]
         ranks = updated.select("node", "score")
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_rounds} rounds")
     named = ranks.join(broadcast_when(nodes.select("src", F.col("id").alias("node")), small), "node")
     return named.select(
         F.col("src.entity_type").alias("entity_type"), F.col("src.entity_name").alias("entity_name"), "score"

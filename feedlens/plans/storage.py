@@ -12,6 +12,8 @@ available.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -20,11 +22,19 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder.
+
+    Where none is configured, a local session (whose driver and executors are one
+    process) gets a new temporary folder; a cluster session raises, because a folder on
+    one machine would be out of the executors' reach.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for checkpoints")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for checkpoints")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -64,3 +74,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Cuts lineage like a checkpoint, but stored by column and compressed, so later reads
+    fetch only the columns they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
