@@ -165,8 +165,11 @@ def private_spans(docs: DataFrame) -> DataFrame:
 
 def span_list(*kinds: str) -> Column:
     """All spans as ``kind:start:end``, by kind as given, then by start, joined with commas."""
-    parts = [F.transform(k, lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds]
-    return F.array_join(F.concat(*parts), ",")
+
+    def written(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    return F.array_join(F.concat(*[written(kind) for kind in kinds]), ",")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -179,8 +182,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     hidden = private_spans(docs).dropDuplicates(["doc_id", "text_id"])
     general = lambda s: F.when(s["disclosure"] >= REMOVE_FROM, "").when(s["value"].rlike("^[0-9]"), "[number]").otherwise("[word]")
     plain = lambda s, new: F.struct(s["start"].alias("start"), s["end"].alias("end"), new.alias("new"))
-    parts = [F.transform(k, lambda s, k=k: plain(s, F.lit(f"[{k}]"))) for k in KINDS]
-    spans = F.sort_array(F.concat(*parts, F.transform("term", lambda s: plain(s, general(s)))))
+    named = lambda kind: F.transform(kind, lambda s: plain(s, F.lit(f"[{kind}]")))
+    spans = F.sort_array(F.concat(*map(named, KINDS), F.transform("term", lambda s: plain(s, general(s)))))
     cut = F.aggregate(
         "_spans",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
