@@ -28,7 +28,7 @@ def without_white_space(text: Column) -> Column:
 
 def _slot(key: Column, depth: int) -> Column:
     """The first ``depth`` bits of a 64-bit key."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(key, 64 - depth)
 
 
 def directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
@@ -40,7 +40,7 @@ def directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """
     total = keys.count()
     capacity = max(capacity, math.ceil(total / MAX_BUCKETS))
-    depth = max(0, math.ceil(math.log2(max(1, total) / capacity)))
+    depth = max(1, math.ceil(math.log2(max(1, total) / capacity)))
     while True:
         slots = keys.groupBy(_slot(F.col("key"), depth).alias("slot")).agg(F.count("*").alias("keys"))
         if (slots.agg(F.max("keys")).first()[0] or 0) <= capacity or depth == 63:
