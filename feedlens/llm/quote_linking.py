@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.graph import component_labels
 from feedlens.plans.storage import stage
 
 # Quote marks at the start of a line, with or without spaces between them.
@@ -40,6 +39,27 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x)))
 
 
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """Where each chain of replies began: conv_id, turn, thread.
+
+    ``replies`` has conv_id, turn and an earlier reply_to, one row for each turn. Every round
+    doubles how far back a turn points, and only turns that still moved take part in the next.
+    """
+    links = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(True).alias("moved"))
+    while not links.filter("moved").isEmpty():
+        before = links.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("earlier"))
+        further = links.filter("moved").join(before, ["conv_id", "thread"], "left")
+        links = stage(
+            links.filter("NOT moved").unionByName(
+                further.select(
+                    "conv_id", "turn", F.coalesce("earlier", "thread").alias("thread"), F.col("earlier").isNotNull().alias("moved")
+                )
+            ),
+            "threads",
+        )
+    return links.drop("moved")
+
+
 def reply_threads(messages: DataFrame) -> DataFrame:
     """Link each message to the one it quotes: conv_id, turn, role, text, reply_to, thread, quotes.
 
@@ -75,10 +95,7 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("held", "source"))["source"].alias("reply_to")),
         "replies",
     )
-    node = lambda turn: F.struct("conv_id", F.col(turn).alias("turn"))
-    threads = component_labels(
-        replies.select(node("turn").alias("src"), node("reply_to").alias("dst")), lambda df: stage(df, "threads")
-    ).select("node.conv_id", "node.turn", F.col("component.turn").alias("thread"))
+    threads = thread_starts(replies)
     return (
         parted.join(replies, ["conv_id", "turn"], "left")
         .join(threads, ["conv_id", "turn"], "left")
