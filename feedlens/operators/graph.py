@@ -42,7 +42,7 @@ def component_labels(edges: DataFrame, materialize: Callable[[DataFrame], DataFr
     with very many edges is aggregated before the shuffle, and the join back is an
     ordinary shuffle join, which adaptive execution splits when a key is hot.
     """
-    spread = edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst")
+    spread = materialize(edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst"))
     nodes = spread.select(F.col("src").alias("node")).union(spread.select("dst")).distinct()
     links = materialize(
         spread.filter("src != dst")
