@@ -76,10 +76,9 @@ def decode_ids(encoded: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN)
     every list of ids. A null list gives no bytes; an id without a rank fails."""
     ranks = Path(rank_file).read_bytes()
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(lists: pd.Series) -> pd.Series:
         encoder = _encoding(ranks, pattern)
-        for lists in batches:
-            yield pd.Series([b"" if ids is None else encoder.decode_bytes(ids.tolist()) for ids in lists], dtype=object)
+        return pd.Series([b"" if ids is None else encoder.decode_bytes(ids.tolist()) for ids in lists], dtype=object)
 
     return encoded.withColumn("decoded", F.pandas_udf(decode, "binary")("ids"))
 

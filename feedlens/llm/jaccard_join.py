@@ -248,6 +248,8 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     classes = described.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("set_id"))
     chosen = described.join(classes.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
     stretches = chosen.select(F.col("doc_id").alias("set_id"), F.explode("stretches").alias("stretch"))
+    # Forty-eight bits are enough to tell stretches apart, and a chance match only costs a comparison.
+    stretches = stretches.withColumn("stretch", F.shiftrightunsigned("stretch", 16))
     shared = (
         stretches.groupBy("stretch")
         .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
