@@ -45,36 +45,3 @@ def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
     aggregation, which can only be smaller than their source.
     """
     return F.broadcast(df) if small else df
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (for a file scan: the bytes of the files read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _bytes(setting: str) -> int:
-    """A Spark byte-size setting ("134217728b", "128m", "1g") in bytes."""
-    text = setting.strip().lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
-def spread_coarse_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a small input that arrives in too few splits over all cores.
-
-    Large inputs arrive as many files and row groups, so every core already gets a
-    split and nothing is moved. A small input stored as a few large row groups would
-    leave most cores idle during the CPU-heavy parsing; when the input holds fewer
-    splits than the cluster has cores and is no larger than one split per core, its
-    rows are dealt round-robin. Round-robin (rather than hashing a key) keeps even a
-    key that holds a large share of the rows - a fetch delivered many times - from
-    landing in one task.
-    """
-    spark = df.sparkSession
-    target = parallelism or spark.sparkContext.defaultParallelism
-    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if df.rdd.getNumPartitions() < target and estimated_bytes(df) <= split_bytes * target:
-        return df.repartition(target)
-    return df

@@ -47,7 +47,7 @@ def entity_heavy_hitters_approx(counts: DataFrame, k: int = 10) -> DataFrame:
 def entity_distinct_posts_approx(mentions_with_ids: DataFrame) -> DataFrame:
     """Distinct post ids per entity, from mention rows carrying ``post_id`` (copies allowed)."""
     return (
-        mentions_with_ids.filter(F.col("post_id").isNotNull())
-        .groupBy(*ENTITY)
+        # Mentions without an id add nothing, but their entity is still listed.
+        mentions_with_ids.groupBy(*ENTITY)
         .agg(F.approx_count_distinct("post_id", RSD).cast("bigint").alias("distinct_posts"))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.sizing import broadcast_when, is_small
 from feedlens.functions.text import TOKEN_SEPARATORS, lowercase
 from feedlens.operators.posts import POST_KEY, post_tokens
+from feedlens.plans.storage import stage
 
 ENTITY = ["entity_type", "entity_name"]
 MENTION_KEY = [*POST_KEY, "line_id"]
@@ -174,26 +175,28 @@ def entity_share_by_type(counts: DataFrame) -> DataFrame:
     )
 
 
-def entity_type_rollup(summary: DataFrame, kinds: DataFrame, max_depth: int = 16) -> DataFrame:
+def entity_type_rollup(summary: DataFrame, kinds: DataFrame) -> DataFrame:
     """Own mentions per type, and mentions including every descendant type.
 
     The ancestor closure of the (small) type table is built by repeated self-joins,
-    one per hierarchy level, stopping at ``max_depth``.
+    one per hierarchy level, until no new pair appears; a cycle therefore ends too.
     """
     own = summary.filter(F.col("type_order") > 0).select("entity_type", F.col("mentions").alias("own"))
     edges = kinds.select(F.col("entity_type").alias("child"), F.col("parent_type").alias("ancestor"))
     closure = kinds.select(F.col("entity_type").alias("child"), F.col("entity_type").alias("ancestor"))
     frontier = edges.filter(F.col("ancestor").isNotNull())
-    for _ in range(max_depth):
+    while not frontier.isEmpty():
         closure = closure.unionByName(frontier)
-        frontier = (
+        # Each level is stored, so the plan grows by one small table a level.
+        frontier = stage(
             frontier.alias("f")
             .join(edges.alias("e"), F.col("f.ancestor") == F.col("e.child"))
             .filter(F.col("e.ancestor").isNotNull())
             .select(F.col("f.child").alias("child"), F.col("e.ancestor").alias("ancestor"))
+            .join(closure, ["child", "ancestor"], "left_anti")
+            .distinct(),
+            "type-levels",
         )
-        if frontier.isEmpty():
-            break
     closure = closure.distinct()
     rolled = (
         closure.join(own.withColumnRenamed("entity_type", "child"), "child")

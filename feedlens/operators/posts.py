@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import json_kind, json_string, json_text, text_like
+from feedlens.functions.json import json_kind, json_string, json_text, strict_json, text_like
 from feedlens.functions.text import token_count, token_set, utf16_length, valid_post
 
 POST_KEY = ["fetch_id", "post_pos"]
@@ -28,7 +28,7 @@ POST_ID = "$.data.id"
 
 def listing_children(body: Column) -> Column:
     """The ``data.children`` array of a JSON body; NULL when the body is not JSON or has none."""
-    return F.try_variant_get(F.try_parse_json(body), "$.data.children", "array<variant>")
+    return F.try_variant_get(strict_json(body), "$.data.children", "array<variant>")
 
 
 def is_post_child(child: Column) -> Column:

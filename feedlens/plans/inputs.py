@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.sizing import MAX_BROADCAST_ROWS, bounded_counts, spread_coarse_input
+from feedlens.functions.sizing import MAX_BROADCAST_ROWS, bounded_counts
 from feedlens.operators import entities as ent
 from feedlens.operators import posts as po
 from feedlens.sources import dictionary as dic
@@ -27,11 +27,11 @@ class FeedInputs:
 
     @cached_property
     def log(self) -> DataFrame:
-        return spread_coarse_input(tables.fetch_log(self.spark, self.tables_dir))
+        return tables.fetch_log(self.spark, self.tables_dir)
 
     @cached_property
     def subscription_files(self) -> DataFrame:
-        return spread_coarse_input(tables.subscription_files(self.spark, self.tables_dir))
+        return tables.subscription_files(self.spark, self.tables_dir)
 
     @cached_property
     def lines(self) -> DataFrame:

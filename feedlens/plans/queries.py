@@ -328,9 +328,11 @@ def feed_entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic
     return jobs.ranking_by_file(resolved, chosen, t.dictionary, k, t.dictionary_small)
 
 
-def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
-    """The counting job's main table: the top-k ranking (``run_entity_report`` writes the rest)."""
-    return ent.entity_top_k(FeedInputs(spark, tables_dir, dir_name).counts, k)
+def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int | None = 10) -> DataFrame:
+    """The counting job's main table: the top-k ranking, or all of it where ``k`` is None
+    (``run_entity_report`` writes the rest)."""
+    counts = FeedInputs(spark, tables_dir, dir_name).counts
+    return ent.entity_ranking(counts) if k is None else ent.entity_top_k(counts, k)
 
 
 def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

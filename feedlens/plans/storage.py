@@ -49,17 +49,25 @@ def new_run_id() -> str:
 
 
 def write_version(df: DataFrame, table_dir: str, run_id: str | None = None, key: str = "run") -> DataFrame:
-    """Write ``df`` as a new version ``<table_dir>/<key>=<id>`` and return that version."""
-    path = f"{table_dir.rstrip('/')}/{key}={run_id or new_run_id()}"
+    """Write ``df`` as a new version ``<table_dir>/<key>=<id>`` and return that version.
+
+    A run is recorded under ``_commits`` once all its data is written.
+    """
+    version = run_id or new_run_id()
+    path = f"{table_dir.rstrip('/')}/{key}={version}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    if key == "run":
+        commit = spark.range(1).select(F.lit(version).alias("version"))
+        commit.coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/_commits")
+    return spark.read.parquet(path)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    table = spark.read.option("basePath", table_dir).parquet(table_dir)
-    newest = table.select(F.max("run")).scalar()
-    return table.filter(F.col("run") == newest).drop("run")
+    """The newest committed version of a versioned table, also when it has no rows."""
+    root = table_dir.rstrip("/")
+    newest = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/run={newest}")
 
 
 # Jobs write their tables through this name.

@@ -24,11 +24,11 @@ from feedlens.plans.storage import write_table
 
 DEFAULT_TIMEOUT_SECONDS = 10.0
 DEFAULT_THREADS = 8
-# Largest body kept, in bytes; a longer response is reported as a failure.
-DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+# Feeds whose bodies a worker holds at once.
+FEEDS_AT_ONCE = 32
 
 
-def _fetcher(schemes: tuple[str, ...], timeout: float, threads: int, max_bytes: int):
+def _fetcher(schemes: tuple[str, ...], timeout: float, threads: int, group: int):
     """Build the per-partition fetch function.
 
     Everything it needs is defined inside it, so it is shipped to Python workers by
@@ -36,32 +36,48 @@ def _fetcher(schemes: tuple[str, ...], timeout: float, threads: int, max_bytes:
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import time
         import urllib.error
         import urllib.parse
         import urllib.request
         from concurrent.futures import ThreadPoolExecutor
 
-        def read_one(url: str) -> tuple[str | None, str | None]:
+        def check_scheme(url: str) -> None:
             scheme = urllib.parse.urlsplit(url).scheme.lower()
             if scheme not in schemes:
-                return None, f"scheme not allowed: {scheme or '(none)'}"
+                raise ValueError(f"scheme not allowed: {scheme or '(none)'}")
+
+        class CheckedRedirects(urllib.request.HTTPRedirectHandler):
+            def redirect_request(self, req, fp, code, msg, headers, newurl):
+                check_scheme(newurl)
+                return super().redirect_request(req, fp, code, msg, headers, newurl)
+
+        opener = urllib.request.build_opener(CheckedRedirects)
+
+        def read_one(url: str) -> tuple[str | None, str | None]:
+            # Whatever goes wrong with one feed is that feed's failure alone.
             try:
-                with urllib.request.urlopen(url, timeout=timeout) as response:
-                    data = response.read(max_bytes + 1)
-                if len(data) > max_bytes:
-                    return None, f"body larger than {max_bytes} bytes"
-                return data.decode("utf-8"), None
+                check_scheme(url)
+                deadline, parts = time.monotonic() + timeout, []
+                with opener.open(url, timeout=timeout) as response:
+                    while part := response.read1(1 << 20) if hasattr(response, "read1") else response.read(1 << 20):
+                        parts.append(part)
+                        if time.monotonic() > deadline:
+                            raise TimeoutError(f"not read within {timeout} seconds")
+                return b"".join(parts).decode("utf-8"), None
             except urllib.error.HTTPError as e:
                 return None, f"HTTP {e.code} {e.reason}"
-            except (urllib.error.URLError, OSError, ValueError, UnicodeDecodeError) as e:
-                return None, f"{type(e).__name__}: {e}"
+            except Exception as e:
+                return None, str(e) if "scheme not allowed" in str(e) else f"{type(e).__name__}: {e}"
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                results = list(pool.map(read_one, pdf["url"]))
-                bodies = [b for b, _ in results]
-                errors = [e for _, e in results]
-                yield pdf.assign(fetched=[b is not None for b in bodies], body=bodies, error=errors)
+            for whole in batches:
+                for start in range(0, len(whole), group):
+                    pdf = whole.iloc[start : start + group]
+                    results = list(pool.map(read_one, pdf["url"]))
+                    bodies = [b for b, _ in results]
+                    errors = [e for _, e in results]
+                    yield pdf.assign(fetched=[b is not None for b in bodies], body=bodies, error=errors)
 
     return fetch
 
@@ -72,7 +88,6 @@ def feeds_fetch(
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
     partitions: int | None = None,
     threads: int = DEFAULT_THREADS,
-    max_bytes: int = DEFAULT_MAX_BYTES,
 ) -> DataFrame:
     """Read every row's ``url``; adds ``fetched``, ``body`` (NULL on failure) and ``error``."""
     schemes = ("http", "https", "file") if allow_file else ("http", "https")
@@ -86,7 +101,7 @@ def feeds_fetch(
         ]
     )
     spread = subscriptions.repartition(n)
-    return spread.mapInPandas(_fetcher(schemes, timeout, threads, max_bytes), schema)
+    return spread.mapInPandas(_fetcher(schemes, timeout, threads, FEEDS_AT_ONCE), schema)
 
 
 def stage_fetches(fetched: DataFrame, path: str, run_id: str | None = None) -> DataFrame:

@@ -1,11 +1,8 @@
 """Streaming jobs over the fetch log as it arrives.
 
 The crawler lands fetch-log files in a folder; ``read_fetch_log_stream`` reads them
-as a stream, oldest file first. Rows arrive in ``received_at`` order, and a
-repeated delivery is an identical row, so both copies carry the same
-``received_at`` and ``fetched_at``. That makes watermark-bounded deduplication
-exact: ``dropDuplicatesWithinWatermark`` keeps each fetch_id only as long as a copy
-could still arrive, so the dedup state stays bounded while no copy is counted twice.
+as a stream, oldest file first. A fetch may be delivered twice, and files may land late:
+each job keeps the ids it has seen and counts every fetch once, whenever it arrives.
 
 Every job writes through a sink that is safe to restart: file sinks commit through
 their own log, and ``foreachBatch`` writers put each batch in its own folder
@@ -27,7 +24,6 @@ from feedlens.plans import jobs
 from feedlens.plans.storage import write_version
 from feedlens.sources.tables import FEED_FETCHES
 
-DEDUP_DELAY = "1 hour"
 LATE_LIMIT_HOURS = 72
 
 
@@ -39,8 +35,15 @@ def read_fetch_log_stream(spark: SparkSession, landing_dir: str, files_per_batch
     return reader.parquet(landing_dir)
 
 
-def once_per_fetch(stream: DataFrame, event_time: str = "received_at", delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each fetch once: later copies of a fetch_id are dropped, also across batches."""
+def once_per_fetch(stream: DataFrame, event_time: str | None = None, delay: str | None = None) -> DataFrame:
+    """Each fetch once: later copies of a fetch_id are dropped, also across batches.
+
+    Every id is remembered, so a file that lands late loses nothing; with the RocksDB state
+    store the ids are kept on disk. Only where a job has a limit for late rows anyway,
+    ``event_time`` and ``delay`` let ids be forgotten beyond it.
+    """
+    if event_time is None:
+        return stream.dropDuplicates(["fetch_id"])
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(["fetch_id"])
 
 

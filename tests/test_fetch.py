@@ -24,3 +24,12 @@ def test_file_urls_need_opting_in(spark, scratch):
         f.write("{}")
     row = feeds_fetch(spark.createDataFrame([("a", "file://" + path)], "feed_name string, url string")).first()
     assert not row.fetched and "not allowed" in row.error
+
+
+def test_unreadable_urls_fail_alone(spark, scratch):
+    good = os.path.join(scratch, "feed.json")
+    with open(good, "w") as f:
+        f.write("{}")
+    urls = ["http://[foo/x", "http://exa mple/feed json", "file://" + good]
+    rows = feeds_fetch(spark.createDataFrame([(u,) for u in urls], "url string"), allow_file=True, partitions=1).collect()
+    assert sorted((r.url, r.fetched) for r in rows) == sorted(zip(urls, [False, False, True], strict=True))
