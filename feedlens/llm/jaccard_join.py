@@ -1,16 +1,17 @@
 """Links between documents whose sets of word runs overlap almost entirely.
 
-Documents with equal sets form one class, and one of each class goes on. Two sets that
-differ in few members agree on a whole stretch of the hash range, so hashes of stretches
-bring possible partners together; sets that share none are done. What remains falls into
-clusters, each small enough for a task or dealt in blocks. In a task, the sets are ordered
-alike, most common members first, and stored in a prefix tree. Each set walks the tree
-once: sets below a node share the overlap counted so far, and a branch is left as soon as
-the members that remain cannot reach the overlap asked for.
+Documents with equal sets form one class, and one of each class goes on. Similar sets have
+the same least members under most random orders, so keys made of such members bring possible
+partners together; sets that share no key are done. What remains falls into clusters, each
+small enough for a task or dealt in blocks. In a task, the sets are ordered alike, most common
+members first, and stored in a prefix tree. Each set walks the tree once: sets below a node
+share the overlap counted so far, and a branch is left as soon as the members that remain
+cannot reach the overlap asked for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,10 @@ from feedlens.plans.storage import stage
 BLOCK_SETS = 1024
 BLOCK_MEMBERS = 2_000_000
 ROWS_AT_ONCE = 2048
+# Sets looked up together, times the numbers they are looked up among.
+PLACES_AT_ONCE = 4_000_000
+# The chance that similar sets agree on one given key.
+KEY_CHANCE = 0.25
 
 
 def run_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,63 +48,45 @@ def run_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 class Similarity:
     """Sets are similar when percent * size of union <= 100 * size of intersection.
 
-    Similar sets of which the smaller has m members differ in at most
-    m * (100 - percent) / percent members.
+    The least member of a set under a random order is the same in two sets with a chance of
+    their similarity. A key joins ``orders`` such members, so sets that share no more than a
+    passage hardly ever agree on one; of ``keys`` keys, similar sets share at least one, but
+    for a chance below one in 10**9.
     """
 
     def __init__(self, percent: int):
         if not 50 < percent <= 100:
             raise ValueError("percent must be over 50 and at most 100")
         self.percent = percent
-        # Size classes, each half as large again as the one before; partners are in the
-        # same class or the next.
-        self.lows = [1]
-        while self.lows[-1] < 1 << 40:
-            self.lows.append(max(self.lows[-1] + 1, self.lows[-1] * 100 // percent + 1, self.lows[-1] * 3 // 2))
-        self.lows = np.array(self.lows)
-
-    def differences(self, size: np.ndarray) -> np.ndarray:
-        return size * (100 - self.percent) // self.percent
+        alike = min(percent, 99) / 100
+        self.orders = min(8, round(math.log(KEY_CHANCE) / math.log(alike)))
+        self.keys = math.ceil(math.log(1e-9) / math.log(1 - alike**self.orders))
 
     def overlap(self, sizes: np.ndarray) -> np.ndarray:
         """The intersection that two sets need, by the sum of their sizes."""
         return -(-self.percent * sizes // (100 + self.percent))
 
-    def stretches(self, members: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of stretches of which similar, unequal sets share one: (hashes, ends).
+    def meeting_keys(self, members: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of which similar, unequal sets share one: (keys, ends).
 
-        The hash range is cut into one stretch more than the sets can differ in members, so
-        one is equal in both. An empty stretch tells nothing and is left out; where stretches
-        are few, several ways to cut make it certain, but for a chance below one in 10**9,
-        that an equal one has members.
+        A set too small to be similar to one with another member has none.
         """
         sizes = np.diff(ends)
-        own = np.searchsorted(self.lows, sizes, "right") - 1
-        owners, found = [], []
-        for ahead in (0, 1):
-            low, high = self.lows[own + ahead], self.lows[own + ahead + 1] - 1
-            cuts = self.differences(high) + 1
-            fits = (self.differences(sizes) > 0) if not ahead else (sizes * 100 >= low * self.percent)
-            for way in range(4):
-                chosen = fits & (sizes > 0) & (cuts > 1) & (cuts <= (1 << 40, 10, 4, 4)[way])
-                if not chosen.any():
-                    continue
-                picked = np.repeat(chosen, sizes)
-                owner, part = np.repeat(np.arange(len(sizes)), sizes)[picked], members[picked]
-                place = mixed(part * ODD[way]) if way else part
-                stretch = ((place >> np.uint64(32)) * cuts[owner].astype(np.uint64)) >> np.uint64(32)
-                if way:
-                    order = np.lexsort((stretch, owner))
-                    owner, part, stretch = owner[order], part[order], stretch[order]
-                starts = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (stretch[1:] != stretch[:-1])])
-                content = np.add.reduceat(mixed(part + ODD[4]), starts)
-                owners.append(owner[starts])
-                found.append(mixed(content + stretch[starts] * ODD[1] + cuts[owner[starts]].astype(np.uint64) * ODD[2] + np.uint64(way)))
-        if not found:
-            return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(ends)))
+        able = (sizes > 0) & (sizes * 100 >= self.percent * (sizes + 1))
+        stops = np.concatenate([[0], np.cumsum(able * self.keys)])
+        if not able.any():
+            return np.zeros(0, np.uint64), stops
+        members = (members[np.repeat(able, sizes)] >> np.uint64(32)).astype(np.uint32)
+        starts = np.cumsum(sizes[able]) - sizes[able]
+        seeds = mixed(np.arange(1, self.keys * self.orders + 1, dtype=np.uint64) * ODD[0])
+        flips, factors = (seeds >> np.uint64(32)).astype(np.uint32), seeds.astype(np.uint32) | np.uint32(1)
+        keys = np.empty((len(starts), self.keys), np.uint64)
+        for k in range(self.keys):
+            key = np.full(len(starts), k, np.uint64)
+            for i in range(k * self.orders, (k + 1) * self.orders):
+                key = mixed(key * ODD[1] + np.minimum.reduceat((members ^ flips[i]) * factors[i], starts))
+            keys[:, k] = key
+        return keys.ravel(), stops
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -160,26 +147,32 @@ class PrefixTree:
             np.minimum.at(self.least, self.parent[at], self.least[at])
             np.maximum.at(self.most, self.parent[at], self.most[at])
 
-    def partners(self, probe: np.ndarray, held: np.ndarray, similar: Similarity) -> np.ndarray:
-        """The stored sets similar to ``probe``; ``held`` is a zeroed array over all members."""
-        held[probe] = 1
-        shared = np.zeros(len(self.parent), np.int64)
-        at, found = self.roots, []
+    def partners(self, probes: list[np.ndarray], members: int, similar: Similarity) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a probe and a stored set similar to it, as their places.
+
+        Sets hold numbers below ``members``. The probes go down the tree together, each only
+        into the branches that can still reach the overlap it needs.
+        """
+        sizes = np.array([len(p) for p in probes])
+        held = np.zeros((len(probes), members), bool)
+        held[np.repeat(np.arange(len(probes)), sizes), np.concatenate(probes)] = True
+        who, at = np.repeat(np.arange(len(probes)), len(self.roots)), np.tile(self.roots, len(probes))
+        shared, found = np.zeros(len(at), np.int64), []
         while len(at):
-            edges = _ranges(self.start[at], self.length[at])
-            sums = np.concatenate([[0], np.cumsum(held[self.tokens[edges]])])
-            stops = np.cumsum(self.length[at])
-            above = np.where(self.parent[at] >= 0, shared[self.parent[at]], 0)
-            shared[at] = above + sums[stops] - sums[stops - self.length[at]]
-            leaves = at[self.leaf[at] >= 0]
-            sets = self.leaf[leaves]
-            found.append(sets[shared[leaves] >= similar.overlap(self.sizes[sets] + len(probe))])
+            length = self.length[at]
+            stops = np.cumsum(length)
+            hits = held[np.repeat(who, length), self.tokens[_ranges(self.start[at], length)]]
+            sums = np.concatenate([[0], np.cumsum(hits)])
+            shared = shared + sums[stops] - sums[stops - length]
+            sets = self.leaf[at]
+            close = (sets >= 0) & (shared >= similar.overlap(self.sizes[sets] + sizes[who]))
+            found.append((who[close], sets[close]))
             # At best, all members that remain below the node, or in the probe, are shared.
-            left = np.minimum(self.most[at] - self.depth[at], len(probe) - shared[at])
-            at = at[shared[at] + left >= similar.overlap(self.least[at] + len(probe))]
-            at = self.children[_ranges(self.bounds[at], self.bounds[at + 1] - self.bounds[at])]
-        held[probe] = 0
-        return np.concatenate(found)
+            left = np.minimum(self.most[at] - self.depth[at], sizes[who] - shared)
+            on = shared + left >= similar.overlap(self.least[at] + sizes[who])
+            first, below = self.bounds[at[on]], self.bounds[at[on] + 1] - self.bounds[at[on]]
+            at, who, shared = self.children[_ranges(first, below)], np.repeat(who[on], below), np.repeat(shared[on], below)
+        return np.concatenate([w for w, _ in found]), np.concatenate([s for _, s in found])
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, similar: Similarity) -> list[tuple[int, int]]:
@@ -192,8 +185,8 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, simil
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(members))
     ends = np.cumsum([len(s) for s in sets])
     ranked = [np.sort(part) for part in np.split(rank[places], ends[:-1])]
-    tree, held = PrefixTree(ranked), np.zeros(len(members), np.int64)
-    group, links = list(range(len(ids))), []
+    tree = PrefixTree(ranked)
+    group, links = np.arange(len(ids)), []
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -201,9 +194,16 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, simil
             i = group[i]
         return i
 
-    for i in np.flatnonzero(probes):
-        for j in tree.partners(ranked[i], held, similar):
-            if (a := root(i)) != (b := root(int(j))):
+    probes = np.flatnonzero(probes)
+    together = max(1, PLACES_AT_ONCE // max(len(members), len(tree.tokens)))
+    for first in range(0, len(probes), together):
+        chosen = probes[first : first + together]
+        found, partners = tree.partners([ranked[i] for i in chosen], len(members), similar)
+        while (group != group[group]).any():
+            group = group[group]
+        apart = group[chosen[found]] != group[partners]
+        for i, j in zip(chosen[found[apart]], partners[apart], strict=True):
+            if (a := root(i)) != (b := root(j)):
                 group[max(a, b)] = min(a, b)
                 links.append((int(ids[i]), int(ids[j])))
     return links
@@ -218,7 +218,8 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     size of the set), component_id (the smallest doc_id reachable by links). Documents
     without words, and rows with a null doc_id, link with nothing. Other columns are not read.
 
-    Runs are compared by 64-bit hash.
+    Runs are compared by 64-bit hash. A pair of similar sets goes unseen with a chance below
+    one in 10**9.
     """
     similar = Similarity(percent)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -228,35 +229,35 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
             for first in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(first, ROWS_AT_ONCE)
                 sets, ends = run_sets(batch.column(1), words)
-                stretches, stops = similar.stretches(sets, ends)
+                keys, stops = similar.meeting_keys(sets, ends)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(sets + k))])[ends] for k in ODD[:2]]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         pa.array(np.diff(ends)),
                         *[pa.array(np.diff(s).view(np.int64)) for s in sums],
-                        pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(stretches.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(keys.view(np.int64))),
                     ],
-                    ["doc_id", "n_shingles", "key_a", "key_b", "stretches"],
+                    ["doc_id", "n_shingles", "key_a", "key_b", "keys"],
                 )
 
     key = ["n_shingles", "key_a", "key_b"]
     described = stage(
-        texts.mapInArrow(describe, "doc_id long, n_shingles long, key_a long, key_b long, stretches array<long>"),
+        texts.mapInArrow(describe, "doc_id long, n_shingles long, key_a long, key_b long, keys array<long>"),
         "jaccard-sets",
     )
     classes = described.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("set_id"))
     chosen = described.join(classes.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    stretches = chosen.select(F.col("doc_id").alias("set_id"), F.explode("stretches").alias("stretch"))
-    # Forty-eight bits are enough to tell stretches apart, and a chance match only costs a comparison.
-    stretches = stretches.withColumn("stretch", F.shiftrightunsigned("stretch", 16))
+    keyed = chosen.select(F.col("doc_id").alias("set_id"), F.explode("keys").alias("key"))
+    # Forty-eight bits are enough to tell keys apart, and a chance match only costs a comparison.
+    keyed = keyed.withColumn("key", F.shiftrightunsigned("key", 16))
     shared = (
-        stretches.groupBy("stretch")
+        keyed.groupBy("key")
         .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
         .filter("low < high")
-        .select("stretch", "low")
+        .select("key", "low")
     )
-    possible = stretches.join(shared, "stretch").select(F.col("set_id").alias("src"), F.col("low").alias("dst"))
+    possible = keyed.join(shared, "key").select(F.col("set_id").alias("src"), F.col("low").alias("dst"))
     clusters = component_labels(possible.distinct(), lambda df: stage(df, "jaccard-possible"))
     # Large clusters are dealt in blocks, and each pair of blocks meets in one task.
     sized = stage(

@@ -177,3 +177,33 @@ def test_held_out_quality(spark, data_dir):
     held = scored.filter(quality_model.held_out(scored["doc_id"])).select("score", "quality").collect()
     assert np.mean([(r.score >= 0.5) == r.quality for r in held]) > 0.95
     assert quality_model.score_quality(docs_of(spark, [(1, None), (2, "")]), model).count() == 2
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_prefix_tree_finds_every_similar_set(percent, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PLACES_AT_ONCE", 3000)
+    rng, similar = np.random.default_rng(percent), jaccard_join.Similarity(percent)
+    sets = []
+    for size in (1, 4, 12, 40, 200):
+        base = rng.integers(0, 1 << 62, size)
+        for cut in range(12):
+            changed = np.concatenate([base[cut * size // 40 :], rng.integers(0, 1 << 62, cut * size // 60)])
+            sets.append(np.unique(changed).astype(np.uint64))
+    sets = list({s.tobytes(): s for s in sets}.values())
+    keys, ends = similar.meeting_keys(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    links = jaccard_join.link_sets(np.arange(len(sets)), sets, np.ones(len(sets), bool), similar)
+    linked, expected = list(range(len(sets))), list(range(len(sets)))
+
+    def join(group, a, b):
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group[:] = [new if g == old else g for g in group]
+
+    for a, b in links:
+        join(linked, a, b)
+    for a in range(len(sets)):
+        for b in range(a):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+                join(expected, a, b)
+                assert np.intersect1d(keys[ends[a] : ends[a + 1]], keys[ends[b] : ends[b + 1]]).size
+    assert linked == expected and len(set(expected)) < len(sets)
