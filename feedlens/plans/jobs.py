@@ -108,7 +108,7 @@ def post_edit_history(log: DataFrame) -> DataFrame:
     ``copies``; ``versions``, the number of distinct (title, selftext) texts, compared
     by their SHA-256 digest so that no text crosses the shuffle; ``first_seen_at`` and
     ``last_seen_at`` (fetch times); ``current_since``, the first fetch time of the
-    text the newest copy carries; and ``edited`` (more than one version).
+    newest text since the last copy with another one; and ``edited`` (more than one version).
     """
     rows = po.post_rows(log).filter(F.col("post_id").isNotNull())
     digest = F.sha2(F.to_json(F.struct("title", "selftext")), 256)
@@ -121,11 +121,19 @@ def post_edit_history(log: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_seen_at"),
         F.max_by("text", newest).alias("current_text"),
     )
-    since = copies.groupBy("post_id", "text").agg(F.min("fetched_at").alias("current_since"))
-    return per_post.join(
-        since, (per_post["post_id"] == since["post_id"]) & (per_post["current_text"] == since["text"])
-    ).select(
-        per_post["post_id"],
+    tagged = copies.join(per_post.select("post_id", "current_text"), "post_id").select(
+        "post_id", "fetched_at", newest.alias("place"), (F.col("text") == F.col("current_text")).alias("current")
+    )
+    other = tagged.filter("NOT current").groupBy("post_id").agg(F.max("place").alias("last_other"))
+    since = (
+        tagged.filter("current")
+        .join(other, "post_id", "left")
+        .filter("last_other IS NULL OR place > last_other")
+        .groupBy("post_id")
+        .agg(F.min("fetched_at").alias("current_since"))
+    )
+    return per_post.join(since, "post_id").select(
+        "post_id",
         "copies",
         "versions",
         "first_seen_at",

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from itertools import takewhile
 
 from feedlens.operators import posts as po
 from feedlens.plans import queries as q
@@ -16,8 +17,10 @@ def _brute(rows):
     out = {}
     for pid, copies in by_post.items():
         texts = {(c.title, c.selftext) for c in copies.values()}
-        newest = max(copies.values(), key=lambda c: (c.fetched_at, c.fetch_id, -c.post_pos))
-        since = min(c.fetched_at for c in copies.values() if (c.title, c.selftext) == (newest.title, newest.selftext))
+        latest_first = sorted(copies.values(), key=lambda c: (c.fetched_at, c.fetch_id, -c.post_pos), reverse=True)
+        newest = latest_first[0]
+        current = takewhile(lambda c: (c.title, c.selftext) == (newest.title, newest.selftext), latest_first)
+        since = min(c.fetched_at for c in current)
         out[pid] = (len(copies), len(texts), min(c.fetched_at for c in copies.values()),
                     max(c.fetched_at for c in copies.values()), since, len(texts) > 1)
     return out
@@ -38,6 +41,6 @@ def test_an_edit_and_a_revert(spark):
 
     got = {r.post_id: r for r in post_edit_history(log).collect()}
     assert (got["p1"].copies, got["p1"].versions, got["p1"].edited) == (3, 2, True)
-    # The newest copy reverted to the first text, which was first seen at the first fetch.
-    assert got["p1"].current_since == got["p1"].first_seen_at
+    # The newest copy reverted to the first text, which stands again since that fetch only.
+    assert got["p1"].current_since == got["p1"].last_seen_at > got["p1"].first_seen_at
     assert (got["p2"].copies, got["p2"].versions, got["p2"].edited) == (1, 1, False)
