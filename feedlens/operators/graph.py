@@ -49,7 +49,12 @@ def component_labels(edges: DataFrame, materialize: Callable[[DataFrame], DataFr
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
     )
-    state = None
+
+    # A fingerprint of the edge set: unchanged means every edge points at its root.
+    def fingerprint(df: DataFrame) -> tuple:
+        return df.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("dst", "src"))).first()
+
+    state = fingerprint(links)
     while True:
         both = links.union(links.select("dst", "src"))
         least = both.groupBy("src").agg(F.min("dst").alias("low"))
@@ -66,8 +71,7 @@ def component_labels(edges: DataFrame, materialize: Callable[[DataFrame], DataFr
         links = materialize(
             smaller.select(F.col("e.src").alias("src"), F.col("e.low").alias("dst")).filter("src != dst").distinct()
         )
-        # A fingerprint of the edge set: unchanged means every edge points at its root.
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("dst", "src"))).first()
+        now = fingerprint(links)
         if now == state:
             break
         state = now
