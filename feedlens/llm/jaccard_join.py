@@ -176,7 +176,7 @@ class PrefixTree:
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, similar: Similarity) -> list[tuple[int, int]]:
-    """Links that join all similar sets: a spanning forest, not every pair.
+    """Links that join all similar sets: from each set to the first of its group, not every pair.
 
     Each set for which ``probes`` holds is looked up among all ``sets``.
     """
@@ -186,7 +186,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, simil
     ends = np.cumsum([len(s) for s in sets])
     ranked = [np.sort(part) for part in np.split(rank[places], ends[:-1])]
     tree = PrefixTree(ranked)
-    group, links = np.arange(len(ids)), []
+    group = np.arange(len(ids))
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -205,8 +205,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, simil
         for i, j in zip(chosen[found[apart]], partners[apart], strict=True):
             if (a := root(i)) != (b := root(j)):
                 group[max(a, b)] = min(a, b)
-                links.append((int(ids[i]), int(ids[j])))
-    return links
+    return [(int(ids[i]), int(ids[root(i)])) for i in np.flatnonzero(group != np.arange(len(ids)))]
 
 
 def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -283,7 +282,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
                 )
 
     def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id")
+        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
         sets = [np.frombuffer(m, np.uint64) for m in rows["members"]]
         # Where two blocks meet, those of one are looked up among all.
         links = link_sets(rows["doc_id"].to_numpy(), sets, rows["block"].to_numpy() == key[1], similar)
