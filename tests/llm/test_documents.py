@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.llm import byte_bpe, decontamination, disclosure, exact_dedup, jaccard_join, line_dedup, quality_model
 from feedlens.llm import quote_linking, url_filter, warc_archive
@@ -207,3 +208,16 @@ def test_prefix_tree_finds_every_similar_set(percent, monkeypatch):
                 join(expected, a, b)
                 assert np.intersect1d(keys[ends[a] : ends[a + 1]], keys[ends[b] : ends[b + 1]]).size
     assert linked == expected and len(set(expected)) < len(sets)
+
+
+def test_close_hashes_share_a_key_and_are_restored(spark):
+    rng = np.random.default_rng(5)
+    hashes = [0, -1, *(int(h) for h in rng.integers(-(2**63), 2**63, 40))]
+    rows = [(h, h ^ sum(1 << int(b) for b in rng.choice(63, 3, replace=False))) for h in hashes]
+    keys = spark.createDataFrame(rows, "a long, b long").select(
+        "a", *[line_dedup.block_keys(F.col(c), F.lit(63)).alias(f"{c}_keys") for c in "ab"]
+    )
+    for row in keys.collect():
+        assert {k.key for k in row.a_keys} & {k.key for k in row.b_keys}
+    back = keys.select("a", F.inline("a_keys")).select("a", line_dedup.keyed_simhash(F.col("key"), F.col("value")).alias("back"))
+    assert back.filter("a != back OR back IS NULL").count() == 0
