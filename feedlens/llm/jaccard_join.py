@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.sizing import broadcast_if_small
 from feedlens.llm.words import ODD, hash_words, mixed, run_hashes, split_words
 from feedlens.operators.graph import component_labels
 from feedlens.plans.storage import stage
@@ -270,6 +271,10 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
         "doc_id", "component", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
     )
 
+    # Ids are one number each, so the row limit of this check also bounds the bytes sent. Beyond
+    # it, all texts pass a shuffle once.
+    clustered = texts.join(broadcast_if_small(sized.select("doc_id")), "doc_id", "left_semi")
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, ROWS_AT_ONCE):
@@ -289,7 +294,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
         return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
     links = (
-        texts.join(dealt, "doc_id")
+        clustered.join(dealt, "doc_id")
         .mapInArrow(fill, "doc_id long, component long, blocks long, block long, members binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
