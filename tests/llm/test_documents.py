@@ -243,3 +243,15 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     gone = {r.doc_id for r in line_dedup.repeated_lines(docs_of(spark, [t for t in texts if t[0] % 3 < 2])).collect()}
     assert gone == {3 * n + 1 for n in (5, 10, 30, 100)}
     assert line_dedup.repeated_lines(docs_of(spark, [t for t in texts if t[0] % 3 != 1])).count() == 0
+
+
+def test_similar_lines_are_found_among_many_that_share_their_words(spark):
+    pick = random.Random(9)
+    common = WORDS[:3]
+    lines = [[*common, *(f"w{i}x{k}" for k in range(7))] for i in range(60)]
+    near = [[*line[:9], "changed"] for line in lines]
+    texts = list(enumerate(" ".join(line) for line in lines + near))
+    # Each word stands in many lines, so that similar ones meet only where unlike ones do.
+    crowd = [(1000 + i, " ".join(pick.sample([w for line in lines for w in line[3:]], 40))) for i in range(200)]
+    gone = {r.doc_id for r in line_dedup.repeated_lines(docs_of(spark, texts + crowd)).collect()}
+    assert gone == set(range(60, 120))
