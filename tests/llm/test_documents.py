@@ -255,3 +255,9 @@ def test_similar_lines_are_found_among_many_that_share_their_words(spark):
     crowd = [(1000 + i, " ".join(pick.sample([w for line in lines for w in line[3:]], 40))) for i in range(200)]
     gone = {r.doc_id for r in line_dedup.repeated_lines(docs_of(spark, texts + crowd)).collect()}
     assert gone == set(range(60, 120))
+
+
+def test_equal_lines_without_spaces_or_with_few_words_are_found(spark):
+    lines = ["今日は天気がいいので散歩に行きました", "Internationale Zusammenarbeit", "ok"]
+    docs = docs_of(spark, [(1, "\n".join(lines)), (2, "\n".join(lines))])
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (2, 1)}
