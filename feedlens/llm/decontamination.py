@@ -3,7 +3,8 @@
 Texts become templates: numbers, units and names give way to typed placeholders. Windows of
 template words are looked up by hash among those of the benchmark. A re-parameterised item
 changes its values alike throughout, so a window only counts when its slots agree with the
-replacement that most windows of the same document and item show.
+replacement that most windows of the same occurrence show: windows that lie about as far apart
+in the text as in the item.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAST_LITERALS = 2
 # Benchmark text that tasks hold at once; a larger benchmark is looked up part by part.
 PART_CHARS = 50_000_000
 ROWS_AT_ONCE = 2048
+# Words that may be put in or left out between two windows of one occurrence.
+DRIFT = 3
 
 UNITS = """
 mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilogram kilograms
@@ -77,6 +80,7 @@ class Benchmark:
         self.ids = [i for i, _ in items]
         self.values, shapes, self.kinds, ends = templates(pa.array([t for _, t in items], pa.string()))
         hashes, stops = run_hashes(shapes, ends, WINDOW)
+        self.starts = ends[:-1]
         counts = np.diff(stops)
         item = np.repeat(np.arange(len(items)), counts)
         place = np.repeat(ends[:-1] - stops[:-1], counts) + np.arange(len(hashes))
@@ -100,7 +104,16 @@ class Benchmark:
         row = np.searchsorted(stops, window, "right") - 1
         hits = pd.DataFrame({"row": row, "item": self.item[match], "place": self.place[match]})
         hits["from"] = window - stops[row] + ends[row]
-        length = np.minimum(np.diff(ends)[row], WINDOW)
+        # An occurrence begins about where its windows say that the item does; a gap ends it.
+        hits["begin"] = hits["from"] - (hits["place"] - self.starts[hits["item"]])
+        hits = hits.sort_values(["row", "item", "begin", "from"], ignore_index=True)
+        same = (hits[["row", "item"]] == hits[["row", "item"]].shift()).all(axis=1) & (hits["begin"].diff() <= DRIFT)
+        hits["copy"] = (~same).cumsum()
+        # Words put into an item tear its windows apart, so all of a text count together as well.
+        whole = hits.groupby(["row", "item"])["copy"].agg(["min", "max"]).reset_index()
+        whole = hits.merge(whole[whole["min"] < whole["max"]], on=["row", "item"])
+        hits = pd.concat([hits, whole.assign(copy=-whole["min"])[hits.columns]], ignore_index=True)
+        length = np.minimum(np.diff(ends)[hits["row"]], WINDOW)
         slots = []
         for k in range(WINDOW):
             inside = np.flatnonzero(length > k)
@@ -110,8 +123,7 @@ class Benchmark:
                 pd.DataFrame(
                     {
                         "hit": slot,
-                        "row": part["row"].to_numpy(),
-                        "item": part["item"].to_numpy(),
+                        "copy": part["copy"].to_numpy(),
                         "asked": self.values[part["place"].to_numpy() + k],
                         "given": values[part["from"].to_numpy() + k],
                     }
@@ -119,19 +131,20 @@ class Benchmark:
             )
         slots = pd.concat(slots)
         if len(slots):
-            # The usual replacement of each value of an item in a text; the smallest of ties.
-            uses = slots.groupby(["row", "item", "asked", "given"]).size().rename("uses").reset_index()
-            usual = uses.sort_values(["uses", "given"], ascending=[False, True]).drop_duplicates(["row", "item", "asked"])
-            slots = slots.merge(usual, on=["row", "item", "asked"], suffixes=("", "_usual"))
+            # The usual replacement of each value in an occurrence; the smallest of ties.
+            uses = slots.groupby(["copy", "asked", "given"]).size().rename("uses").reset_index()
+            usual = uses.sort_values(["uses", "given"], ascending=[False, True]).drop_duplicates(["copy", "asked"])
+            slots = slots.merge(usual, on=["copy", "asked"], suffixes=("", "_usual"))
             odd = slots.loc[slots["given"] != slots["given_usual"], "hit"].unique()
             changed = slots.loc[slots["given"] != slots["asked"], "hit"].unique()
             hits["changed"] = np.isin(np.arange(len(hits)), changed)
             hits = hits[~np.isin(np.arange(len(hits)), odd)]
         else:
             hits["changed"] = False
-        found = hits.groupby(["row", "item"]).agg(held=("place", "nunique"), changed=("changed", "any")).reset_index()
+        found = hits.groupby(["row", "item", "copy"]).agg(held=("place", "nunique"), changed=("changed", "any")).reset_index()
         found["covered"] = found["held"] / self.windows[found["item"]]
-        return found
+        # The best occurrence speaks for the text, of equal ones a plain copy.
+        return found.sort_values(["covered", "changed"], ascending=[False, True]).drop_duplicates(["row", "item"])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:

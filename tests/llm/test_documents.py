@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -261,3 +262,21 @@ def test_equal_lines_without_spaces_or_with_few_words_are_found(spark):
     lines = ["今日は天気がいいので散歩に行きました", "Internationale Zusammenarbeit", "ok"]
     docs = docs_of(spark, [(1, "\n".join(lines)), (2, "\n".join(lines))])
     assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (2, 1)}
+
+
+def leaks_of(texts, items):
+    held = decontamination.Benchmark(list(enumerate(items)))
+    found = held.find(pa.array(texts))
+    found = found[found["covered"] >= decontamination.LEAST_SHARE]
+    return sorted(zip(found["row"].tolist(), found["item"].tolist(), (~found["changed"].astype(bool)).tolist(), strict=True))
+
+
+def test_each_occurrence_of_an_item_has_its_own_values():
+    item = "a shop sells 12 red apples and 7 green pears for 5 dollars so how many fruits are left after 3 were eaten"
+    # Ties between the copies fall to different ones for different values.
+    sheets = []
+    for first in range(20, 60):
+        other = item.replace("12", str(first)).replace("7", str(first + 41)).replace("5", str(first + 83)).replace("3", str(first + 127))
+        sheets.append(f"{item} . {other}")
+        sheets.append(f"{other} . {other} . {item}")
+    assert leaks_of(sheets, [item]) == [(i, 0, True) for i in range(len(sheets))]
