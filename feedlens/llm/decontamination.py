@@ -45,10 +45,11 @@ LITERAL, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
 
 
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The template words of each text: (word hashes, template hashes, kinds, ends).
+    """The template words of each text: (word hashes, kinds, kinds with names at starts, ends).
 
-    A name is a word that starts with a capital letter but no sentence; words all in capitals
-    are ordinary ones, so that shouted copies are found. Signs around words are dropped.
+    A name is a word that starts with a capital letter. At the start of a sentence it may also be
+    an ordinary word, so there are two readings. Words all in capitals are ordinary ones, so that
+    shouted copies are found. Signs around words are dropped.
     """
     codes, vocabulary, ends = split_words(texts)
     words = pa.array(vocabulary, pa.string())
@@ -65,12 +66,23 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     starts = np.ones(len(codes), bool)
     starts[1:] = closes[codes[:-1]]
     starts[ends[:-1][np.diff(ends) > 0]] = True
-    kinds = kind[codes]
-    kinds[(kinds == LITERAL) & capital[codes] & ~starts] = NAME_SLOT
+    named = kind[codes]
+    named[(named == LITERAL) & capital[codes]] = NAME_SLOT
+    kinds = np.where((named == NAME_SLOT) & starts, LITERAL, named)
     kept = ~empty[codes]
     ends = np.concatenate([[0], np.cumsum(kept)])[ends]
-    values, kinds = hashes[codes][kept], kinds[kept]
-    return values, np.where(kinds == LITERAL, values, kinds.astype(np.uint64)), kinds, ends
+    return hashes[codes][kept], kinds[kept], named[kept], ends
+
+
+def shapes(values: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """A hash for each template word: of the word itself, or of what its slot takes."""
+    return np.where(kinds == LITERAL, values, kinds.astype(np.uint64))
+
+
+def literals(kinds: np.ndarray, place: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """How many ordinary words the windows at ``place`` have."""
+    padded = np.concatenate([kinds == LITERAL, np.zeros(WINDOW, bool)])
+    return sum((padded[place + k] & (length > k)).astype(int) for k in range(WINDOW))
 
 
 class Benchmark:
@@ -78,31 +90,41 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.ids = [i for i, _ in items]
-        self.values, shapes, self.kinds, ends = templates(pa.array([t for _, t in items], pa.string()))
-        hashes, stops = run_hashes(shapes, ends, WINDOW)
+        self.values, kinds, named, ends = templates(pa.array([t for _, t in items], pa.string()))
+        self.kinds = np.stack([kinds, named])
+        readings = [run_hashes(shapes(self.values, k), ends, WINDOW) for k in self.kinds]
+        stops = readings[0][1]
         self.starts = ends[:-1]
         counts = np.diff(stops)
         item = np.repeat(np.arange(len(items)), counts)
-        place = np.repeat(ends[:-1] - stops[:-1], counts) + np.arange(len(hashes))
-        padded = np.concatenate([self.kinds == LITERAL, np.zeros(WINDOW, bool)])
+        place = np.repeat(ends[:-1] - stops[:-1], counts) + np.arange(len(item))
         length = np.minimum(np.diff(ends)[item], WINDOW)
-        literals = sum((padded[place + k] & (length > k)).astype(int) for k in range(WINDOW))
-        kept = np.flatnonzero(literals >= LEAST_LITERALS)
-        order = kept[np.argsort(hashes[kept], kind="stable")]
-        self.hashes, self.item, self.place = hashes[order], item[order], place[order]
-        self.windows = np.bincount(self.item, minlength=len(items))
+        telling = literals(kinds, place, length) >= LEAST_LITERALS
+        self.windows = np.bincount(item[telling], minlength=len(items))
+        # With a name at its start, a window may have one ordinary word less.
+        second = telling & (readings[0][0] != readings[1][0]) & (literals(named, place, length) >= LEAST_LITERALS - 1)
+        kept = np.concatenate([np.flatnonzero(telling), np.flatnonzero(second)])
+        reading = np.repeat([0, 1], [telling.sum(), second.sum()])
+        hashes = np.where(reading == 0, readings[0][0][kept], readings[1][0][kept])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.reading = hashes[order], reading[order]
+        self.item, self.place = item[kept[order]], place[kept[order]]
 
     def find(self, texts: pa.Array) -> pd.DataFrame:
         """Items that texts contain: row, item, covered, same_values."""
-        values, shapes, kinds, ends = templates(texts)
-        hashes, stops = run_hashes(shapes, ends, WINDOW)
+        values, kinds, named, ends = templates(texts)
+        hashes, stops = run_hashes(shapes(values, kinds), ends, WINDOW)
+        second, _ = run_hashes(shapes(values, named), ends, WINDOW)
+        # Windows that can be read in two ways are looked up twice.
+        source = np.concatenate([np.arange(len(hashes)), np.flatnonzero(hashes != second)])
+        hashes = np.concatenate([hashes, second[hashes != second]])
         low = np.searchsorted(self.hashes, hashes, "left")
         at = np.flatnonzero((low < len(self.hashes)) & (self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes))
         count = np.searchsorted(self.hashes, hashes[at], "right") - low[at]
-        window = np.repeat(at, count)
+        window = np.repeat(source[at], count)
         match = np.repeat(low[at] - np.cumsum(count) + count, count) + np.arange(len(window))
         row = np.searchsorted(stops, window, "right") - 1
-        hits = pd.DataFrame({"row": row, "item": self.item[match], "place": self.place[match]})
+        hits = pd.DataFrame({"row": row, "item": self.item[match], "place": self.place[match], "reading": self.reading[match]})
         hits["from"] = window - stops[row] + ends[row]
         # An occurrence begins about where its windows say that the item does; a gap ends it.
         hits["begin"] = hits["from"] - (hits["place"] - self.starts[hits["item"]])
@@ -117,7 +139,7 @@ class Benchmark:
         slots = []
         for k in range(WINDOW):
             inside = np.flatnonzero(length > k)
-            slot = inside[self.kinds[hits["place"].to_numpy()[inside] + k] != LITERAL]
+            slot = inside[self.kinds[hits["reading"].to_numpy()[inside], hits["place"].to_numpy()[inside] + k] != LITERAL]
             part = hits.iloc[slot]
             slots.append(
                 pd.DataFrame(

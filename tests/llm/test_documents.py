@@ -280,3 +280,9 @@ def test_each_occurrence_of_an_item_has_its_own_values():
         sheets.append(f"{item} . {other}")
         sheets.append(f"{other} . {other} . {item}")
     assert leaks_of(sheets, [item]) == [(i, 0, True) for i in range(len(sheets))]
+
+
+def test_changed_names_at_sentence_starts_are_found():
+    item = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    texts = [item.replace("Tom", "Ann"), "Once more: " + item, item.replace("Tom", "Ann").replace("apples", "boats")]
+    assert leaks_of(texts, [item]) == [(0, 0, False), (1, 0, True)]
