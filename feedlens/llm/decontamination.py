@@ -5,6 +5,9 @@ template words are looked up by hash among those of the benchmark. A re-paramete
 changes its values alike throughout, so a window only counts when its slots agree with the
 replacement that most windows of the same occurrence show: windows that lie about as far apart
 in the text as in the item.
+
+Items that templates say too little about, such as sums and very short questions, are looked up
+word by word with their values.
 """
 
 from __future__ import annotations
@@ -74,6 +77,15 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return hashes[codes][kept], kinds[kept], named[kept], ends
 
 
+def plain_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with their values, and of signs that stand alone: (hashes, ends)."""
+    codes, vocabulary, ends = split_words(texts)
+    words = pa.array(vocabulary, pa.string())
+    core = pc.replace_substring_regex(words, EDGES, "")
+    tokens = pc.utf8_lower(pc.if_else(pc.equal(core, ""), words, core))
+    return hash_words(tokens.to_numpy(zero_copy_only=False))[codes], ends
+
+
 def shapes(values: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """A hash for each template word: of the word itself, or of what its slot takes."""
     return np.where(kinds == LITERAL, values, kinds.astype(np.uint64))
@@ -109,6 +121,36 @@ class Benchmark:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.reading = hashes[order], reading[order]
         self.item, self.place = item[kept[order]], place[kept[order]]
+        # For each window length, the plain windows of items that have too few template windows.
+        tokens, ends = plain_tokens(pa.array([t for _, t in items], pa.string()))
+        sizes = np.diff(ends)
+        self.plain_windows = np.maximum(sizes - WINDOW + 1, 1)
+        unclear = (self.windows < counts) | (sizes < WINDOW)
+        self.plain = {}
+        for size in range(1, WINDOW + 1):
+            hashes, stops = run_hashes(tokens, ends, size)
+            item = np.repeat(np.arange(len(items)), np.diff(stops))
+            kept = np.flatnonzero(unclear[item] & (np.minimum(sizes[item], WINDOW) == size))
+            if len(kept):
+                order = kept[np.argsort(hashes[kept], kind="stable")]
+                self.plain[size] = hashes[order], item[order], order
+
+    def find_plain(self, texts: pa.Array) -> pd.DataFrame:
+        """Items that texts contain with all their values: row, item, held, changed, covered."""
+        tokens, ends = plain_tokens(texts) if self.plain else (None, None)
+        found = [pd.DataFrame({"row": [], "item": [], "place": []}, dtype="int64")]
+        for size, (known, item, place) in self.plain.items():
+            hashes, stops = run_hashes(tokens, ends, size)
+            low = np.searchsorted(known, hashes, "left")
+            count = np.searchsorted(known, hashes, "right") - low
+            at = np.flatnonzero(count)
+            low, count = low[at], count[at]
+            window = np.repeat(at, count)
+            match = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(window))
+            row = np.searchsorted(stops, window, "right") - 1
+            found.append(pd.DataFrame({"row": row, "item": item[match], "place": place[match]}))
+        held = pd.concat(found).groupby(["row", "item"]).agg(held=("place", "nunique")).reset_index()
+        return held.assign(changed=False, covered=held["held"] / self.plain_windows[held["item"]])
 
     def find(self, texts: pa.Array) -> pd.DataFrame:
         """Items that texts contain: row, item, covered, same_values."""
@@ -165,6 +207,7 @@ class Benchmark:
             hits["changed"] = False
         found = hits.groupby(["row", "item", "copy"]).agg(held=("place", "nunique"), changed=("changed", "any")).reset_index()
         found["covered"] = found["held"] / self.windows[found["item"]]
+        found = pd.concat([found.drop(columns="copy"), self.find_plain(texts)], ignore_index=True)
         # The best occurrence speaks for the text, of equal ones a plain copy.
         return found.sort_values(["covered", "changed"], ascending=[False, True]).drop_duplicates(["row", "item"])
 
@@ -175,8 +218,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item counts as contained
     when at least ``least_share`` of its windows of five template words are in the document;
     ``same_values`` tells a plain copy from one with other numbers, names or units. Items
-    shorter than a window match only a document that holds nothing else; items without
-    ordinary words, null and empty texts match nothing. Repeated rows repeat their result.
+    shorter than a window, or with windows of hardly any ordinary words, also count where their
+    words stand with the same values. Null and empty texts match nothing. Repeated rows repeat their result.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = math.ceil(size / PART_CHARS) or 1
@@ -193,7 +236,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for first in range(0, whole.num_rows if len(held.hashes) else 0, ROWS_AT_ONCE):
+                for first in range(0, whole.num_rows if len(held.hashes) or held.plain else 0, ROWS_AT_ONCE):
                     batch = whole.slice(first, ROWS_AT_ONCE)
                     found = held.find(batch.column(1))
                     found = found[found["covered"] >= least_share]

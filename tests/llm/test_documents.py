@@ -286,3 +286,9 @@ def test_changed_names_at_sentence_starts_are_found():
     item = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
     texts = [item.replace("Tom", "Ann"), "Once more: " + item, item.replace("Tom", "Ann").replace("apples", "boats")]
     assert leaks_of(texts, [item]) == [(0, 0, False), (1, 0, True)]
+
+
+def test_short_items_and_sums_are_found_as_they_are():
+    items = ["12 * 7 + 30 = ?", "Who wrote Hamlet?", None, ""]
+    texts = ["Work out 12 * 7 + 30 = ? and go on.", "They asked: who wrote Hamlet? Nobody knew it then.", "12 / 7 + 31 = ? Who wrote Macbeth?", None]
+    assert leaks_of(texts, items) == [(0, 0, True), (1, 1, True)]
