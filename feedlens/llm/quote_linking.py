@@ -1,8 +1,9 @@
 """Turn messages that quote each other into conversations without quotes.
 
 Lines that start with ``>`` quote another message, ``> >`` one that was quoted there. A
-message answers the one whose words it quotes at the first level. Quoted sentences are
-normalised, hashed and joined to the sentences that messages say themselves.
+message answers the one whose words it quotes at the first level, or at the next one that is
+known where that message is missing. Quoted sentences are normalised, hashed and joined to the
+sentences that messages say themselves, in the same conversation or in another.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.sizing import broadcast_if_small
 from feedlens.plans.storage import stage
 
 # Quote marks at the start of a line, with or without spaces between them.
@@ -23,10 +25,10 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
 
 
-def text_at_level(text: Column, level: int) -> Column:
+def text_at_level(text: Column, level: int | Column) -> Column:
     """The lines of ``text`` quoted ``level`` times, without their marks."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda x: quote_level(x) == level)
-    if level == 0:
+    if isinstance(level, int) and level == 0:
         lines = F.filter(lines, lambda x: ~x.rlike(INTRODUCTION))
     return F.trim(F.array_join(F.transform(lines, lambda x: F.regexp_replace(x, MARKS, "")), "\n"))
 
@@ -61,13 +63,15 @@ def thread_starts(replies: DataFrame) -> DataFrame:
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
-    """Link each message to the one it quotes: conv_id, turn, role, text, reply_to, thread, quotes.
+    """Link each message to the one it quotes: conv_id, turn, role, text, reply_to, thread, quotes, reply_conv.
 
     ``messages`` has conv_id, turn (its place in time), role and text. ``text`` comes back
-    without quotes and lines that introduce them. ``reply_to`` is the earlier turn of the
-    same conversation that first said most of the sentences quoted at the first level (the
-    latest of ties), null where nothing is quoted or found. ``thread`` is the turn that the
-    chain of replies started from: ordered by conv_id, thread and turn, every reply follows
+    without quotes and lines that introduce them. ``reply_to`` is the turn that first said most
+    of the sentences quoted at the shallowest level of which any is found (the latest of ties),
+    null where nothing is quoted or found; ``reply_conv`` is its conversation. Sentences that no
+    earlier turn of the same conversation said are looked up in all others, where the one with
+    the smallest conv_id stands for all that said them. ``thread`` is the turn of the same
+    conversation that the chain of replies started from: ordered by conv_id, thread and turn, every reply follows
     what it answers. ``quotes`` counts the quoted lines. Messages with a null conv_id or turn
     are kept but not linked; a null text counts as empty; repeated rows are linked alike.
     """
@@ -76,7 +80,6 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         "turn",
         "role",
         text_at_level(F.col("text"), 0).alias("text"),
-        text_at_level(F.col("text"), 1).alias("quoted"),
         F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: quote_level(x) > 0)).alias("quotes"),
     )
     said = (
@@ -84,20 +87,43 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         .groupBy("conv_id", "passage")
         .agg(F.min("turn").alias("source"))
     )
-    asked = parted.filter("quoted != ''").select("conv_id", "turn", F.explode(passages(F.col("quoted"))).alias("passage"))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    levels = F.array_distinct(F.filter(F.transform(lines, quote_level), lambda level: level > 0))
+    asked = (
+        messages.select("conv_id", "turn", "text", F.explode(levels).alias("level"))
+        .select("conv_id", "turn", "level", F.explode(passages(text_at_level(F.col("text"), F.col("level")))).alias("passage"))
+        .filter("conv_id IS NOT NULL AND turn IS NOT NULL")
+        .distinct()
+    )
+    looked = stage(
+        asked.join(said, ["conv_id", "passage"], "left").withColumn("source", F.when(F.col("source") < F.col("turn"), F.col("source"))),
+        "quoted-sentences",
+    )
+    missing = looked.filter("source IS NULL").drop("source")
+    place = F.struct("conv_id", F.col("source").alias("turn"))
+    elsewhere = (
+        said.filter("conv_id IS NOT NULL AND source IS NOT NULL")
+        .join(broadcast_if_small(missing.select("passage").distinct()), "passage", "left_semi")
+        .groupBy("passage")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    )
+    # The quoting conversation may itself be the first to hold the sentence.
+    other = F.when(F.col("first.conv_id") != F.col("conv_id"), F.col("first")).otherwise(F.col("last"))
+    outside = missing.join(elsewhere, "passage").withColumn("at", other).filter("at.conv_id != conv_id")
+    found = looked.filter("source IS NOT NULL").select("conv_id", "turn", "level", F.lit(True).alias("inside"), place.alias("at"))
+    found = found.union(outside.select("conv_id", "turn", "level", F.lit(False), "at"))
+    best = F.max(F.struct(-F.col("level"), "inside", "held", "at.turn", "at.conv_id"))
     replies = stage(
-        asked.distinct()
-        .join(said, ["conv_id", "passage"])
-        .filter("source < turn")
-        .groupBy("conv_id", "turn", "source")
+        found.groupBy("conv_id", "turn", "level", "inside", "at")
         .agg(F.count("*").alias("held"))
         .groupBy("conv_id", "turn")
-        .agg(F.max(F.struct("held", "source"))["source"].alias("reply_to")),
+        .agg(best.alias("best"))
+        .select("conv_id", "turn", F.col("best.turn").alias("reply_to"), F.col("best.conv_id").alias("reply_conv")),
         "replies",
     )
-    threads = thread_starts(replies)
+    threads = thread_starts(replies.filter("reply_conv = conv_id"))
     return (
         parted.join(replies, ["conv_id", "turn"], "left")
         .join(threads, ["conv_id", "turn"], "left")
-        .select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"), "quotes")
+        .select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"), "quotes", "reply_conv")
     )

@@ -292,3 +292,18 @@ def test_short_items_and_sums_are_found_as_they_are():
     items = ["12 * 7 + 30 = ?", "Who wrote Hamlet?", None, ""]
     texts = ["Work out 12 * 7 + 30 = ? and go on.", "They asked: who wrote Hamlet? Nobody knew it then.", "12 / 7 + 31 = ? Who wrote Macbeth?", None]
     assert leaks_of(texts, items) == [(0, 0, True), (1, 1, True)]
+
+
+def test_deeper_quotes_and_other_conversations_are_linked(spark):
+    # A made-up exchange.
+    turns = [
+        (1, 0, "a", "The train leaves at nine."),
+        (1, 2, "c", "> This message is gone.\n> > The train leaves at nine.\nThanks."),
+        (1, 3, "a", ">> The train leaves at nine.\nRight."),
+        (2, 0, "b", "> The train leaves at nine.\nFrom which platform?"),
+        (2, 1, "b", "> Never said.\nHello?"),
+    ]
+    rows = quote_linking.reply_threads(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    found = {(r.conv_id, r.turn): (r.reply_conv, r.reply_to, r.thread) for r in rows}
+    assert found[1, 2] == found[1, 3] == (1, 0, 0)
+    assert found[2, 0] == (1, 0, 0) and found[2, 1] == (None, None, 1)
