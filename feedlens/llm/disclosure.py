@@ -4,7 +4,8 @@ Emails, IP addresses, card and phone numbers are found by pattern. Removing them
 enough when the words around them point to the same person: the corpus tells how much a word
 reveals. A word near a protected value discloses it by the share of the value's information
 that the word carries: pointwise mutual information over the information of the value. Words
-above a threshold are generalised to what they are, those close to certainty are removed.
+above a threshold are generalised to what they are, those close to certainty are removed,
+wherever they stand: a nickname reveals a person also in a text without the address.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-# Characters on either side of a value in which words may disclose it.
+# Characters on either side of a value from which the words that disclose it are learnt.
 REACH = 80
 # Different surroundings in which a word must stand by a value before it counts.
 LEAST_CONTEXTS = 3
@@ -82,12 +83,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     def context(span: Column) -> Column:
         start = F.greatest(span["start"] - REACH, F.lit(0))
+        # A space stands for the start or end of the text, so that words there count as whole.
+        first = F.when(start == 0, " ").otherwise("")
+        last = F.when(span["end"] + REACH >= F.length("text"), " ").otherwise("")
         return F.struct(
             F.lower(span["value"]).alias("value"),
-            start.alias("start"),
-            F.substring(F.col("text"), start + 1, span["start"] - start).alias("before"),
-            span["end"].alias("end"),
-            F.substring(F.col("text"), span["end"] + 1, F.lit(REACH)).alias("after"),
+            F.concat(first, F.substring(F.col("text"), start + 1, span["start"] - start)).alias("before"),
+            F.concat(F.substring(F.col("text"), span["end"] + 1, F.lit(REACH)), last).alias("after"),
         )
 
     return found.withColumn("contexts", F.transform(F.concat(*KINDS), context)).drop("text")
@@ -98,29 +100,19 @@ def plain_word(word: Column) -> Column:
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Words that give away the value beside them: doc_id, text_id, start, end, word, disclosure.
+    """All words of ``docs`` that give away a value: doc_id, text_id, start, end, word, disclosure.
 
-    Counts cover all of ``docs``. Repeated surroundings count once, so copies of a document
+    Which words do is learnt beside the values. Counts cover all of ``docs``. Repeated surroundings count once, so copies of a document
     do not make its words look telling.
     """
-    around = found.select("doc_id", "text_id", F.explode("contexts").alias("c")).select(
-        "doc_id", "text_id", "c.value", F.xxhash64("c.before", "c.after").alias("context"),
-        F.explode(
-            F.array(
-                F.struct(F.col("c.start").alias("at"), F.col("c.before").alias("side")),
-                F.struct(F.col("c.end").alias("at"), F.col("c.after").alias("side")),
-            )
-        ).alias("s"),
+    around = found.select(F.explode("contexts").alias("c")).select(
+        "c.value", F.xxhash64("c.before", "c.after").alias("context"), F.explode(F.array("c.before", "c.after")).alias("side")
     )
     # Whole words only: what touches the edge of the reach or the value itself is left out.
-    words = F.filter(_spans(F.col("s.side"), r"\S+", lambda m: F.lit(True)), lambda w: (w["start"] > 0) & (w["end"] < F.length("s.side")))
+    words = F.filter(_spans(F.col("side"), r"\S+", lambda m: F.lit(True)), lambda w: (w["start"] > 0) & (w["end"] < F.length("side")))
     near = stage(
-        around.select("doc_id", "text_id", "value", "context", "s.at", F.explode(words).alias("w"))
-        .select(
-            "doc_id", "text_id", "value", "context",
-            (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"),
-            plain_word(F.col("w.value")).alias("word"),
-        )
+        around.select("value", "context", F.explode(words).alias("w"))
+        .select("value", "context", plain_word(F.col("w.value")).alias("word"))
         .filter("word != ''"),
         "words-near-values",
     )
@@ -142,8 +134,18 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
         .select("value", "word", (mutual / information).alias("disclosure"))
         .filter(F.col("disclosure") >= GENERALISE_FROM)
     )
-    return near.join(telling, ["value", "word"]).groupBy("doc_id", "text_id", "start", "end", "word").agg(
-        F.max("disclosure").alias("disclosure")
+    telling = stage(telling.groupBy("word").agg(F.max("disclosure").alias("disclosure")), "telling-words")
+    # Between two parts stands one character, so the parts before a word tell where it starts.
+    parts = F.split("text", r"\s")
+    before = F.array_join(F.slice(parts, F.lit(1), F.col("place")), " ")
+    start = F.length(before) + F.when(F.col("place") > 0, 1).otherwise(0)
+    return (
+        docs.select("doc_id", "text", F.posexplode(parts).alias("place", "part"))
+        .withColumn("word", plain_word(F.col("part")))
+        .join(broadcast_if_small(telling), "word")
+        .select("doc_id", F.xxhash64("text").alias("text_id"), start.alias("start"), F.length("part").alias("size"), "word", "disclosure")
+        .select("doc_id", "text_id", "start", (F.col("start") + F.col("size")).alias("end"), "word", "disclosure")
+        .distinct()
     )
 
 
@@ -151,7 +153,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """Everything to hide in ``docs`` (doc_id, text): doc_id, text_id, an array for each kind, and
     ``term``, the disclosing words as (start, end, value, disclosure) in order.
 
-    One row per row of ``docs``; texts without personal data have empty arrays.
+    One row per row of ``docs``; texts without any have empty arrays.
     """
     found = stage(find_personal_data(docs), "personal-data")
     span = F.struct("start", "end", F.col("word").alias("value"), "disclosure")

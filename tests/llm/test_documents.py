@@ -307,3 +307,13 @@ def test_deeper_quotes_and_other_conversations_are_linked(spark):
     found = {(r.conv_id, r.turn): (r.reply_conv, r.reply_to, r.thread) for r in rows}
     assert found[1, 2] == found[1, 3] == (1, 0, 0)
     assert found[2, 0] == (1, 0, 0) and found[2, 1] == (None, None, 1)
+
+
+def test_words_that_give_a_value_away_are_hidden_everywhere(spark):
+    # The address and the nickname are made up.
+    texts = [(i, f"zorro z@mail.example {WORDS[i]} {WORDS[i + 1]} soon") for i in range(5)]
+    texts += [(5, "é 😀\n at home " * 30 + "\t(Zorro), again"), (6, "write to someone at home soon " * 40)]
+    docs = docs_of(spark, texts)
+    cleaned = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert not any("zorro" in text.lower() for text in cleaned.values())
+    assert cleaned[5].startswith(texts[5][1][:300]) and cleaned[5].endswith("\t again") and cleaned[6] == texts[6][1]
