@@ -14,7 +14,10 @@ from feedlens.llm import (
     exact_dedup,
     jaccard_join,
     line_dedup,
+    minhash_dedup,
     quality_model,
+    resampling,
+    token_alignment,
     url_filter,
     warc_archive,
 )
@@ -34,8 +37,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +128,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(base, 256).alias("base_sha256"),
         disclosure.span_list(*disclosure.KINDS, "term").alias("spans"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how the tokens of two tokenizers correspond."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.tokenizer_alignment(_table(spark, tables_dir, "documents"), *files)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the tenth of the documents that is drawn to resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its group of near copies and whether it stays."""
+    return minhash_dedup.minhash_duplicates(_table(spark, tables_dir, "documents"))
