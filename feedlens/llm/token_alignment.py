@@ -22,11 +22,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.sizing import broadcast_if_small
+from feedlens.llm.byte_bpe import SPLIT_PATTERN, pieces
 from feedlens.llm.sparse import Rows, product, product_sizes
 from feedlens.plans.storage import stage
 
@@ -35,17 +36,32 @@ ROWS_AT_ONCE = 256
 PAIR = 1 << 24
 
 
-class Vocabulary(NamedTuple):
-    """The bytes of each id, their number, and the id's digits before a comma, a bar or a semicolon."""
+class ByteLevel:
+    """A byte-level BPE read from its JSON file: ids of texts, and the bytes of each id.
 
-    bytes: list[bytes]
-    lengths: np.ndarray
-    written: list[str]
+    Merges are tried in the order of the file, which is what ranks say to the tiktoken library; it
+    gives the same ids as the file's own library in a fraction of the time.
+    """
 
-    @classmethod
-    def of(cls, tokens: list[bytes]) -> Vocabulary:
-        written = [f"{i}{sign}" for i in range(len(tokens)) for sign in (",", "|", ";")]
-        return cls(tokens, np.array([len(t) for t in tokens]), written)
+    def __init__(self, file: bytes):
+        model = json.loads(file)["model"]
+        letters = byte_letters()
+        spelled = lambda token: bytes(map(letters.__getitem__, token))
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        ranked = [*(bytes([b]) for b in letters.values()), *(spelled(a + b) for a, b in merges)]
+        if len(set(ranked)) != len(ranked):
+            raise ValueError("two merges give the same token")
+        ids = {spelled(t): i for t, i in model["vocab"].items() if all(c in letters for c in t)}
+        self.ids = np.array([ids[token] for token in ranked])
+        self.bytes = [b""] * (max(model["vocab"].values()) + 1)
+        for token in ranked:
+            self.bytes[ids[token]] = token
+        ranks = {token: rank for rank, token in enumerate(ranked)}
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        found = [self.encoding.encode_ordinary(piece) for piece in pieces(text)]
+        return self.ids[np.array([rank for ranks in found for rank in ranks] if len(found) > 1 else found[0], np.int64)]
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,26 +74,45 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@lru_cache(maxsize=1)
-def _byte_level(model: bytes) -> tuple[tokenizers.Tokenizer, Vocabulary]:
-    tokenizer = tokenizers.Tokenizer.from_buffer(model)
-    tokenizer.encode_special_tokens = True
-    letters = byte_letters()
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for token, i in json.loads(model)["model"]["vocab"].items():
-        tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return tokenizer, Vocabulary.of(tokens)
+class Pieces:
+    """A sentencepiece model with byte fallback: ids of texts, and the bytes of each id."""
 
+    def __init__(self, file: bytes):
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=file)
 
-@lru_cache(maxsize=1)
-def _pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, Vocabulary]:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        def spelled(piece: str) -> bytes:
+            byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
+            return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
+
+        self.bytes = [spelled(self.processor.id_to_piece(i)) for i in range(len(self.processor))]
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.processor.encode(text), np.int64)
 
-    def spelled(piece: str) -> bytes:
-        byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
-        return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
-    return processor, Vocabulary.of([spelled(processor.id_to_piece(i)) for i in range(len(processor))])
+class Tokenizers:
+    """Both tokenizers, with the lengths of their tokens and the digits of their ids."""
+
+    def __init__(self, byte_level_file: bytes, piece_file: bytes):
+        self.a, self.b = ByteLevel(byte_level_file), Pieces(piece_file)
+        self.lengths = [np.array([len(t) for t in side.bytes]) for side in (self.a, self.b)]
+        # Each id of A, then each of B, before a comma, a bar and a semicolon.
+        sizes = [len(side.bytes) for side in (self.a, self.b)]
+        self.written = [f"{i}{sign}" for size in sizes for i in range(size) for sign in ",|;"]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of A and B for ``text`` after a space; None without text or where either changes its bytes."""
+        if not text:
+            return None
+        whole = (" " + text).encode()
+        both = self.a.encode(" " + text), self.b.encode(text)
+        kept = all(b"".join(map(s.bytes.__getitem__, i.tolist())) == whole for s, i in zip((self.a, self.b), both, strict=True))
+        return both if kept else None
+
+
+@lru_cache(maxsize=1)
+def load_tokenizers(byte_level_file: bytes, piece_file: bytes) -> Tokenizers:
+    return Tokenizers(byte_level_file, piece_file)
 
 
 class Alignment(NamedTuple):
@@ -104,21 +139,22 @@ class Alignment(NamedTuple):
         one_each = lambda group: Rows(np.arange(len(group) + 1), group, groups)
         return one_each(self.group_a), one_each(self.group_b).transposed()
 
-    def written(self, a: Vocabulary, b: Vocabulary) -> str:
+    def written(self, tokenizers: Tokenizers) -> str:
         """All groups in order: ids of A, a bar, ids of B, with a semicolon between groups."""
         order = np.argsort(np.concatenate([2 * self.group_a, 2 * self.group_b + 1]), kind="stable")
         last_a = np.diff(self.group_a, append=-1) != 0
         last_b = np.diff(self.group_b, append=-1) != 0
-        codes = np.concatenate([3 * self.a + last_a, 3 * self.b + 2 * last_b])[order].tolist()
-        side = (order >= len(self.a)).tolist()
-        return "".join([(b if of_b else a).written[code] for code, of_b in zip(codes, side, strict=True)])[:-1]
+        codes = np.concatenate([3 * self.a + last_a, 3 * (self.b + len(tokenizers.a.bytes)) + 2 * last_b])[order]
+        return "".join(map(tokenizers.written.__getitem__, codes.tolist()))[:-1]
 
 
 def align(a: np.ndarray, b: np.ndarray, lengths_a: np.ndarray, lengths_b: np.ndarray) -> Alignment:
     """Align token ids ``a`` and ``b``, which cover the same bytes in order, given each token's bytes."""
     over_a, over_b = Rows.from_lengths(lengths_a), Rows.from_lengths(lengths_b)
     link_a, link_b, _ = product(over_a, over_b.transposed())
-    both = np.intersect1d(over_a.ends[1:], over_b.ends[1:])
+    ended = np.zeros(over_a.width + 1, bool)
+    ended[over_a.ends] = True
+    both = over_b.ends[1:][ended[over_b.ends[1:]]]
     # A token belongs to the group that ends where it does, or after it.
     return Alignment(a, b, np.searchsorted(both, over_a.ends[1:]), np.searchsorted(both, over_b.ends[1:]), link_a, link_b)
 
@@ -137,19 +173,16 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     files = Path(byte_level_file).read_bytes(), Path(piece_file).read_bytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (byte_level, of_a), (pieces, of_b) = _byte_level(files[0]), _pieces(files[1])
+        tokenizers = load_tokenizers(*files)
 
         def describe(text: str) -> tuple:
-            whole = (" " + text).encode()
-            a = byte_level.encode(" " + text, add_special_tokens=False).ids
-            b = pieces.encode(text)
-            if not text or any(b"".join(map(v.bytes.__getitem__, ids)) != whole for ids, v in ((a, of_a), (b, of_b))):
+            tokens = tokenizers.encode(text)
+            if tokens is None:
                 return 0, 0, 0, 0, 0, "", np.zeros(0, np.int64)
-            a, b = np.array(a), np.array(b)
-            found = align(a, b, of_a.lengths[a], of_b.lengths[b])
-            digest = hashlib.sha256(found.written(of_a, of_b).encode()).hexdigest()
-            links = a[found.link_a] * PAIR + b[found.link_b]
-            return len(a), len(b), int(found.group_a[-1]) + 1, len(links), found.shared_count(), digest, links
+            found = align(*tokens, *(sizes[ids] for sizes, ids in zip(tokenizers.lengths, tokens, strict=True)))
+            digest = hashlib.sha256(found.written(tokenizers).encode()).hexdigest()
+            links = found.a[found.link_a] * PAIR + found.b[found.link_b]
+            return len(found.a), len(found.b), int(found.group_a[-1]) + 1, len(links), found.shared_count(), digest, links
 
         for whole in batches:
             for first in range(0, whole.num_rows, ROWS_AT_ONCE):

@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
+import tokenizers
 
 from feedlens.functions import sizing
 from feedlens.llm import token_alignment
@@ -22,14 +24,15 @@ def files():
 
 def aligned(texts, files):
     """What ``tokenizer_alignment`` returns, by comparing the byte ranges of all tokens of a text."""
-    (a_model, a_words), (b_model, b_words) = (
-        make(open(f, "rb").read()) for make, f in zip((token_alignment._byte_level, token_alignment._pieces), files, strict=True)
-    )
+    a_model = tokenizers.Tokenizer.from_file(files[0])
+    a_model.encode_special_tokens = True
+    b_model = sentencepiece.SentencePieceProcessor(model_file=files[1])
+    both = token_alignment.Tokenizers(*(open(f, "rb").read() for f in files))
     found, counts = [], Counter()
     for i, text in texts:
         text = text or ""
         sides = []
-        for ids, words in ((a_model.encode(" " + text, add_special_tokens=False).ids, a_words), (b_model.encode(text), b_words)):
+        for ids, words in ((a_model.encode(" " + text, add_special_tokens=False).ids, both.a), (b_model.encode(text), both.b)):
             ends = np.cumsum([len(words.bytes[t]) for t in ids]).tolist()
             sides.append([(e - len(words.bytes[t]), e, t) for e, t in zip(ends, ids, strict=True)])
             if not text or b"".join(words.bytes[t] for t in ids) != (" " + text).encode():
