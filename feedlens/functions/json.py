@@ -9,16 +9,21 @@ name, ``VOID`` for a JSON null and SQL NULL for a missing path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# JSON allows a key to repeat in an object; Spark takes such objects only under this setting.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def strict_json(text: Column | str) -> Column:
     """``text`` parsed as exactly one JSON value; NULL when anything else stands in it.
 
     The parser stops after the first complete value. So the text is parsed as the first of
-    two array elements, and the second, a hash of the text, must come out unharmed.
+    two array elements, and the second, a hash of the text, must come out unharmed. Of a key
+    that repeats in an object, the last value counts; the session is set to accept that.
     """
+    SparkSession.active().conf.set(REPEATED_KEYS, "true")
     text = F.col(text) if isinstance(text, str) else text
     mark = F.hex(F.xxhash64(text))
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))

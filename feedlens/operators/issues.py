@@ -13,10 +13,10 @@ Columns: stage, reason, source_id, subject, pos. Stages and reasons:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.posts import child_rows, fetch_summary
+from feedlens.operators.posts import child_rows, is_post_child, listing_children
 
 ISSUE_COLUMNS = ["stage", "reason", "source_id", "subject", "pos"]
 
@@ -52,5 +52,21 @@ def post_issues(log: DataFrame) -> DataFrame:
 
 
 def ingest_issues_of_log(log: DataFrame) -> DataFrame:
-    """Fetch and parse issues of a fetch log."""
-    return fetch_issues(fetch_summary(log)).unionByName(post_issues(log))
+    """Fetch and parse issues of a fetch log, each once, from one pass over its bodies."""
+    opened = log.select("fetch_id", "feed_url", F.col("body").isNull().alias("failed"), listing_children(F.col("body")).alias("kids"))
+    nowhere = F.lit(None).cast("int")
+
+    def issue(stage: str, reason: str, pos: Column = nowhere) -> Column:
+        return F.struct(F.lit(stage).alias("stage"), F.lit(reason).alias("reason"), pos.alias("pos"))
+
+    judged = F.transform("kids", lambda child, i: F.when(~is_post_child(child), i))
+    rejected = F.transform(F.array_compact(judged), lambda i: issue("parse", "invalid_post", i))
+    found = (
+        F.when(F.col("failed"), F.array(issue("fetch", "download_failed")))
+        .when(F.col("kids").isNull(), F.array(issue("parse", "invalid_feed")))
+        .otherwise(rejected)
+    )
+    rows = opened.select("fetch_id", "feed_url", F.inline(found))
+    return rows.select(
+        "stage", "reason", F.col("fetch_id").alias("source_id"), F.col("feed_url").alias("subject"), "pos"
+    ).distinct()

@@ -26,9 +26,15 @@ class FeedInputs:
         self.dir_name = dir_name
 
     @cached_property
-    def log(self) -> DataFrame:
+    def deliveries(self) -> DataFrame:
+        """The fetch log as it arrived: a fetch may be delivered several times."""
         return tables.fetch_log(self.spark, self.tables_dir)
 
+    @cached_property
+    def log(self) -> DataFrame:
+        """The fetch log with one row per fetch."""
+        return tables.distinct_fetches(self.spark, self.tables_dir)
+
     @cached_property
     def subscription_files(self) -> DataFrame:
         return tables.subscription_files(self.spark, self.tables_dir)
@@ -57,12 +63,12 @@ class FeedInputs:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """One row of parse counters per distinct fetch."""
-        return po.fetch_summary(self.log)
+        """One row of parse counters per fetch."""
+        return po.fetch_counters(self.log)
 
     @cached_property
     def valid_rows(self) -> DataFrame:
-        """Valid posts of every log row (repeated deliveries not yet removed)."""
+        """The valid posts of every fetch."""
         return po.valid_post_rows(self.log)
 
     @cached_property
@@ -76,14 +82,18 @@ class FeedInputs:
         return self.kinds_small and lines * max(kinds, 1) <= MAX_BROADCAST_ROWS
 
     def mention_ids(self, *keep: str, dictionary: DataFrame | None = None) -> DataFrame:
-        """Distinct (post, dictionary line) id pairs, carrying ``keep`` post columns."""
+        """(Post, dictionary line) id pairs, carrying ``keep`` post columns.
+
+        Each fetch stands in the log once, so each pair comes once as well.
+        """
         d = self.dictionary if dictionary is None else dictionary
-        return ent.mention_ids(self.valid_rows, d, *keep, small=self.dictionary_small)
+        return ent.detect(self.valid_rows, d, *keep, small=self.dictionary_small)
 
     def mentions(self, *keep: str, dictionary: DataFrame | None = None) -> DataFrame:
         """Distinct matches with entity names, carrying ``keep`` post columns."""
         d = self.dictionary if dictionary is None else dictionary
-        return ent.entities_detect(self.valid_rows, d, *keep, small=self.dictionary_small)
+        named = ent.with_names(self.mention_ids(*keep, dictionary=d), d, self.dictionary_small)
+        return named.select(*po.POST_KEY, *keep, "line_id", *ent.ENTITY)
 
     def count_by(self, *keys: str, dictionary: DataFrame | None = None) -> DataFrame:
         """Mentions per (keys..., entity_type, entity_name)."""

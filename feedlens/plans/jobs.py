@@ -6,7 +6,7 @@
   processing report out; returns the posts.
 * ``feed_entity_report`` - the whole job per subscription list: validate, resolve
   each feed to its logged response, parse once, statistics, ranking and issues.
-* ``posts_merge`` - one current row per post id.
+* ``posts_merge`` - one current row per post id, kept over many runs.
 
 Every output is written as a new version of its table (see ``storage``): a rerun
 after a stop leaves the same newest tables and no duplicates, and nothing is deleted.
@@ -14,17 +14,24 @@ after a stop leaves the same newest tables and no duplicates, and nothing is del
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators import daily_report as dr
 from feedlens.operators import entities as ent
 from feedlens.operators import issues as iss
 from feedlens.operators import posts as po
+from feedlens.operators import profiles as pf
 from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
 from feedlens.functions.sizing import broadcast_if_small, is_small
+from feedlens.operators.run_issues import ReportRuns
 from feedlens.plans.inputs import FeedInputs
+from feedlens.plans.part_tables import PartTable
 from feedlens.plans.storage import new_run_id, write_table
+from feedlens.plans.upserts import upsert_posts, upsert_subscriptions
 from feedlens.sources import dictionary as dic
 from feedlens.sources import subscriptions as subs
 
@@ -81,9 +88,6 @@ def run_posts_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 
 # ---- posts merge -----------------------------------------------------------------------------
 
-MERGED_COLUMNS = ["post_id", "fetch_id", "post_pos", "feed_url", "fetched_at", "title", "selftext", "copies"]
-
-
 def posts_merge(log: DataFrame) -> DataFrame:
     """One row per post id: the copy from the latest fetch, and how many parsed copies exist.
 
@@ -144,7 +148,13 @@ def post_edit_history(log: DataFrame) -> DataFrame:
 
 
 def run_posts_merge(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    return write_table(posts_merge(FeedInputs(spark, tables_dir).log), f"{out_dir}/posts", new_run_id())
+    """Take the log's posts into the tables under ``out_dir``, next to what earlier runs brought."""
+    return upsert_posts(FeedInputs(spark, tables_dir).log, out_dir)
+
+
+def run_subscriptions(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Take the uploaded lists into the table under ``out_dir``; return all current subscriptions."""
+    return upsert_subscriptions(FeedInputs(spark, tables_dir).subscription_files, out_dir)
 
 
 # ---- per-list job ---------------------------------------------------------------------------
@@ -262,6 +272,66 @@ def run_feed_entity_report(
     return write_table(ranking, f"{out_dir}/ranking", run)
 
 
+# ---- daily reports ---------------------------------------------------------------------------
+
+DAILY_REPORT = "run_date date, rank_no int, entity_type string, entity_name string, mentions long, previous_rank int"
+
+
+def _fetch_days(log: DataFrame) -> list[date]:
+    return [row.day for row in log.select(st.utc_date(F.col("fetched_at")).alias("day")).distinct().collect()]
+
+
+def daily_report(t: FeedInputs, k: int = 10) -> DataFrame:
+    """The first ``k`` ranks of each day's report, ties cut."""
+    if k <= 0:
+        raise ValueError(f"k must be a positive integer, got {k}")
+    ranking = dr.daily_ranking(t.subscription_files, t.log, t.dictionary, t.dictionary_small)
+    return ranking.filter(F.col("rank_no") <= k)
+
+
+def run_daily_report(
+    spark: SparkSession, tables_dir: str, out_dir: str, days: list[date] | None = None, dir_name: str = dic.DEFAULT_DIR, k: int = 10
+) -> DataFrame:
+    """Write the reports of ``days`` (default: every day with a fetch) and return them.
+
+    Only these days' parts of the table ``out_dir``/daily_report are replaced.
+    """
+    t = FeedInputs(spark, tables_dir, dir_name)
+    days = _fetch_days(t.log) if days is None else days
+    table = PartTable(f"{out_dir}/daily_report", DAILY_REPORT, "run_date")
+    return table.replace(daily_report(t, k).filter(F.col("run_date").isin(days)), days)
+
+
+# ---- daily post summaries --------------------------------------------------------------------
+
+
+def run_daily_summaries(spark: SparkSession, tables_dir: str, out_dir: str, days: list[date] | None = None) -> PartTable:
+    """Write the post summaries of ``days`` (default: every day with a fetch), and return their table.
+
+    Days that are not named keep their summary, so late fetches only renew that of their own day.
+    """
+    t = FeedInputs(spark, tables_dir)
+    days = _fetch_days(t.log) if days is None else days
+    table = PartTable(f"{out_dir}/post_summaries", pf.SUMMARY, "day")
+    table.replace(pf.daily_summaries(t.valid_rows.filter(st.utc_date(F.col("fetched_at")).isin(days))), days)
+    return table
+
+
+# ---- requested runs --------------------------------------------------------------------------
+
+
+def run_reports(spark: SparkSession, tables_dir: str, runs: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """Do all ``runs`` (list_name, dir_name): write their issues, statistics and rankings; return the issues."""
+    t = FeedInputs(spark, tables_dir)
+    run = new_run_id()
+    done = ReportRuns(
+        runs, t.subscription_files, t.log, t.lines, t.kinds, lambda df: write_table(df, f"{out_dir}/run_feeds", run)
+    )
+    write_table(done.statistics(), f"{out_dir}/run_statistics", run)
+    write_table(done.ranking(k), f"{out_dir}/run_rankings", run)
+    return write_table(done.issues(), f"{out_dir}/run_issues", run)
+
+
 # ---- the job on live feeds -------------------------------------------------------------------
 
 

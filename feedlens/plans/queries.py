@@ -9,19 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators import annotations as an
 from feedlens.operators import approx as ap
+from feedlens.operators import crawl_plan as cp
+from feedlens.operators import dictionary_change as dch
 from feedlens.operators import dictionary_quality as dq
+from feedlens.operators import disambiguation as dis
 from feedlens.operators import entities as ent
+from feedlens.operators import gaps
 from feedlens.operators import graph as gr
 from feedlens.operators import issues as iss
 from feedlens.operators import learn as ln
 from feedlens.operators import posts as po
+from feedlens.operators import profiles as pf
 from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
 from feedlens.operators import tokens as tk
 from feedlens.plans import jobs
+from feedlens.operators.run_issues import ReportRuns
 from feedlens.plans.inputs import FeedInputs
-from feedlens.plans.storage import cut_lineage
+from feedlens.plans.storage import cut_lineage, scratch_path, stage
 from feedlens.sources import dictionary as dic
 from feedlens.sources import subscriptions as subs
 
@@ -31,17 +38,17 @@ from feedlens.sources import subscriptions as subs
 
 def posts_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per post of each fetch (copies of a delivery removed); bad children skipped."""
-    return po.posts_parse(FeedInputs(spark, tables_dir).log)
+    return po.post_rows(FeedInputs(spark, tables_dir).log).select(*po.POST_COLUMNS)
 
 
 def posts_filter_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed posts with a non-empty title and a body that is not blank."""
-    return po.posts_filter_empty(po.posts_parse(FeedInputs(spark, tables_dir).log))
+    return FeedInputs(spark, tables_dir).valid_rows.select(*po.POST_COLUMNS)
 
 
 def posts_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lowercase tokens of each valid post."""
-    return po.posts_tokenize(FeedInputs(spark, tables_dir).log)
+    return po.post_tokens(FeedInputs(spark, tables_dir).valid_rows)
 
 
 def post_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +264,7 @@ def avg_post_length_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: log rows, distinct fetches, copies, late and failed fetches, bad bodies."""
     t = FeedInputs(spark, tables_dir)
-    return st.fetch_log_quality(t.log, t.summary)
+    return st.fetch_log_quality(t.deliveries, t.summary)
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +344,7 @@ def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFA
 
 def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid posts with their string post id, one row per (fetch_id, post_pos)."""
-    return jobs.ingested_posts(FeedInputs(spark, tables_dir).log)
+    return FeedInputs(spark, tables_dir).valid_rows.select(*jobs.INGEST_COLUMNS)
 
 
 def posts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,12 +374,38 @@ def dictionary_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dq.dictionary_issues(FeedInputs(spark, tables_dir).dictionary)
 
 
+def entity_disambiguation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest meaning of each ambiguous name in the posts, by the words near it."""
+    t = FeedInputs(spark, tables_dir)
+    return dis.entity_disambiguation(t.valid_rows, t.dictionary)
+
+
+def dictionary_change_impact(
+    spark: SparkSession, tables_dir: str, old_dir: str = "partial", new_dir: str = dic.DEFAULT_DIR
+) -> DataFrame:
+    """Entities whose mentions would change if ``new_dir`` replaced ``old_dir``, from what to what."""
+    old, new = FeedInputs(spark, tables_dir, old_dir), FeedInputs(spark, tables_dir, new_dir)
+    return dch.change_impact(new.valid_rows, old.dictionary, new.dictionary, new.dictionary_small)
+
+
+def entity_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every whole-word occurrence of a dictionary name in the running text of the posts."""
+    t = FeedInputs(spark, tables_dir)
+    return an.entity_annotations(t.valid_rows, t.dictionary)
+
+
+def report_run_issues(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
+    """All that stopped or spoiled each of the ``runs`` (list_name, dir_name)."""
+    t = FeedInputs(spark, tables_dir)
+    return ReportRuns(runs, t.subscription_files, t.log, t.lines, t.kinds, lambda df: stage(df, "run-feeds")).issues()
+
+
 # ---- tokens and approximate aggregates ------------------------------------------------------
 
 
 def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid posts containing each token."""
-    return tk.token_document_frequency(po.posts_tokenize(FeedInputs(spark, tables_dir).log))
+    return tk.token_document_frequency(posts_tokenize(spark, tables_dir))
 
 
 def token_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -449,6 +482,30 @@ def entity_mention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.mention_forecast(entity_counts_daily(spark, tables_dir), first_day, last_day)
 
 
+# ---- over time ---------------------------------------------------------------------------------
+
+
+def daily_report_backfill(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most mentioned entities as of each past day, with their rank the day before."""
+    return jobs.daily_report(FeedInputs(spark, tables_dir), k)
+
+
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that share no post with the feed's listing before: posts were probably missed."""
+    return gaps.feed_gaps(FeedInputs(spark, tables_dir).log)
+
+
+def post_profile_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and length of the posts of every range of days, from stored daily summaries."""
+    summaries = jobs.run_daily_summaries(spark, tables_dir, scratch_path(spark, "profiles"))
+    return pf.profile_by_range(summaries.read(spark))
+
+
+def crawl_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By when each subscribed feed must be fetched again so that no post is missed."""
+    return cp.crawl_plan(subscriptions_latest(spark, tables_dir), FeedInputs(spark, tables_dir).log)
+
+
 # ---- monitoring ------------------------------------------------------------------------------
 
 

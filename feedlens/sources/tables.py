@@ -8,6 +8,7 @@ folder (local, HDFS, object store) holding ``<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -17,6 +18,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from feedlens.functions.sizing import is_small
+
+# Repeated fetches that may be broadcast, at three numbers each.
+MAX_REPEATED = 4_000_000
+
 FEED_FETCHES = StructType(
     [
         StructField("fetch_id", LongType()),
@@ -79,6 +85,24 @@ def fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_fetches")
 
 
+def distinct_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch log with one row per fetch, however often it was delivered.
+
+    Copies are told apart by where they are stored. Which fetches repeat, and where their first
+    copy is, is found from ids and places alone; then the log drops the other copies where it is
+    read, so bodies stay out of shuffles. Only if more fetches repeat than a broadcast may hold
+    are whole rows compared instead.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    log = fetch_log(spark, tables_dir)
+    copies = log.select("fetch_id", place.alias("place")).groupBy("fetch_id")
+    repeated = copies.agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    if not is_small(repeated, MAX_REPEATED):
+        return log.dropDuplicates(["fetch_id"])
+    placed = log.withColumn("_place", place).join(F.broadcast(repeated), "fetch_id", "left")
+    return placed.filter("first IS NULL OR first = _place").select(*log.columns)
+
+
 def subscription_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "subscription_files")
 

@@ -58,12 +58,12 @@ def test_processing_invariants(spark, data_dir):
 
 def test_rerun_keeps_earlier_versions_and_reads_the_newest(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
-    jobs.run_posts_merge(spark, folder, scratch)
-    jobs.run_posts_merge(spark, folder, scratch)
-    versions = [n for n in os.listdir(os.path.join(scratch, "posts")) if n.startswith("run=")]
+    first = _rows(jobs.run_posts_merge(spark, folder, scratch))
+    latest = jobs.run_posts_merge(spark, folder, scratch)
+    versions = [n for n in os.listdir(os.path.join(scratch, "posts", "data")) if n.startswith("_version=")]
     assert len(versions) == 2
-    latest = read_latest(spark, f"{scratch}/posts")
-    assert latest.count() == latest.select("post_id").distinct().count() == q.posts_merge(spark, folder).count()
+    assert _rows(latest) == first == _rows(q.posts_merge(spark, folder))
+    assert latest.count() == latest.select("post_id").distinct().count()
 
 
 def test_entity_report_on_an_empty_dictionary(spark, data_dir, scratch):
