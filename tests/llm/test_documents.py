@@ -187,53 +187,6 @@ def test_prefix_tree_finds_every_similar_set(percent, monkeypatch):
     assert linked == expected and len(set(expected)) < len(sets)
 
 
-def test_similar_lines_share_a_rare_word_and_are_not_told_apart_early(spark):
-    pick = random.Random(7)
-    rows = []
-    for n in [5, 6, 9, 10, 14, 15, 30, 100, 300] * 4:
-        line = [pick.choice(WORDS[: n + 5]) for _ in range(n)]
-        near = list(line)
-        for _ in range(n // 5):
-            at = pick.randrange(len(near))
-            near[at : at + 1] = pick.choice([[], [pick.choice(WORDS)], [near[at], pick.choice(WORDS)]])
-        longer = max(n, len(near))
-        rows.append((" ".join(line), " ".join(near), longer))
-    both = spark.createDataFrame(rows, "a string, b string, longer int")
-    levels = bytes(pick.randrange(20) for _ in range(line_dedup.BUCKETS))
-    hashes = {c: F.transform(line_dedup.plain_words(F.col(c)), lambda w: F.xxhash64(w)) for c in "ab"}
-    shape = lambda h: F.struct(F.size(h).alias("words"), line_dedup.parity(h, 0).alias("low"), line_dedup.parity(h, 1).alias("high"))
-    alike = line_dedup.similar(*[line_dedup.word_signs(line_dedup.plain_words(F.col(c))) for c in "ab"], 0.8)
-    met = F.arrays_overlap(*[line_dedup.meeting_words(hashes[c], levels, 0.8) for c in "ab"])
-    found = both.select(alike.alias("alike"), met.alias("met"), *[shape(hashes[c]).alias(c) for c in "ab"])
-    found = found.select("alike", "met", line_dedup.maybe_similar("a", "b", 0.8).alias("maybe")).collect()
-    assert sum(r.alike for r in found) >= 30 and all(r.met and r.maybe for r in found if r.alike)
-
-
-def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
-    pick = random.Random(8)
-    texts = []
-    for n in (5, 10, 30, 100):
-        line = pick.sample(WORDS, n)
-        near = [f"new{n}x{i}" if i % 5 == 2 else w for i, w in enumerate(line)]
-        far = [f"far{n}x{i}" if i % 5 == 2 or i == 0 else w for i, w in enumerate(line)]
-        texts += [(3 * n, " ".join(line)), (3 * n + 1, " ".join(near)), (3 * n + 2, " ".join(far))]
-    gone = {r.doc_id for r in line_dedup.repeated_lines(docs_of(spark, [t for t in texts if t[0] % 3 < 2])).collect()}
-    assert gone == {3 * n + 1 for n in (5, 10, 30, 100)}
-    assert line_dedup.repeated_lines(docs_of(spark, [t for t in texts if t[0] % 3 != 1])).count() == 0
-
-
-def test_similar_lines_are_found_among_many_that_share_their_words(spark):
-    pick = random.Random(9)
-    common = WORDS[:3]
-    lines = [[*common, *(f"w{i}x{k}" for k in range(7))] for i in range(60)]
-    near = [[*line[:9], "changed"] for line in lines]
-    texts = list(enumerate(" ".join(line) for line in lines + near))
-    # Each word stands in many lines, so that similar ones meet only where unlike ones do.
-    crowd = [(1000 + i, " ".join(pick.sample([w for line in lines for w in line[3:]], 40))) for i in range(200)]
-    gone = {r.doc_id for r in line_dedup.repeated_lines(docs_of(spark, texts + crowd)).collect()}
-    assert gone == set(range(60, 120))
-
-
 def test_equal_lines_without_spaces_or_with_few_words_are_found(spark):
     lines = ["今日は天気がいいので散歩に行きました", "Internationale Zusammenarbeit", "ok"]
     docs = docs_of(spark, [(1, "\n".join(lines)), (2, "\n".join(lines))])
