@@ -2,9 +2,10 @@
 
 Columns: stage, reason, source_id, subject, pos. Stages and reasons:
 
-* subscriptions - ``invalid_json`` (an upload that is not a JSON array),
+* subscriptions - ``file_not_found`` (a list without content), ``invalid_json`` (an upload that is
+  not a JSON array),
   ``malformed_subscription`` (an element without a usable name or url)
-* fetch - ``download_failed`` (a fetch without a body)
+* fetch - ``download_failed`` (a fetch without a body, or a subscription never fetched)
 * parse - ``invalid_feed`` (a body without a ``data.children`` array),
   ``invalid_post`` (a child that is not a post)
 * dictionary - ``file_not_loaded``, ``directory_not_found``
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.posts import child_rows, is_post_child, listing_children
+from feedlens.operators.posts import child_rows, parsed_responses
 
 ISSUE_COLUMNS = ["stage", "reason", "source_id", "subject", "pos"]
 
@@ -51,22 +52,33 @@ def post_issues(log: DataFrame) -> DataFrame:
     return post_issue_rows(log).distinct()
 
 
+def response_issues(responses: DataFrame) -> DataFrame:
+    """Fetch and parse issues of parsed responses (see ``posts.parsed_responses``)."""
+
+    def issue(stage: str, reason: str, pos: Column | None = None) -> Column:
+        place = (F.lit(None) if pos is None else pos).cast("int").alias("pos")
+        return F.struct(F.lit(stage).alias("stage"), F.lit(reason).alias("reason"), place)
+
+    found = (
+        F.when(~F.col("has_body"), F.array(issue("fetch", "download_failed")))
+        .when(~F.col("is_listing"), F.array(issue("parse", "invalid_feed")))
+        .otherwise(F.transform("rejected", lambda i: issue("parse", "invalid_post", i)))
+    )
+    rows = responses.select(F.col("fetch_id").alias("source_id"), F.col("feed_url").alias("subject"), F.inline(found))
+    return rows.select(*ISSUE_COLUMNS)
+
+
 def ingest_issues_of_log(log: DataFrame) -> DataFrame:
     """Fetch and parse issues of a fetch log, each once, from one pass over its bodies."""
-    opened = log.select("fetch_id", "feed_url", F.col("body").isNull().alias("failed"), listing_children(F.col("body")).alias("kids"))
-    nowhere = F.lit(None).cast("int")
+    return response_issues(parsed_responses(log)).distinct()
 
-    def issue(stage: str, reason: str, pos: Column = nowhere) -> Column:
-        return F.struct(F.lit(stage).alias("stage"), F.lit(reason).alias("reason"), pos.alias("pos"))
 
-    judged = F.transform("kids", lambda child, i: F.when(~is_post_child(child), i))
-    rejected = F.transform(F.array_compact(judged), lambda i: issue("parse", "invalid_post", i))
-    found = (
-        F.when(F.col("failed"), F.array(issue("fetch", "download_failed")))
-        .when(F.col("kids").isNull(), F.array(issue("parse", "invalid_feed")))
-        .otherwise(rejected)
+def never_fetched(resolved: DataFrame) -> DataFrame:
+    """``download_failed`` per subscription whose url was never fetched: its list, url and place in the list."""
+    return resolved.filter("fetch_id IS NULL").select(
+        F.lit("fetch").alias("stage"),
+        F.lit("download_failed").alias("reason"),
+        F.col("file_id").alias("source_id"),
+        F.col("url").alias("subject"),
+        F.col("sub_pos").alias("pos"),
     )
-    rows = opened.select("fetch_id", "feed_url", F.inline(found))
-    return rows.select(
-        "stage", "reason", F.col("fetch_id").alias("source_id"), F.col("feed_url").alias("subject"), "pos"
-    ).distinct()

@@ -170,3 +170,52 @@ def fetch_summary(log: DataFrame) -> DataFrame:
     # Deduplicating on the key (not on whole rows) lets queries that use only some
     # counters prune the other columns from the scan.
     return fetch_counters(log).dropDuplicates(["fetch_id"])
+
+
+def parsed_responses(log: DataFrame) -> DataFrame:
+    """Everything later steps need of each fetch, from one parse of its body.
+
+    Columns: fetch_id, feed_url, has_body, is_listing, posts_parsed, posts_valid, valid_chars, rejected
+    (positions of children that are no posts), posts (the valid ones: post_pos, title, selftext).
+    ``log`` holds each fetch once. Stored by column, each step reads only what it uses.
+    """
+
+    def assess(child: Column, position: Column) -> Column:
+        title, selftext = json_text(child, TITLE), json_text(child, SELFTEXT)
+        post = is_post_child(child)
+        return F.struct(
+            position.alias("post_pos"), title.alias("title"), selftext.alias("selftext"),
+            post.alias("post"), (post & valid_post(title, selftext)).alias("valid"),
+        )
+
+    opened = log.select(
+        "fetch_id", "feed_url", F.col("body").isNotNull().alias("has_body"), F.transform(listing_children(F.col("body")), assess).alias("kids")
+    )
+    text = lambda k: F.struct(k["post_pos"].alias("post_pos"), k["title"].alias("title"), k["selftext"].alias("selftext"))
+    sorted_out = opened.select(
+        "fetch_id",
+        "feed_url",
+        "has_body",
+        F.col("kids").isNotNull().alias("is_listing"),
+        F.size("kids").alias("children"),
+        F.transform(F.filter("kids", lambda k: ~k["post"]), lambda k: k["post_pos"]).alias("rejected"),
+        F.transform(F.filter("kids", lambda k: k["valid"]), text).alias("posts"),
+    )
+    none = F.lit(0).cast("bigint")
+    length = lambda total, post: total + utf16_length(post["title"]) + utf16_length(post["selftext"])
+    return sorted_out.select(
+        "fetch_id",
+        "feed_url",
+        "has_body",
+        "is_listing",
+        F.coalesce(F.col("children") - F.size("rejected"), none).alias("posts_parsed"),
+        F.coalesce(F.size("posts"), none).cast("bigint").alias("posts_valid"),
+        F.coalesce(F.aggregate("posts", none, length), none).alias("valid_chars"),
+        "rejected",
+        "posts",
+    )
+
+
+def response_posts(responses: DataFrame) -> DataFrame:
+    """The valid posts of parsed responses: fetch_id, feed_url, post_pos, title, selftext."""
+    return responses.select("fetch_id", "feed_url", F.inline("posts"))

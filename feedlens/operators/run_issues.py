@@ -11,9 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import json_text
 from feedlens.functions.sizing import broadcast_if_small
-from feedlens.functions.text import utf16_length, valid_post
 from feedlens.operators import entities as ent
 from feedlens.operators import posts as po
 from feedlens.operators.resolve import resolve_fetch_ids
@@ -31,35 +29,10 @@ def current_uploads(files: DataFrame) -> DataFrame:
     return files.join(newest.select("file_id"), "file_id", "left_semi")
 
 
-def response_outcomes(log: DataFrame) -> DataFrame:
-    """What each fetch gave: fetch_id, has_body, is_listing, posts_parsed, posts_valid, valid_chars, and
-    ``rejected``, the positions of children that are no posts."""
-    kids = po.listing_children(F.col("body"))
-
-    def assess(child, position):
-        title, selftext = json_text(child, po.TITLE), json_text(child, po.SELFTEXT)
-        post = po.is_post_child(child)
-        chars = F.when(post & valid_post(title, selftext), utf16_length(title) + utf16_length(selftext))
-        return F.struct(post.alias("post"), chars.alias("chars"), position.alias("position"))
-
-    assessed = log.select("fetch_id", F.col("body").isNotNull().alias("has_body"), F.transform(kids, assess).alias("kids"))
-    chars = F.transform(F.filter("kids", lambda k: k["chars"].isNotNull()), lambda k: k["chars"])
-    rejected = F.transform(F.filter("kids", lambda k: ~k["post"]), lambda k: k["position"])
-    return assessed.select(
-        "fetch_id",
-        "has_body",
-        F.col("kids").isNotNull().alias("is_listing"),
-        (F.size("kids") - F.size(rejected)).alias("posts_parsed"),
-        F.size(chars).alias("posts_valid"),
-        F.aggregate(chars, F.lit(0).cast("long"), lambda a, b: a + b).alias("valid_chars"),
-        rejected.alias("rejected"),
-    ).dropDuplicates(["fetch_id"])
-
-
 class ReportRuns:
     """The requested ``runs`` (list_name, dir_name) over the job's input tables.
 
-    ``materialize`` stores what several of the results read.
+    ``log`` holds each fetch once. ``materialize`` stores, under a name, what several results read.
     """
 
     def __init__(self, runs: DataFrame, files: DataFrame, log: DataFrame, lines: DataFrame, kinds: DataFrame, materialize):
@@ -72,9 +45,10 @@ class ReportRuns:
         valid = subs.subscriptions_validate(self.scanned).join(names, "file_id")
         resolved = resolve_fetch_ids(valid, log)
         chosen = broadcast_if_small(resolved.select("fetch_id").filter("fetch_id IS NOT NULL").distinct())
-        self.chosen_log = log.join(chosen, "fetch_id", "left_semi")
+        self.responses = materialize(po.parsed_responses(log.join(chosen, "fetch_id", "left_semi")), "run_responses")
         # One row a subscription, with what its feed's latest response held.
-        self.feeds = materialize(resolved.join(response_outcomes(self.chosen_log), "fetch_id", "left"))
+        held = self.responses.drop("feed_url", "posts")
+        self.feeds = materialize(resolved.join(held, "fetch_id", "left"), "run_feeds")
         self.with_posts = self.feeds.groupBy("list_name").agg(F.sum("posts_valid").alias("n")).filter("n > 0").select("list_name")
 
     def _list_issues(self) -> DataFrame:
@@ -143,7 +117,7 @@ class ReportRuns:
         asked = self.runs.select("dir_name").distinct()
         together = self.lines.join(asked, "dir_name", "left_semi").withColumn("dir_name", F.lit(dic.DEFAULT_DIR))
         dictionary = dic.dictionary_union(together, self.kinds)
-        ids = ent.mention_ids(po.valid_post_rows(self.chosen_log), dictionary)
+        ids = ent.detect(po.response_posts(self.responses), dictionary)
         per_fetch = ids.groupBy("fetch_id", "line_id").agg(F.count("*").alias("n"))
         listed = self.feeds.groupBy("list_name", "fetch_id").agg(F.count("*").alias("times"))
         named = per_fetch.join(broadcast_if_small(dictionary.join(self.lines.select("line_id", "dir_name"), "line_id")), "line_id")

@@ -83,7 +83,7 @@ def run_posts_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     run = new_run_id()
     write_table(iss.ingest_issues_of_log(log), f"{out_dir}/issues", run)
     write_table(st.processing_stats(po.fetch_summary(log)), f"{out_dir}/processing_stats", run)
-    return write_table(ingested_posts(log), f"{out_dir}/posts", run)
+    return write_table(po.valid_post_rows(log).select(*INGEST_COLUMNS), f"{out_dir}/posts", run)
 
 
 # ---- posts merge -----------------------------------------------------------------------------
@@ -175,11 +175,9 @@ def _total(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def processing_stats_by_file(resolved: DataFrame, chosen_log: DataFrame) -> DataFrame:
-    """The processing report per list; a feed listed twice counts twice."""
-    summary = po.fetch_summary(chosen_log).select(
-        "fetch_id", "has_body", "posts_parsed", "posts_valid", "valid_chars"
-    )
+def processing_stats_by_file(resolved: DataFrame, responses: DataFrame) -> DataFrame:
+    """The processing report per list, from the counters of each response; a feed listed twice counts twice."""
+    summary = responses.select("fetch_id", "has_body", "posts_parsed", "posts_valid", "valid_chars")
     # Both sides are narrow rows; adaptive execution broadcasts the summary when its
     # measured size is small and otherwise keeps the shuffle join.
     joined = resolved.join(summary, "fetch_id", "left")
@@ -198,9 +196,9 @@ def processing_stats_by_file(resolved: DataFrame, chosen_log: DataFrame) -> Data
 
 
 def ranking_by_file(
-    resolved: DataFrame, chosen_log: DataFrame, dictionary: DataFrame, k: int, small: bool | None = None
+    resolved: DataFrame, posts: DataFrame, dictionary: DataFrame, k: int, small: bool | None = None
 ) -> DataFrame:
-    """Each list's top-k entities over the posts of its resolved feeds.
+    """Each list's top-k entities over the valid ``posts`` of its resolved feeds.
 
     Entities are counted once per chosen fetch, then multiplied by how often each
     list names that fetch's feed, so a body shared by many lists is matched once.
@@ -209,7 +207,7 @@ def ranking_by_file(
         raise ValueError(f"k must be a positive integer, got {k}")
     if small is None:
         small = is_small(dictionary)
-    ids = ent.mention_ids(po.valid_post_rows(chosen_log), dictionary, small=small)
+    ids = ent.detect(posts, dictionary, small=small)
     per_fetch = ent.count_mentions(ids, dictionary, "fetch_id", small=small).withColumnRenamed("mentions", "n")
     listings = resolved.filter(F.col("fetch_id").isNotNull()).groupBy("file_id", "fetch_id").agg(
         F.count("*").alias("times")
@@ -251,24 +249,25 @@ def run_feed_entity_report(
 ) -> DataFrame:
     """Run the per-list job and write stats, issues and ranking under ``out_dir``.
 
-    The chosen fetches are staged once to ``out_dir/fetches`` and every later step
-    reads that copy, so each body is read from the log once.
+    Each chosen response is parsed once into ``out_dir``/responses, which holds its posts and
+    counters, and every later step reads that table.
     """
     t = FeedInputs(spark, tables_dir, dir_name)
     run = new_run_id()
     resolved, chosen_log = resolved_fetches(t.subscription_files, t.log)
     resolved = write_table(resolved, f"{out_dir}/subscriptions", run)
-    staged = write_table(chosen_log, f"{out_dir}/fetches", run)
-    stats = write_table(processing_stats_by_file(resolved, staged), f"{out_dir}/processing_stats_by_file", run)
+    responses = write_table(po.parsed_responses(chosen_log), f"{out_dir}/responses", run)
+    stats = write_table(processing_stats_by_file(resolved, responses), f"{out_dir}/processing_stats_by_file", run)
     scanned = subs.subscriptions_scan(t.subscription_files)
     issues = (
         subs.subscription_issues(t.subscription_files, scanned)
-        .unionByName(iss.ingest_issues_of_log(staged))
+        .unionByName(iss.response_issues(responses))
+        .unionByName(iss.never_fetched(resolved))
         .unionByName(pipeline_issues(t.subscription_files, resolved, stats))
         .unionByName(dic.dictionary_load_issues(t.lines, t.kinds, dir_name))
     )
     write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues", run)
-    ranking = ranking_by_file(resolved, staged, t.dictionary, k, t.dictionary_small)
+    ranking = ranking_by_file(resolved, po.response_posts(responses), t.dictionary, k, t.dictionary_small)
     return write_table(ranking, f"{out_dir}/ranking", run)
 
 
@@ -325,7 +324,7 @@ def run_reports(spark: SparkSession, tables_dir: str, runs: DataFrame, out_dir:
     t = FeedInputs(spark, tables_dir)
     run = new_run_id()
     done = ReportRuns(
-        runs, t.subscription_files, t.log, t.lines, t.kinds, lambda df: write_table(df, f"{out_dir}/run_feeds", run)
+        runs, t.subscription_files, t.log, t.lines, t.kinds, lambda df, name: write_table(df, f"{out_dir}/{name}", run)
     )
     write_table(done.statistics(), f"{out_dir}/run_statistics", run)
     write_table(done.ranking(k), f"{out_dir}/run_rankings", run)
@@ -352,7 +351,7 @@ def run_pipeline(
     ``processing_stats_by_file``, ``issues`` and ``ranking`` (the top ``k`` entities
     per list), and returns the ranking. A feed listed twice is fetched and counted
     twice, as each listing is its own subscription. The responses are staged once,
-    so every later step reads the stored bodies and nothing is fetched again.
+    and parsed once, so nothing is fetched again.
     """
     from feedlens.sources.fetch import feeds_fetch, stage_fetches
 
@@ -371,14 +370,15 @@ def run_pipeline(
         "body",
     )
     resolved = fetched.select("file_id", "sub_pos", "feed_name", "url", "fetch_id")
-    stats = write_table(processing_stats_by_file(resolved, log), f"{out_dir}/processing_stats_by_file", run)
+    responses = write_table(po.parsed_responses(log), f"{out_dir}/responses", run)
+    stats = write_table(processing_stats_by_file(resolved, responses), f"{out_dir}/processing_stats_by_file", run)
     dictionary = dic.dictionary_union(lines, kinds, dir_name)
     scanned = subs.subscriptions_scan(subscription_lists)
     issues = (
         subs.subscription_issues(subscription_lists, scanned)
-        .unionByName(iss.ingest_issues_of_log(log))
+        .unionByName(iss.response_issues(responses))
         .unionByName(pipeline_issues(subscription_lists, resolved, stats))
         .unionByName(dic.dictionary_load_issues(lines, kinds, dir_name))
     )
     write_table(issues.select(*iss.ISSUE_COLUMNS), f"{out_dir}/issues", run)
-    return write_table(ranking_by_file(resolved, log, dictionary, k), f"{out_dir}/ranking", run)
+    return write_table(ranking_by_file(resolved, po.response_posts(responses), dictionary, k), f"{out_dir}/ranking", run)

@@ -26,9 +26,8 @@ from feedlens.operators import resolve as rs
 from feedlens.operators import stats as st
 from feedlens.operators import tokens as tk
 from feedlens.plans import jobs
-from feedlens.operators.run_issues import ReportRuns
 from feedlens.plans.inputs import FeedInputs
-from feedlens.plans.storage import cut_lineage, scratch_path, stage
+from feedlens.plans.storage import cut_lineage, scratch_path
 from feedlens.sources import dictionary as dic
 from feedlens.sources import subscriptions as subs
 
@@ -325,14 +324,12 @@ def processing_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processing report per subscription list over its resolved feeds."""
     t = FeedInputs(spark, tables_dir)
     resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
-    return jobs.processing_stats_by_file(resolved, chosen)
+    return jobs.processing_stats_by_file(resolved, po.fetch_counters(chosen))
 
 
 def feed_entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int = 10) -> DataFrame:
-    """Each subscription list's top-k entities over its resolved feeds."""
-    t = FeedInputs(spark, tables_dir, dir_name)
-    resolved, chosen = jobs.resolved_fetches(t.subscription_files, t.log)
-    return jobs.ranking_by_file(resolved, chosen, t.dictionary, k, t.dictionary_small)
+    """Run the whole job per subscription list, with all its tables; return each list's top-k entities."""
+    return jobs.run_feed_entity_report(spark, tables_dir, scratch_path(spark, "feed-report"), dir_name, k)
 
 
 def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFAULT_DIR, k: int | None = 10) -> DataFrame:
@@ -343,13 +340,13 @@ def entity_report(spark: SparkSession, tables_dir: str, dir_name: str = dic.DEFA
 
 
 def posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid posts with their string post id, one row per (fetch_id, post_pos)."""
-    return FeedInputs(spark, tables_dir).valid_rows.select(*jobs.INGEST_COLUMNS)
+    """Write the log's valid posts, issues and statistics; return the posts with their string id."""
+    return jobs.run_posts_ingest(spark, tables_dir, scratch_path(spark, "ingest"))
 
 
 def posts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per post id: the newest copy and the number of copies."""
-    return jobs.posts_merge(FeedInputs(spark, tables_dir).log)
+    """Merge the log into a new table of posts: per post id, the newest copy and the number of copies."""
+    return jobs.run_posts_merge(spark, tables_dir, scratch_path(spark, "merged-posts"))
 
 
 def post_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,9 +392,8 @@ def entity_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_run_issues(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
-    """All that stopped or spoiled each of the ``runs`` (list_name, dir_name)."""
-    t = FeedInputs(spark, tables_dir)
-    return ReportRuns(runs, t.subscription_files, t.log, t.lines, t.kinds, lambda df: stage(df, "run-feeds")).issues()
+    """Do all ``runs`` (list_name, dir_name) with their tables; return all that stopped or spoiled one."""
+    return jobs.run_reports(spark, tables_dir, runs, scratch_path(spark, "runs"))
 
 
 # ---- tokens and approximate aggregates ------------------------------------------------------
@@ -486,8 +482,8 @@ def entity_mention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_report_backfill(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k most mentioned entities as of each past day, with their rank the day before."""
-    return jobs.daily_report(FeedInputs(spark, tables_dir), k)
+    """Write every past day's report: its k most mentioned entities, with their rank the day before."""
+    return jobs.run_daily_report(spark, tables_dir, scratch_path(spark, "daily-report"), k=k)
 
 
 def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

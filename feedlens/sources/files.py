@@ -36,7 +36,7 @@ def read_subscription_lists(spark: SparkSession, paths: str | list[str]) -> Data
     ``file_name`` is the file's full path, ``uploaded_at`` its modification time and
     ``file_id`` a stable hash of the path and that time, so a re-uploaded file gets a
     new id. A path without a file gives one row with NULL content, which the issues table
-    lists as an unusable upload.
+    lists as ``file_not_found``.
     """
 
     def listed(path: str) -> DataFrame:

@@ -10,7 +10,7 @@ def test_missing_lists_become_issues(spark, scratch):
         f.write('[{"name": "a", "url": "http://a.example/"}]')
     lists = read_subscription_lists(spark, [good, f"{scratch}/absent.json"])
     found = subscriptions.subscription_issues(lists, subscriptions.subscriptions_scan(lists)).collect()
-    assert lists.count() == 2 and [r.reason for r in found] == ["invalid_json"]
+    assert lists.count() == 2 and [r.reason for r in found] == ["file_not_found"]
     assert found[0].subject == f"{scratch}/absent.json"
 
 

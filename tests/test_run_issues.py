@@ -87,8 +87,8 @@ def test_each_kind_of_issue(spark, directory):
     lines, kinds = lines_df(spark, {"people.txt": ["a"]}), kinds_df(spark)
     runs = [(r.file_name, directory) for r in files.collect()] + [("gone.json", directory)]
     asked = spark.createDataFrame(runs, "list_name string, dir_name string")
-    found = ReportRuns(asked, files, log, lines, kinds, lambda df: df).issues().collect()
+    found = ReportRuns(asked, files, log, lines, kinds, lambda df, name: df).issues().collect()
     assert Counter(map(tuple, found)) == followed(runs, files, log, lines, kinds)
     assert len({r.reason for r in found}) == 9
-    nothing = ReportRuns(asked.limit(0), files, log, lines, kinds, lambda df: df)
+    nothing = ReportRuns(asked.limit(0), files, log, lines, kinds, lambda df, name: df)
     assert nothing.issues().collect() == nothing.statistics().collect() == nothing.ranking().collect() == []
