@@ -42,7 +42,15 @@ s sec second seconds min minute minutes h hour hours day days week weeks month m
 dollar dollars euro euros cent cents usd eur percent degree degrees celsius fahrenheit
 watt watts volt volts joule joules newton newtons hz khz mhz mph kmh
 """.split()
-NUMBER = r"^[+-]?[$€£]?\p{N}[\p{N}.,:/]*(%|\p{L}{0,3})$|^(one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|twenty|hundred|thousand|million)$"
+BELOW_TEN = "one|two|three|four|five|six|seven|eight|nine"
+TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
+OTHER_NUMBERS = (
+    "zero|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|hundred|thousand|million|billion"
+)
+NUMBER = (
+    r"^[+-]?[$€£]?\p{N}[\p{N}.,:/]*(%|\p{L}{0,3})$"
+    rf"|^({BELOW_TEN}|{OTHER_NUMBERS}|({TENS})(-({BELOW_TEN}))?)$"
+)
 EDGES = r"^[^\p{L}\p{N}$€£+-]+|[^\p{L}\p{N}%]+$"
 LITERAL, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
 

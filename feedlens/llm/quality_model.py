@@ -112,9 +112,9 @@ def _bin_cuts(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def fit(features: np.ndarray, labels: np.ndarray, rounds: int = 200, rate: float = 0.1, pairs: int = 6) -> AdditiveModel:
-    """Fit to rows of numbers and 0/1 labels. One class alone gives a constant near its label."""
+    """Fit to rows of numbers and 0/1 labels. One class alone gives a constant near its label, no rows one of 0.5."""
     if not len(labels):
-        raise ValueError("no labelled rows to learn from")
+        return AdditiveModel(0.0, [], [], [], {})
     width = features.shape[1]
     prior = (labels.sum() + 1) / (len(labels) + 2)
     model = AdditiveModel(
@@ -165,7 +165,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """Fit the model on labelled texts: ``docs`` (doc_id, text), ``labels`` (doc_id, quality).
 
     At most ``sample_rows`` labelled documents that are not held out are used, so what
-    reaches the driver is bounded at any size of the input. Null labels are skipped.
+    reaches the driver is bounded at any size of the input. Null labels are skipped. Without any
+    labelled text, the model says 0.5 for every text.
     """
     chosen = (
         labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
@@ -180,14 +181,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         .toPandas()
     )
     # Sorted, so that the sums, and with them the model, do not depend on the order of arrival.
-    found = np.array(sorted(rows.itertuples(index=False, name=None)), float).reshape(len(rows), -1)
+    found = np.array(sorted(rows.itertuples(index=False, name=None)), float).reshape(len(rows), len(rows.columns))
     return fit(found[:, 1:], found[:, 0])
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Every row of ``docs`` with ``score``: how likely its whole text has label 1, from 0 to 1.
+def score_quality(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
+    """Every row of ``docs`` with a column ``name``: how likely its whole text has label 1, from 0 to 1.
 
-    A null text counts as empty; an existing column ``score`` is replaced.
+    A null text counts as empty; an existing column of that name is replaced.
     """
 
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -195,4 +196,4 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
             yield pd.Series(model.score(np.column_stack(columns)))
 
     features = text_features(F.col("text"))
-    return docs.withColumn("score", F.pandas_udf(score, "double")(*features.values()))
+    return docs.withColumn(name, F.pandas_udf(score, "double")(*features.values()))

@@ -20,6 +20,10 @@ MARKS = r"^(?:[ \t]*>)+[ \t]?"
 INTRODUCTION = r"(?i)^(on\b.{0,200}\bwrote|am\b.{0,200}\bschrieb.{0,100}|le\b.{0,200}\ba écrit)\s*:\s*$"
 
 
+# Shorter sentences, such as thanks and greetings, are looked for in their own conversation only.
+TELLING_LETTERS = 20
+
+
 def quote_level(line: Column) -> Column:
     """How deep a line is quoted; 0 is the writer's own text."""
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
@@ -35,10 +39,13 @@ def text_at_level(text: Column, level: int | Column) -> Column:
 
 def passages(text: Column) -> Column:
     """Hashes of the distinct sentences of ``text``: letters and digits in lower case, so that
-    new line breaks, spaces and signs do not matter."""
+    new line breaks, spaces and signs do not matter. A hash is odd where the sentence is long
+    enough to tell whose it is."""
     sentences = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.!?]) ")
     plain = F.transform(sentences, lambda x: F.lower(F.regexp_replace(x, r"[^\p{L}\p{N}]+", "")))
-    return F.array_distinct(F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x)))
+    long = lambda x: (F.length(x) >= TELLING_LETTERS).cast("long")
+    marked = lambda x: F.xxhash64(x).bitwiseAND(F.lit(-2).cast("long")).bitwiseOR(long(x))
+    return F.array_distinct(F.transform(F.filter(plain, lambda x: x != ""), marked))
 
 
 def thread_starts(replies: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     without quotes and lines that introduce them. ``reply_to`` is the turn that first said most
     of the sentences quoted at the shallowest level of which any is found (the latest of ties),
     null where nothing is quoted or found; ``reply_conv`` is its conversation. Sentences that no
-    earlier turn of the same conversation said are looked up in all others, where the one with
+    earlier turn of the same conversation said are looked up in all others, unless they are short; there the one with
     the smallest conv_id stands for all that said them. ``thread`` is the turn of the same
     conversation that the chain of replies started from: ordered by conv_id, thread and turn, every reply follows
     what it answers. ``quotes`` counts the quoted lines. Messages with a null conv_id or turn
@@ -99,7 +106,7 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         asked.join(said, ["conv_id", "passage"], "left").withColumn("source", F.when(F.col("source") < F.col("turn"), F.col("source"))),
         "quoted-sentences",
     )
-    missing = looked.filter("source IS NULL").drop("source")
+    missing = looked.filter("source IS NULL AND passage & 1 = 1").drop("source")
     place = F.struct("conv_id", F.col("source").alias("turn"))
     elsewhere = (
         said.filter("conv_id IS NOT NULL AND source IS NOT NULL")
