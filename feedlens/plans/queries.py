@@ -28,6 +28,7 @@ from feedlens.operators import tokens as tk
 from feedlens.plans import jobs
 from feedlens.plans.inputs import FeedInputs
 from feedlens.plans.storage import cut_lineage, scratch_path
+from feedlens.plans.upserts import upsert_history
 from feedlens.sources import dictionary as dic
 from feedlens.sources import subscriptions as subs
 
@@ -296,6 +297,11 @@ def subscriptions_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subs.subscriptions_latest(subs.merge_latest(empty, subs.subscription_versions(files)))
 
 
+def subscriptions_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all uploads into a new history: from when until when each list named each feed."""
+    return upsert_history(FeedInputs(spark, tables_dir).subscription_files, scratch_path(spark, "history"))
+
+
 def feed_subscriber_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscribed URL: lists naming it, listings and distinct names."""
     latest = subscriptions_latest(spark, tables_dir)

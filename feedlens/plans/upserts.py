@@ -76,3 +76,25 @@ def upsert_subscriptions(files: DataFrame, out_dir: str) -> DataFrame:
     merged = subs.merge_latest(table.read(spark, touched).drop("bucket"), subs.subscription_versions(files))
     table.replace(keyed(merged), touched)
     return subs.subscriptions_latest(table.read(spark))
+
+
+def history_tables(out_dir: str) -> tuple[PartTable, PartTable]:
+    """The table of subscription periods, and that of all uploads with the feeds they name."""
+    return (
+        PartTable(f"{out_dir}/subscription_periods", "file_name string, url string, valid_from timestamp, valid_to timestamp, bucket int", "bucket"),
+        PartTable(f"{out_dir}/uploads", "file_name string, uploaded_at timestamp, file_id long, urls array<string>, bucket int", "bucket"),
+    )
+
+
+def upsert_history(files: DataFrame, out_dir: str) -> DataFrame:
+    """Take uploaded lists into the history under ``out_dir``; return the periods of all subscriptions.
+
+    An older upload that comes late corrects the periods around it; one taken in twice changes nothing.
+    """
+    spark, (periods, uploads) = files.sparkSession, history_tables(out_dir)
+    keyed = lambda rows: rows.withColumn("bucket", bucket("file_name", BUCKETS))
+    touched = _touched(keyed(files.select("file_name")))
+    known = uploads.read(spark, touched).unionByName(keyed(subs.named_feeds(files))).dropDuplicates(["file_id"])
+    stored = uploads.replace(known, touched)
+    periods.replace(keyed(subs.subscription_periods(stored)), touched)
+    return periods.read(spark).drop("bucket")

@@ -3,7 +3,8 @@ from datetime import timedelta
 
 from feedlens.plans import queries as q
 from feedlens.plans.inputs import FeedInputs
-from feedlens.plans.upserts import post_tables, subscription_table, upsert_posts, upsert_subscriptions
+from feedlens.plans.upserts import post_tables, subscription_table, upsert_history, upsert_posts, upsert_subscriptions
+from tests import plain
 from tests.helpers import T0, fetch_rows, listing, log_df, post
 
 
@@ -49,3 +50,26 @@ def test_an_older_upload_changes_nothing_and_an_unusable_one_empties_its_list(sp
     assert upload(3, 20, "no list").collect() == []
     assert upload(4, 15, one % 4).collect() == []
     assert subscription_table(scratch).read(spark).count() == 1
+
+
+def test_history_is_the_same_whatever_order_uploads_come_in(spark, data_dir, scratch):
+    t = FeedInputs(spark, f"{data_dir}/sf0.001")
+    lists = {}
+    for file in sorted(plain.rows_of(t.subscription_files), key=lambda f: (f["uploaded_at"], f["file_id"])):
+        urls = {e[2] for e in plain.subscriptions(file["content"]) or [] if len(e) > 1}
+        lists.setdefault(file["file_name"], {})[file["uploaded_at"]] = urls
+    want = set()
+    for name, versions in lists.items():
+        for url in set().union(*versions.values()):
+            start = None
+            for at, urls in [*versions.items(), (None, set())]:
+                if url in urls and start is None:
+                    start = at
+                elif url not in urls and start is not None:
+                    want.add((name, url, start, at))
+                    start = None
+    for part in (1, 0, 1):
+        found = upsert_history(t.subscription_files.filter(f"file_id % 2 = {part}"), scratch)
+    assert {tuple(r) for r in found.collect()} == want and found.count() == len(want)
+    assert any(r[3] for r in want) and any(r[3] is None for r in want)
+    assert rows(q.subscriptions_history(spark, t.tables_dir)) == rows(found)
