@@ -118,32 +118,19 @@ def post_edit_history(log: DataFrame) -> DataFrame:
     digest = F.sha2(F.to_json(F.struct("title", "selftext")), 256)
     copies = rows.select("post_id", *po.POST_KEY, "fetched_at", digest.alias("text")).distinct()
     newest = F.struct("fetched_at", "fetch_id", (-F.col("post_pos")).alias("neg_pos"))
-    per_post = copies.groupBy("post_id").agg(
+    # All steps look at the copies of one post, so they share one shuffle and need no join.
+    by_post = Window.partitionBy("post_id")
+    placed = copies.withColumn("place", newest).withColumn("current_text", F.max_by("text", "place").over(by_post))
+    other = F.max(F.when(F.col("text") != F.col("current_text"), F.col("place"))).over(by_post)
+    since = F.when(F.col("last_other").isNull() | (F.col("place") > F.col("last_other")), F.col("fetched_at"))
+    versions = F.count_distinct("text")
+    return placed.withColumn("last_other", other).groupBy("post_id").agg(
         F.count("*").alias("copies"),
-        F.count_distinct("text").alias("versions"),
+        versions.alias("versions"),
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),
-        F.max_by("text", newest).alias("current_text"),
-    )
-    tagged = copies.join(per_post.select("post_id", "current_text"), "post_id").select(
-        "post_id", "fetched_at", newest.alias("place"), (F.col("text") == F.col("current_text")).alias("current")
-    )
-    other = tagged.filter("NOT current").groupBy("post_id").agg(F.max("place").alias("last_other"))
-    since = (
-        tagged.filter("current")
-        .join(other, "post_id", "left")
-        .filter("last_other IS NULL OR place > last_other")
-        .groupBy("post_id")
-        .agg(F.min("fetched_at").alias("current_since"))
-    )
-    return per_post.join(since, "post_id").select(
-        "post_id",
-        "copies",
-        "versions",
-        "first_seen_at",
-        "last_seen_at",
-        "current_since",
-        (F.col("versions") > 1).alias("edited"),
+        F.min(since).alias("current_since"),
+        (versions > 1).alias("edited"),
     )
 
 

@@ -44,3 +44,10 @@ def test_an_edit_and_a_revert(spark):
     # The newest copy reverted to the first text, which stands again since that fetch only.
     assert got["p1"].current_since == got["p1"].last_seen_at > got["p1"].first_seen_at
     assert (got["p2"].copies, got["p2"].versions, got["p2"].edited) == (1, 1, False)
+
+
+def test_copies_of_a_post_are_shuffled_once_and_never_joined(spark):
+    from feedlens.plans.jobs import post_edit_history
+
+    log = log_df(spark, fetch_rows([listing(post("t", "first", pid="p1"))]))
+    assert "Join" not in post_edit_history(log)._jdf.queryExecution().optimizedPlan().toString()
