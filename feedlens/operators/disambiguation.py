@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.sizing import broadcast_if_small
+from feedlens.functions.sizing import broadcast_if_small, is_small
 from feedlens.functions.text import lowercase, pieces, post_text
 from feedlens.operators.posts import POST_KEY
 from feedlens.plans.storage import stage
@@ -38,13 +38,18 @@ def named_places(valid_posts: DataFrame, dictionary: DataFrame, reach: int = REA
     words = F.transform(pieces(post_text(F.col("title"), F.col("selftext"))), lambda w: F.regexp_replace(w, EDGE_SIGNS, ""))
     posts = valid_posts.select(*POST_KEY, words.alias("words")).withColumn("low", F.transform("words", lowercase))
 
-    def place(word, i):
-        before = F.slice("low", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)))
-        return F.struct(i.alias("word_no"), word.alias("written"), lowercase(word).alias("key"), F.concat(before, F.slice("low", i + 2, reach)).alias("near"))
-
-    placed = posts.select(*POST_KEY, F.inline(F.transform("words", place)))
+    placed = posts.select(*POST_KEY, "words", "low", F.posexplode("low").alias("word_no", "key"))
+    at = F.col("word_no")
+    before = F.slice("low", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)))
+    place = [*POST_KEY, "word_no", F.col("words")[at].alias("written"), F.concat(before, F.slice("low", at + 2, reach)).alias("near")]
+    names = name_meanings(dictionary)
+    if is_small(names):
+        # Few words are names, and only those need the words near them.
+        found = placed.join(F.broadcast(names), "key").select(*place, "types", "spellings")
+    else:
+        # A shuffle must not carry the whole post with each of its words.
+        found = placed.select("key", *place).join(names, "key").drop("key")
     # Each post is one row a place, so copies of a fetch fall together here.
-    found = placed.join(broadcast_if_small(name_meanings(dictionary)), "key").drop("key")
     return found.dropDuplicates([*POST_KEY, "word_no"])
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from feedlens.operators.disambiguation import entity_disambiguation
+from feedlens.operators.disambiguation import entity_disambiguation, named_places
 from feedlens.operators.posts import valid_post_rows
 from tests.helpers import fetch_rows, listing, log_df, post
 
@@ -44,3 +44,10 @@ def test_no_ambiguous_names(spark):
     names = spark.createDataFrame([("Language", "Rust")], "entity_type string, entity_name string")
     assert entity_disambiguation(valid_post_rows(log), names).collect() == []
     assert entity_disambiguation(valid_post_rows(log), names.limit(0)).collect() == []
+
+
+def test_only_names_get_the_words_near_them(spark):
+    log = log_df(spark, fetch_rows([listing(post("t", "all about Java"))]))
+    names = spark.createDataFrame([("Language", "Java")], "entity_type string, entity_name string")
+    plan = named_places(valid_post_rows(log), names)._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(" in plan.split("Join")[0] and "slice(" not in plan.split("Join")[1]
